@@ -11,5 +11,8 @@ on a laptop or a cluster.
 """
 
 DEFAULT_QUARTER = "2026Q1"
+# Rep shown by the pipeline funnel report unless another is asked for: the
+# shared inside-sales desk.
+DEFAULT_FUNNEL_REP = "SP00000001"
 
-__all__ = ["DEFAULT_QUARTER"]
+__all__ = ["DEFAULT_FUNNEL_REP", "DEFAULT_QUARTER"]

@@ -9,6 +9,7 @@ from quotaflow.functions.dates import parse_mixed_date, strict_iso_date
 from quotaflow.functions.numbers import whole_number
 from quotaflow.functions.text import blank_to_null
 from quotaflow.operators.cleaning import keep_earliest
+from quotaflow.operators.sql_text import mixed_date_sql, with_ctes
 
 
 def stage_accounts(accounts: DataFrame) -> DataFrame:
@@ -97,3 +98,52 @@ def unparsed_dates(opportunities: DataFrame) -> DataFrame:
         ).alias("d"),
     ).select("opportunity_id", "d.column_name", "d.raw_text")
     return stacked.filter(F.col("raw_text").isNotNull() & parse_mixed_date("raw_text").isNull())
+
+
+# DuckDB statement of the staged relations, over the raw tables by name.
+STAGED_CTES_SQL = f"""
+stage_accounts AS (
+    SELECT account_id, account_name, account_office FROM accounts
+),
+stage_salespeople AS (
+    SELECT salesperson_id, name AS salesperson_name, salesperson_office FROM salespeople
+),
+stage_opportunities AS (
+    SELECT opportunity_id, account_id, salesperson_id,
+           {mixed_date_sql("created_date")} AS created_date,
+           {mixed_date_sql("closed_date")} AS closed_date,
+           CAST(round(CAST(arr AS DECIMAL(38, 18)), 0) AS INTEGER) AS arr,
+           status, nullif(source, '') AS lead_source, type AS opportunity_type
+    FROM opportunities
+),
+stage_activities AS (
+    SELECT activity_id, opportunity_id, activity_type, activity_date
+    FROM (
+        SELECT activity_id, opportunity_id, nullif(activity_type, '') AS activity_type,
+               CAST(replace(activity_date, '/', '-') AS DATE) AS activity_date
+        FROM activities
+    )
+    QUALIFY row_number() OVER (
+        PARTITION BY activity_id
+        ORDER BY activity_date ASC NULLS LAST, opportunity_id ASC NULLS LAST, activity_type ASC NULLS LAST
+    ) = 1
+),
+stage_targets AS (
+    SELECT salesperson_id, account_office, target_quarter,
+           CAST(round(CAST(quarter_target AS DECIMAL(38, 18)), 0) AS INTEGER) AS quarter_target
+    FROM targets
+)"""
+
+STAGE_ACCOUNTS_SQL = with_ctes(STAGED_CTES_SQL, "SELECT * FROM stage_accounts")
+STAGE_SALESPEOPLE_SQL = with_ctes(STAGED_CTES_SQL, "SELECT * FROM stage_salespeople")
+STAGE_OPPORTUNITIES_SQL = with_ctes(STAGED_CTES_SQL, "SELECT * FROM stage_opportunities")
+STAGE_ACTIVITIES_SQL = with_ctes(STAGED_CTES_SQL, "SELECT * FROM stage_activities")
+STAGE_TARGETS_SQL = with_ctes(STAGED_CTES_SQL, "SELECT * FROM stage_targets")
+
+UNPARSED_DATES_SQL = f"""
+SELECT opportunity_id, 'created_date' AS column_name, created_date AS raw_text
+FROM opportunities WHERE created_date IS NOT NULL AND {mixed_date_sql("created_date")} IS NULL
+UNION ALL
+SELECT opportunity_id, 'closed_date' AS column_name, closed_date AS raw_text
+FROM opportunities WHERE closed_date IS NOT NULL AND {mixed_date_sql("closed_date")} IS NULL
+"""

@@ -9,12 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotaflow import DEFAULT_QUARTER
+from quotaflow import DEFAULT_FUNNEL_REP, DEFAULT_QUARTER
 from quotaflow.operators import attainment, reports, staging
 from quotaflow.plans.relations import SalesModel
 
-DEFAULT_FUNNEL_REP = "SP00000001"
-
 
 def _model(spark: SparkSession, tables_dir: str) -> SalesModel:
     return SalesModel.from_dir(spark, tables_dir)
