@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import unicodedata
-
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,22 +17,21 @@ def blank_to_null(c: str | Column) -> Column:
     return F.nullif(_col(c), F.lit(""))
 
 
-def _fold_name(s: str | None) -> str | None:
-    if s is None:
-        return None
-    key = " ".join(unicodedata.normalize("NFKC", s).casefold().split())
-    return key or None
-
-
-@F.pandas_udf(T.StringType())
-def _name_key_udf(names: pd.Series) -> pd.Series:
-    return names.map(_fold_name, na_action="ignore")
-
-
 def company_name_key(c: str | Column) -> Column:
     """Matching key for company names: Unicode compatibility normal form
     (NFKC), case-folded, trimmed, with inner runs of white space made one
     space; empty keys become NULL. Accents are kept, so 'Dré' and 'Dre'
     differ. Spark has no NFKC function, so this one step runs as an
-    Arrow-batched pandas UDF."""
-    return _name_key_udf(_col(c))
+    Arrow-batched pandas UDF, defined inline so it ships to the Python workers
+    by value."""
+
+    def fold_names(names: pd.Series) -> pd.Series:
+        import unicodedata
+
+        def fold(s: str) -> str | None:
+            key = " ".join(unicodedata.normalize("NFKC", s).casefold().split())
+            return key or None
+
+        return names.map(fold, na_action="ignore")
+
+    return F.pandas_udf(fold_names, T.StringType())(_col(c))

@@ -8,16 +8,33 @@ report defaults to the shared inside-sales desk.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quotaflow import DEFAULT_FUNNEL_REP, DEFAULT_QUARTER
-from quotaflow.operators import attainment, reports, staging
+from quotaflow.operators import attainment, checks, reports, staging
+from quotaflow.plans.build import MART_PARTITIONING, refresh_marts as run_refresh
 from quotaflow.plans.relations import SalesModel
+from quotaflow.schemas import MART_SCHEMAS, OPPORTUNITY_FACTS
+from quotaflow.sources.marts import MartStore, default_work_root
+from quotaflow.sources.views import publish_views as register_views
 
 
 def _model(spark: SparkSession, tables_dir: str) -> SalesModel:
     return SalesModel.from_dir(spark, tables_dir)
 
 
+def mart_store(spark: SparkSession, mart_root: str | None = None) -> MartStore:
+    """The mart folder: ``mart_root``, or a folder under the session's
+    ``spark.checkpoint.dir``."""
+    return MartStore(spark, mart_root or f"{default_work_root(spark)}/quotaflow-marts")
+
+
+def _stored(spark: SparkSession, name: str, df: DataFrame, mart_root: str | None) -> DataFrame:
+    store = mart_store(spark, mart_root)
+    store.write(name, df.select(*MART_SCHEMAS[name].fieldNames()), MART_PARTITIONING.get(name, ()))
+    return store.read(name, MART_SCHEMAS[name])
+
+
 def stage_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _model(spark, tables_dir).stage_accounts
 
@@ -46,20 +63,36 @@ def activity_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _model(spark, tables_dir).activity_rollup
 
 
-def opportunity_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _model(spark, tables_dir).opportunity_facts
+def opportunity_facts(spark: SparkSession, tables_dir: str, mart_root: str | None = None) -> DataFrame:
+    """Build the mart, store it as the new version and return the stored rows."""
+    return _stored(spark, "opportunity_facts", _model(spark, tables_dir).opportunity_facts, mart_root)
 
 
-def activity_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _model(spark, tables_dir).activity_facts
+def activity_facts(spark: SparkSession, tables_dir: str, mart_root: str | None = None) -> DataFrame:
+    """Build the mart, store it as the new version and return the stored rows."""
+    return _stored(spark, "activity_facts", _model(spark, tables_dir).activity_facts, mart_root)
 
 
-def target_attainment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _model(spark, tables_dir).target_attainment
+def target_attainment(spark: SparkSession, tables_dir: str, mart_root: str | None = None) -> DataFrame:
+    """Build the mart, store it as the new version and return the stored rows."""
+    return _stored(spark, "target_attainment", _model(spark, tables_dir).target_attainment, mart_root)
+
+
+def office_performance(
+    spark: SparkSession, tables_dir: str, quarter: str = DEFAULT_QUARTER, mart_root: str | None = None
+) -> DataFrame:
+    """Build the office mart for ``quarter``, store it and return it, lowest
+    attainment first."""
+    stored = _stored(spark, "office_performance", _model(spark, tables_dir).office_performance(quarter), mart_root)
+    return stored.orderBy(F.asc_nulls_last("attainment_pct"), F.asc_nulls_last("account_office"))
 
 
-def office_performance(spark: SparkSession, tables_dir: str, quarter: str = DEFAULT_QUARTER) -> DataFrame:
-    return _model(spark, tables_dir).office_performance(quarter)
+def account_dimension(spark: SparkSession, tables_dir: str, mart_root: str | None = None) -> DataFrame:
+    return _stored(spark, "account_dimension", _model(spark, tables_dir).account_dimension, mart_root)
+
+
+def salesperson_dimension(spark: SparkSession, tables_dir: str, mart_root: str | None = None) -> DataFrame:
+    return _stored(spark, "salesperson_dimension", _model(spark, tables_dir).salesperson_dimension, mart_root)
 
 
 def office_performance_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -118,3 +151,104 @@ def office_credit_reconciliation(spark: SparkSession, tables_dir: str) -> DataFr
 
 def unparsed_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return staging.unparsed_dates(_model(spark, tables_dir).raw.opportunities)
+
+
+def write_partitioned_deal_mart(spark: SparkSession, tables_dir: str, mart_root: str | None = None) -> DataFrame:
+    """Store the deal fact split by closed quarter and read it back with its
+    declared schema and column order."""
+    store = mart_store(spark, mart_root)
+    store.write("opportunity_facts", _model(spark, tables_dir).opportunity_facts, ("closed_quarter",))
+    return store.read("opportunity_facts", OPPORTUNITY_FACTS)
+
+
+def quality_report(spark: SparkSession, tables_dir: str, quarter: str = DEFAULT_QUARTER) -> DataFrame:
+    m = _model(spark, tables_dir)
+    relations = {
+        name: getattr(m, name)
+        for name in ["stage_accounts", "stage_salespeople", "stage_opportunities", "stage_activities",
+                     "stage_targets", "enrich_opportunities", "activity_rollup", "account_dimension",
+                     "salesperson_dimension", "opportunity_facts", "activity_facts", "target_attainment"]
+    }
+    relations["office_performance"] = m.office_performance(quarter)
+    return checks.quality_report(relations)
+
+
+def refresh_marts(
+    spark: SparkSession, tables_dir: str, quarter: str = DEFAULT_QUARTER, mart_root: str | None = None
+) -> DataFrame:
+    """Run the whole batch build into the mart folder; return its report."""
+    return run_refresh(_model(spark, tables_dir).raw, mart_store(spark, mart_root), quarter).report
+
+
+def read_mart(spark: SparkSession, tables_dir: str, mart_root: str | None = None) -> DataFrame:
+    """Read the stored target attainment mart with its declared schema,
+    storing it first from the raw tables."""
+    store = mart_store(spark, mart_root)
+    store.write("target_attainment", _model(spark, tables_dir).target_attainment)
+    return store.read("target_attainment", MART_SCHEMAS["target_attainment"])
+
+
+def publish_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expose the staged and intermediate relations as SQL views; returns the
+    row count of each view, computed through SQL."""
+    m = _model(spark, tables_dir)
+    names = ["stage_accounts", "stage_salespeople", "stage_opportunities", "stage_activities", "stage_targets",
+             "enrich_opportunities", "activity_rollup"]
+    return register_views(spark, {n: getattr(m, n) for n in names})
+
+
+def null_required_deal_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.null_required_deal_fields(_model(spark, tables_dir).stage_opportunities)
+
+
+def duplicate_activity_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.duplicate_activity_ids(_model(spark, tables_dir).raw.activities)
+
+
+def orphan_deal_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = _model(spark, tables_dir)
+    return checks.orphan_deal_accounts(m.stage_opportunities, m.raw.accounts)
+
+
+def orphan_activities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = _model(spark, tables_dir)
+    return checks.orphan_activities(m.stage_activities, m.raw.opportunities)
+
+
+def unaccepted_domain_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.unaccepted_domain_values(_model(spark, tables_dir).stage_opportunities)
+
+
+def duplicate_target_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.duplicate_target_keys(_model(spark, tables_dir).stage_targets)
+
+
+def duplicate_entity_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    raw = _model(spark, tables_dir).raw
+    return checks.duplicate_entity_keys(raw.accounts, raw.salespeople, raw.opportunities)
+
+
+def orphan_rep_references(spark: SparkSession, tables_dir: str) -> DataFrame:
+    raw = _model(spark, tables_dir).raw
+    return checks.orphan_rep_references(raw.opportunities, raw.targets, raw.salespeople)
+
+
+def negative_won_arr_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.negative_won_arr_targets(_model(spark, tables_dir).target_attainment)
+
+
+def unaccepted_activity_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.unaccepted_activity_types(_model(spark, tables_dir).stage_activities)
+
+
+def rep_namesakes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.rep_namesakes(_model(spark, tables_dir).raw.salespeople)
+
+
+def duplicate_account_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.duplicate_account_names(_model(spark, tables_dir).raw.accounts)
+
+
+def activities_outside_deal_window(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = _model(spark, tables_dir)
+    return checks.activities_outside_deal_window(m.stage_activities, m.stage_opportunities)
