@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotaflow import DEFAULT_FUNNEL_REP, DEFAULT_QUARTER
-from quotaflow.operators import attainment, checks, reports, staging
+from quotaflow.operators import analytics, attainment, checks, reports, staging
 from quotaflow.plans.build import MART_PARTITIONING, refresh_marts as run_refresh
 from quotaflow.plans.relations import SalesModel
 from quotaflow.schemas import MART_SCHEMAS, OPPORTUNITY_FACTS
@@ -252,3 +252,66 @@ def duplicate_account_names(spark: SparkSession, tables_dir: str) -> DataFrame:
 def activities_outside_deal_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     m = _model(spark, tables_dir)
     return checks.activities_outside_deal_window(m.stage_activities, m.stage_opportunities)
+
+
+def win_rate_by_lead_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.win_rate_by_lead_source(_model(spark, tables_dir).opportunity_facts)
+
+
+def win_rate_by_activity_band(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.win_rate_by_activity_band(_model(spark, tables_dir).opportunity_facts)
+
+
+def open_deals_by_close_quarter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.open_deals_by_close_quarter(_model(spark, tables_dir).enrich_opportunities)
+
+
+def created_cohort_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.created_cohort_conversion(_model(spark, tables_dir).enrich_opportunities)
+
+
+def activity_mix_by_office(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.activity_mix_by_office(_model(spark, tables_dir).activity_facts)
+
+
+def quarterly_won_arr_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.quarterly_won_arr_growth(_model(spark, tables_dir).enrich_opportunities)
+
+
+def top_accounts_by_won_arr(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.top_accounts_by_won_arr(_model(spark, tables_dir).enrich_opportunities)
+
+
+def top_reps_by_won_arr(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = _model(spark, tables_dir)
+    return analytics.top_reps_by_won_arr(m.enrich_opportunities, m.salesperson_dimension)
+
+
+def stale_open_deals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = _model(spark, tables_dir)
+    return analytics.stale_open_deals(m.enrich_opportunities, m.stage_activities)
+
+
+def time_to_first_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.time_to_first_activity(_model(spark, tables_dir).opportunity_facts)
+
+
+def daily_activity_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.daily_activity_counts(_model(spark, tables_dir).stage_activities)
+
+
+def deal_activity_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.deal_activity_concentration(_model(spark, tables_dir).stage_activities)
+
+
+def rep_cross_office_deals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = _model(spark, tables_dir)
+    return analytics.rep_cross_office_deals(m.enrich_opportunities, m.stage_targets)
+
+
+def approx_distinct_accounts_by_office(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.approx_distinct_accounts_by_office(_model(spark, tables_dir).enrich_opportunities)
+
+
+def approx_sales_cycle_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.approx_sales_cycle_quantiles(_model(spark, tables_dir).enrich_opportunities)
