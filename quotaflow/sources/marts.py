@@ -14,6 +14,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -57,12 +58,32 @@ class MartStore:
             raise FileNotFoundError(f"mart {name!r} has no committed version under {self.root}")
         return f"{self.root}/{name}/{versions[-1]}"
 
+    def read_before(self, name: str, schema: T.StructType, tag: str) -> DataFrame | None:
+        """The newest committed version older than the one carrying ``tag``
+        (the current version when no version carries it); None if there is
+        none."""
+        versions = self.versions(name)
+        tagged = [i for i, v in enumerate(versions) if v.endswith(f"-{tag}")]
+        cut = tagged[0] if tagged else len(versions)
+        if cut == 0:
+            return None
+        path = f"{self.root}/{name}/{versions[cut - 1]}"
+        return self.spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+
     def exists(self, name: str) -> bool:
         return bool(self.versions(name))
 
-    def write(self, name: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> str:
-        """Store ``df`` as the new version of mart ``name`` and return its path."""
-        version = f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    def has_tag(self, name: str, tag: str) -> bool:
+        """Whether a committed version of ``name`` carries ``tag``."""
+        return any(v.endswith(f"-{tag}") for v in self.versions(name))
+
+    def write(self, name: str, df: DataFrame, partition_by: tuple[str, ...] = (), tag: str | None = None) -> str:
+        """Store ``df`` as the new version of mart ``name`` and return its path.
+
+        ``tag`` names the change this version applies (such as a micro-batch
+        id), so that a replayed change can be recognised and skipped.
+        """
+        version = f"v{time.time_ns():020d}-{tag or uuid.uuid4().hex[:8]}"
         path = f"{self.root}/{name}/{version}"
         writer = df.write.mode("errorifexists")
         if partition_by:
@@ -72,6 +93,38 @@ class MartStore:
         fs.create(marker, False).close()
         return path
 
+    def upsert(
+        self,
+        name: str,
+        schema: T.StructType,
+        updates: DataFrame,
+        keys: list[str],
+        tag: str | None = None,
+        remove: DataFrame | None = None,
+    ) -> bool:
+        """Replace the rows of ``name`` whose keys appear in ``updates`` or
+        ``remove`` (NULL keys compare equal) and add ``updates``, as one new
+        version. A change whose ``tag`` is already committed is skipped, so
+        replaying it changes nothing. Returns whether a version was written."""
+        if tag is not None and self.has_tag(name, tag):
+            return False
+        updates = updates.select(*schema.fieldNames())
+        if self.exists(name):
+            current = self.read(name, schema)
+            gone = updates.select(*keys)
+            if remove is not None:
+                gone = gone.unionByName(remove.select(*keys))
+            gone = gone.distinct().select(*[F.col(k).alias(f"_gone_{k}") for k in keys])
+            cond = None
+            for k in keys:
+                c = current[k].eqNullSafe(gone[f"_gone_{k}"])
+                cond = c if cond is None else cond & c
+            merged = current.join(gone, cond, "left_anti").unionByName(updates)
+        else:
+            merged = updates
+        self.write(name, merged, tag=tag)
+        return True
+
     def read(self, name: str, schema: T.StructType) -> DataFrame:
         """Read the current version with the declared schema and column order.
         A mart holding no rows reads as an empty table; a missing mart is an
