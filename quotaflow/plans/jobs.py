@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotaflow import DEFAULT_FUNNEL_REP, DEFAULT_QUARTER
-from quotaflow.operators import analytics, attainment, checks, reports, staging
+from quotaflow.operators import analytics, attainment, checks, modeling, reports, staging, territories
+from quotaflow.plans.dashboards import build_dashboard_datasets as dashboard_datasets, stack_datasets
 from quotaflow.plans.build import MART_PARTITIONING, refresh_marts as run_refresh
 from quotaflow.plans.relations import SalesModel
 from quotaflow.schemas import MART_SCHEMAS, OPPORTUNITY_FACTS
@@ -315,3 +316,32 @@ def approx_distinct_accounts_by_office(spark: SparkSession, tables_dir: str) ->
 
 def approx_sales_cycle_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.approx_sales_cycle_quantiles(_model(spark, tables_dir).enrich_opportunities)
+
+
+def rep_territory_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = _model(spark, tables_dir)
+    return territories.rep_territory_components(m.enrich_opportunities, m.stage_salespeople)
+
+
+def win_probability_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return modeling.win_probability_model(_model(spark, tables_dir).opportunity_facts)
+
+
+def deal_outcome_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return modeling.deal_outcome_drivers(_model(spark, tables_dir).opportunity_facts)
+
+
+def won_arr_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = _model(spark, tables_dir)
+    return modeling.won_arr_forecast(m.enrich_opportunities, m.stage_targets)
+
+
+def build_dashboard_datasets(
+    spark: SparkSession, tables_dir: str, quarter: str = DEFAULT_QUARTER,
+    salesperson_id: str = DEFAULT_FUNNEL_REP, mart_root: str | None = None,
+) -> DataFrame:
+    """Refresh the marts, then derive the five chart datasets from the stored
+    marts, stacked into one long table."""
+    store = mart_store(spark, mart_root)
+    run_refresh(_model(spark, tables_dir).raw, store, quarter)
+    return stack_datasets(dashboard_datasets(store, quarter, salesperson_id))
