@@ -48,11 +48,11 @@ def strict_iso_date(c: str | Column, what: str = "date") -> Column:
     error instead of silently becoming NULL, so bad input stops the job.
     """
     raw = _col(c)
-    dashed = F.regexp_replace(raw, "/", "-")
-    parsed = F.try_to_date(F.trim(dashed), "yyyy-M-d")
+    dashed = F.translate(raw, "/", "-")
+    parsed = dashed.try_cast("date")
     return (
         F.when(raw.isNull(), F.lit(None).cast("date"))
-        .when(dashed.rlike(_ISO_DATE_SHAPE) & parsed.isNotNull(), parsed)
+        .when(parsed.isNotNull() & dashed.rlike(_ISO_DATE_SHAPE), parsed)
         .otherwise(F.raise_error(F.concat(F.lit(f"invalid {what}: "), raw)).cast("date"))
     )
 

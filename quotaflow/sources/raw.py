@@ -22,9 +22,32 @@ def select_declared(df: DataFrame, table: str) -> DataFrame:
     return df.select(*[F.col(c).cast("string").alias(c) for c in declared])
 
 
+# Key each large extract is next shuffled on: the activity log is de-duplicated
+# by activity id and deals are joined to their rollup by deal id.
+SPREAD_KEYS = {"activities": "activity_id", "opportunities": "opportunity_id"}
+
+
+def spread_if_narrow(df: DataFrame, key: str) -> DataFrame:
+    """Hash-partition ``df`` by ``key`` when it arrives in fewer splits than
+    the session can run at once (a single large file, say).
+
+    The next operator on the table needs exactly this partitioning, so Spark
+    reuses it instead of adding another exchange: the shuffle only moves
+    earlier, and the typing work before it runs on every core. Inputs that
+    already have enough splits are left alone.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism, key)
+    return df
+
+
 def read_raw_table(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
     """Read ``<tables_dir>/<table>.parquet`` and bind its declared columns."""
-    return select_declared(spark.read.parquet(f"{tables_dir.rstrip('/')}/{table}.parquet"), table)
+    df = select_declared(spark.read.parquet(f"{tables_dir.rstrip('/')}/{table}.parquet"), table)
+    if table in SPREAD_KEYS:
+        df = spread_if_narrow(df, SPREAD_KEYS[table])
+    return df
 
 
 @dataclass(frozen=True)
