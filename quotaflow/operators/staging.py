@@ -147,3 +147,9 @@ UNION ALL
 SELECT opportunity_id, 'closed_date' AS column_name, closed_date AS raw_text
 FROM opportunities WHERE closed_date IS NOT NULL AND {mixed_date_sql("closed_date")} IS NULL
 """
+
+NORMALIZE_DATES_SQL = f"""
+SELECT opportunity_id, created_date AS created_text, {mixed_date_sql("created_date")} AS created_date,
+       closed_date AS closed_text, {mixed_date_sql("closed_date")} AS closed_date
+FROM opportunities
+"""

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotaflow import DEFAULT_FUNNEL_REP, DEFAULT_QUARTER
-from quotaflow.operators import analytics, attainment, checks, modeling, reports, staging, territories
+from quotaflow.operators import analytics, cleaning, attainment, checks, modeling, reports, staging, territories
 from quotaflow.plans.dashboards import build_dashboard_datasets as dashboard_datasets, stack_datasets
 from quotaflow.plans.build import MART_PARTITIONING, refresh_marts as run_refresh
 from quotaflow.plans.relations import SalesModel
@@ -345,3 +345,13 @@ def build_dashboard_datasets(
     store = mart_store(spark, mart_root)
     run_refresh(_model(spark, tables_dir).raw, store, quarter)
     return stack_datasets(dashboard_datasets(store, quarter, salesperson_id))
+
+
+def normalize_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both deal date texts beside the dates they parse to."""
+    raw = _model(spark, tables_dir).raw.opportunities.select(
+        "opportunity_id", F.col("created_date").alias("created_text"), F.col("closed_date").alias("closed_text")
+    )
+    return cleaning.normalize_dates(
+        raw, {"created_text": "created_date", "closed_text": "closed_date"}, keep=["opportunity_id"]
+    )
