@@ -127,6 +127,7 @@ def check_range(df: DataFrame, col: str, min_value: int) -> DataFrame:
 
 
 def _failures(check: Check, relations: Mapping[str, DataFrame]) -> DataFrame:
+    """One check evaluated on its own, with the primitive checks above."""
     df = relations[check.relation]
     col = check.columns[0]
     if check.kind == "not_null":
@@ -145,25 +146,87 @@ def _failures(check: Check, relations: Mapping[str, DataFrame]) -> DataFrame:
     raise ValueError(f"unknown check kind {check.kind!r}")
 
 
+def _union(parts: list[DataFrame]) -> DataFrame | None:
+    out = None
+    for p in parts:
+        out = p if out is None else out.unionByName(p)
+    return out
+
+
+def check_failures(checks: Sequence[Check], relations: Mapping[str, DataFrame]) -> DataFrame:
+    """Failure counts of many checks with a fixed number of shuffles:
+
+    * key checks (unique, unique combination, accepted values) stack
+      (check, value) pairs from every relation into one aggregation;
+    * relationship checks stack (check, key) pairs of children and parents
+      into one anti-join;
+    * row checks (not null, minimum) are one aggregate per relation.
+
+    Returns ``_check`` (index into ``checks``) and ``failures`` for every
+    check that has any; checks without failures are absent.
+    """
+    spark = relations[checks[0].relation].sparkSession
+    keyed, children, parents, results = [], [], [], []
+    row_checks: dict[str, list[tuple[int, F.Column]]] = {}
+    repeat_ids = []
+    for i, c in enumerate(checks):
+        df = relations[c.relation]
+        col = F.col(c.columns[0])
+        if c.kind == "unique":
+            repeat_ids.append(i)
+            keyed.append(df.filter(col.isNotNull()).select(F.lit(i).alias("_check"), col.cast("string").alias("_value")))
+        elif c.kind == "unique_combination_of_columns":
+            repeat_ids.append(i)
+            value = F.to_json(F.struct(*[F.col(x) for x in c.columns]))
+            keyed.append(df.select(F.lit(i).alias("_check"), value.alias("_value")))
+        elif c.kind == "accepted_values":
+            bad = col.isNotNull() & ~col.isin(*c.values)
+            keyed.append(df.filter(bad).select(F.lit(i).alias("_check"), col.cast("string").alias("_value")))
+        elif c.kind == "relationships":
+            parent_rel, parent_col = c.parent
+            children.append(df.filter(col.isNotNull()).select(F.lit(i).alias("_check"), col.alias("_key")))
+            parents.append(relations[parent_rel].select(F.lit(i).alias("_check"), F.col(parent_col).alias("_key")))
+        elif c.kind == "not_null":
+            row_checks.setdefault(c.relation, []).append((i, F.count_if(col.isNull())))
+        elif c.kind == "accepted_range":
+            row_checks.setdefault(c.relation, []).append((i, F.count_if(col < F.lit(c.min_value))))
+        else:
+            raise ValueError(f"unknown check kind {c.kind!r}")
+    if keyed:
+        counts = _union(keyed).groupBy("_check", "_value").agg(F.count(F.lit(1)).alias("_n"))
+        repeated = F.col("_check").isin(*repeat_ids) if repeat_ids else F.lit(False)
+        results.append(counts.groupBy("_check").agg(
+            F.count_if(~repeated | (F.col("_n") > 1)).alias("failures")))
+    if children:
+        parent_keys = _union(parents).filter(F.col("_key").isNotNull()).distinct()
+        orphans = _union(children).join(parent_keys, ["_check", "_key"], "left_anti")
+        results.append(orphans.groupBy("_check").agg(F.count(F.lit(1)).alias("failures")))
+    for rel, items in row_checks.items():
+        agg = relations[rel].agg(*[e.alias(f"_c{i}") for i, e in items])
+        pairs = F.array(*[F.struct(F.lit(i).alias("_check"), F.col(f"_c{i}").alias("failures")) for i, _ in items])
+        results.append(agg.select(F.explode(pairs).alias("_p")).select("_p._check", "_p.failures"))
+    if not results:
+        return spark.createDataFrame([], "_check int, failures long")
+    return _union([r.select(F.col("_check").cast("int"), F.col("failures").cast("long")) for r in results])
+
+
 def check_rows(checks: Sequence[Check], relations: Mapping[str, DataFrame]) -> DataFrame:
-    """Evaluate ``checks`` as one Spark job: one row per check with its
-    failure count and pass, warn or error status."""
-    parts = [
-        _failures(c, relations).select(
-            F.lit(c.relation).alias("relation"),
-            F.lit(c.kind).alias("check_kind"),
-            F.lit(c.column_label).alias("check_columns"),
-            F.lit(c.severity).alias("severity"),
-            F.col("failures").cast("long").alias("failures"),
-        )
-        for c in checks
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    """One row per check with its failure count and pass, warn or error
+    status, in the order of ``checks``. The declared check list is small and
+    fixed, so it is broadcast to label the counts."""
+    spark = relations[checks[0].relation].sparkSession
+    meta = spark.createDataFrame(
+        [(i, c.relation, c.kind, c.column_label, c.severity) for i, c in enumerate(checks)],
+        "_check int, relation string, check_kind string, check_columns string, severity string",
+    )
+    counts = check_failures(checks, relations)
+    out = F.broadcast(meta).join(counts, "_check", "left").select(
+        "_check", "relation", "check_kind", "check_columns", "severity",
+        F.coalesce(F.col("failures"), F.lit(0).cast("long")).alias("failures"),
+    )
     return out.withColumn(
         "status", F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.col("severity"))
-    )
+    ).orderBy("_check").drop("_check")
 
 
 def quality_report(relations: Mapping[str, DataFrame], checks: Sequence[Check] = DECLARED_CHECKS) -> DataFrame:

@@ -17,6 +17,7 @@ staging and join chain.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
@@ -81,24 +82,29 @@ class BuildResult:
         return bool(self.withheld) or any(r["status"] == "error" for r in self.report.collect())
 
 
+class _Relations(dict):
+    """Relations of one build by name, each built on first use: stored marts
+    are read back from the store, the rest are composed from the model."""
+
+    def __init__(self, model: SalesModel, store: MartStore, quarter: str, written: dict[str, str]):
+        super().__init__()
+        self.model, self.store, self.quarter, self.written = model, store, quarter, written
+
+    def __missing__(self, name: str) -> DataFrame:
+        if name in self.written:
+            df = self.store.read(name, MART_SCHEMAS[name])
+        elif name == "target_attainment":
+            df = attainment.target_attainment(self.model.stage_targets, self["opportunity_facts"])
+        elif name == "office_performance":
+            df = attainment.office_performance(self["target_attainment"], self["opportunity_facts"], self.quarter)
+        else:
+            df = getattr(self.model, name)
+        self[name] = df
+        return df
+
+
 def _relations(model: SalesModel, store: MartStore, quarter: str, written: dict[str, str]) -> dict[str, DataFrame]:
-    rel = {name: getattr(model, name) for name in UNSTORED}
-    rel["account_dimension"] = model.account_dimension
-    rel["salesperson_dimension"] = model.salesperson_dimension
-    rel["opportunity_facts"] = model.opportunity_facts
-    rel["activity_facts"] = model.activity_facts
-    for name in written:
-        rel[name] = store.read(name, MART_SCHEMAS[name])
-    facts = rel["opportunity_facts"]
-    rel["target_attainment"] = (
-        rel["target_attainment"] if "target_attainment" in written
-        else attainment.target_attainment(model.stage_targets, facts)
-    )
-    rel["office_performance"] = (
-        rel["office_performance"] if "office_performance" in written
-        else attainment.office_performance(rel["target_attainment"], facts, quarter)
-    )
-    return rel
+    return _Relations(model, store, quarter, written)
 
 
 def refresh_marts(
@@ -116,7 +122,20 @@ def refresh_marts(
     version, and a rerun replaces them all.
     """
     spark: SparkSession = raw.accounts.sparkSession
-    model = SalesModel(raw)
+    run_id = uuid.uuid4().hex
+    try:
+        return _refresh(spark, raw, store, quarter, checks, on_mart_written, run_id)
+    finally:
+        store.drop_scratch(run_id)
+
+
+def _refresh(spark, raw, store, quarter, checks, on_mart_written, run_id) -> BuildResult:
+    # The staged deals and log, the enriched deals and the rollup feed several
+    # marts and checks: compute each once per run.
+    model = SalesModel(raw).materialize(
+        store.scratch_path(run_id),
+        "stage_opportunities", "stage_activities", "enrich_opportunities", "activity_rollup",
+    )
     by_relation: dict[str, list[Check]] = {}
     for c in checks:
         by_relation.setdefault(c.relation, []).append(c)

@@ -7,6 +7,8 @@ report defaults to the shared inside-sales desk.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -163,7 +165,13 @@ def write_partitioned_deal_mart(spark: SparkSession, tables_dir: str, mart_root:
 
 
 def quality_report(spark: SparkSession, tables_dir: str, quarter: str = DEFAULT_QUARTER) -> DataFrame:
-    m = _model(spark, tables_dir)
+    """All declared checks over the relations of one build, without storing
+    any mart. The relations several checks share are written once to the
+    session's checkpoint folder first."""
+    m = _model(spark, tables_dir).materialize(
+        f"{default_work_root(spark)}/quotaflow-work/{uuid.uuid4().hex}",
+        "stage_opportunities", "stage_activities", "enrich_opportunities", "opportunity_facts", "target_attainment",
+    )
     relations = {
         name: getattr(m, name)
         for name in ["stage_accounts", "stage_salespeople", "stage_opportunities", "stage_activities",

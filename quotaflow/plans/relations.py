@@ -25,6 +25,19 @@ class SalesModel:
     def from_dir(cls, spark: SparkSession, tables_dir: str) -> "SalesModel":
         return cls(load_raw_tables(spark, tables_dir))
 
+    def materialize(self, folder: str, *names: str) -> "SalesModel":
+        """Write the named relations once as Parquet under ``folder`` (a
+        shared location, such as one under ``spark.checkpoint.dir``) and read
+        them back, so everything downstream scans them instead of recomputing
+        them, with short lineage. Name dependencies first, so each is computed
+        from its stored inputs."""
+        for name in names:
+            df = getattr(self, name)
+            path = f"{folder.rstrip('/')}/{name}"
+            df.write.mode("errorifexists").parquet(path)
+            setattr(self, name, df.sparkSession.read.schema(df.schema).parquet(path))
+        return self
+
     # staging
     @cached_property
     def stage_accounts(self) -> DataFrame:

@@ -125,6 +125,16 @@ class MartStore:
         self.write(name, merged, tag=tag)
         return True
 
+    def scratch_path(self, run_id: str) -> str:
+        """Folder for the intermediate relations of one run."""
+        return f"{self.root}/_work/{run_id}"
+
+    def drop_scratch(self, run_id: str) -> None:
+        """Remove the intermediates this run wrote under ``_work/<run_id>``."""
+        p, fs = self._fs(f"{self.root}/_work/{run_id}")
+        if fs.exists(p):
+            fs.delete(p, True)
+
     def read(self, name: str, schema: T.StructType) -> DataFrame:
         """Read the current version with the declared schema and column order.
         A mart holding no rows reads as an empty table; a missing mart is an
