@@ -116,10 +116,9 @@ def quarterly_won_arr_growth(facts: DataFrame) -> DataFrame:
     per_q = wins.groupBy("account_office", quarter_index("closed_quarter").alias("_qi")).agg(
         F.coalesce(F.sum("arr"), F.lit(0).cast("long")).alias("won_arr"), F.count(F.lit(1)).alias("won_deals")
     )
-    last = per_q.agg(F.max("_qi").alias("_last"))
-    first = per_q.groupBy("account_office").agg(F.min("_qi").alias("_first"))
-    calendar = first.crossJoin(F.broadcast(last)).select(
-        "account_office", F.explode(F.sequence("_first", "_last")).alias("_qi")
+    last = per_q.select(F.max("_qi")).scalar()
+    calendar = per_q.groupBy("account_office").agg(F.min("_qi").alias("_first")).select(
+        "account_office", F.explode(F.sequence("_first", last)).alias("_qi")
     )
     zero = F.lit(0).cast("long")
     filled = calendar.join(per_q, ["account_office", "_qi"], "left").select(
@@ -223,11 +222,11 @@ def daily_activity_counts(activities: DataFrame) -> DataFrame:
 def deal_activity_concentration(activities: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` deals with the most staged activities and their share of all."""
     per_deal = activities.groupBy("opportunity_id").agg(F.count(F.lit(1)).alias("activities"))
-    total = activities.agg(F.count(F.lit(1)).alias("_total"))
+    total = activities.select(F.count(F.lit(1))).scalar()
     top = per_deal.orderBy(F.desc("activities"), F.asc("opportunity_id")).limit(k)
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("activities"), F.asc("opportunity_id"))))
-    return ranked.crossJoin(F.broadcast(total)).select(
-        "rank", "opportunity_id", "activities", rounded_pct("activities", "_total", 2).alias("share_pct")
+    return ranked.select(
+        "rank", "opportunity_id", "activities", rounded_pct("activities", total, 2).alias("share_pct")
     )
 
 

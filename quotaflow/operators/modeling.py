@@ -130,16 +130,15 @@ def won_arr_forecast(facts: DataFrame, targets: DataFrame, quarter: str | None =
     valid = facts.filter(F.col("is_valid_account") & F.col("account_office").isNotNull())
     wins = valid.filter(F.col("is_won") & F.col("closed_quarter").isNotNull())
     if quarter is None:
-        fq = wins.agg((F.max(quarter_index("closed_quarter")) + 1).alias("_fq"))
+        fq = wins.select(F.max(quarter_index("closed_quarter")) + 1).scalar()
     else:
-        fq = facts.sparkSession.range(1).select(quarter_index(F.lit(quarter)).alias("_fq"))
-    fq = F.broadcast(fq)
+        fq = quarter_index(F.lit(quarter))
     offices = valid.select("account_office").distinct()
     won_q = wins.groupBy("account_office", quarter_index("closed_quarter").alias("_qi")).agg(
         F.sum("arr").alias("_won")
     )
     run_rate = (
-        won_q.crossJoin(fq).filter((F.col("_qi") < F.col("_fq")) & (F.col("_qi") >= F.col("_fq") - trailing))
+        won_q.filter((F.col("_qi") < fq) & (F.col("_qi") >= fq - trailing))
         .groupBy("account_office").agg((F.sum("_won") / F.lit(float(trailing))).alias("run_rate_won_arr"))
     )
     outcome = valid.filter(F.col("is_closed")).groupBy("account_office").agg(
@@ -147,13 +146,13 @@ def won_arr_forecast(facts: DataFrame, targets: DataFrame, quarter: str | None =
     )
     pipeline = (
         valid.filter(F.col("status").isin(*OPEN_STATUSES) & F.col("closed_quarter").isNotNull())
-        .crossJoin(fq).filter(quarter_index("closed_quarter") == F.col("_fq"))
+        .filter(quarter_index("closed_quarter") == fq)
         .groupBy("account_office").agg(F.sum("arr").alias("open_pipeline_arr"), F.count(F.lit(1)).alias("open_deals"))
     )
     # Compare with the office's targets of the forecast quarter, or of its
     # latest targeted quarter before it when none is set yet.
     per_q = (
-        targets.crossJoin(fq).filter(quarter_index("target_quarter") <= F.col("_fq"))
+        targets.filter(quarter_index("target_quarter") <= fq)
         .groupBy("account_office", quarter_index("target_quarter").alias("_tq"))
         .agg(F.sum("quarter_target").alias("quarter_target"))
     )
@@ -161,7 +160,7 @@ def won_arr_forecast(facts: DataFrame, targets: DataFrame, quarter: str | None =
         F.max_by("quarter_target", "_tq").alias("quarter_target"), F.max("_tq").alias("_tq")
     )
     j = (
-        offices.crossJoin(fq)
+        offices.withColumn("_fq", fq)
         .join(run_rate, "account_office", "left").join(outcome, "account_office", "left")
         .join(pipeline, "account_office", "left").join(target, "account_office", "left")
     )

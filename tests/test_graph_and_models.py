@@ -107,3 +107,75 @@ def test_win_probability_holdout_quality(spark):
     assert auc >= 0.60
     assert abs(stats.p - stats.y) <= 0.05
     assert scores.filter((F.col("win_probability") < 0) | (F.col("win_probability") > 1)).count() == 0
+
+
+def _deal(i, account, status, closed, arr, source="inbound", kind="new business"):
+    return {"opportunity_id": f"O{i}", "account_id": account, "salesperson_id": "S1", "created_date": "2024-12-01",
+            "closed_date": closed, "arr": arr, "status": status, "source": source, "type": kind}
+
+
+def test_won_arr_forecast_by_hand(spark):
+    # Invented deals: France wins in three of the four quarters before the
+    # forecast quarter and has one open deal expected in it; the UK's only win
+    # is older than the trailing window; an unknown account is ignored.
+    deals = [
+        _deal(1, "A1", "won", "2025-02-10", "100"), _deal(2, "A1", "won", "2025-05-10", "200"),
+        _deal(3, "A1", "lost", "2025-08-10", "50"), _deal(4, "A1", "won", "2025-11-10", "300"),
+        _deal(5, "A1", "qualified", "2026-01-15", "1000"), _deal(6, "A2", "won", "2024-01-10", "400"),
+        _deal(7, "A2", "created", None, "70"), _deal(8, "AX", "won", "2025-11-10", "999"),
+    ]
+    targets = [
+        {"salesperson_id": "S1", "account_office": "France", "target_quarter": "2026Q1", "quarter_target": "1000"},
+        {"salesperson_id": "S1", "account_office": "UK", "target_quarter": "2025Q3", "quarter_target": "500"},
+        {"salesperson_id": "S1", "account_office": "UK", "target_quarter": "2026Q2", "quarter_target": "999"},
+    ]
+    m = model(spark, accounts=[{"account_id": "A1", "account_office": "France"},
+                               {"account_id": "A2", "account_office": "UK"}],
+              salespeople=[{"salesperson_id": "S1"}], opportunities=deals, targets=targets)
+    from quotaflow.operators.modeling import won_arr_forecast
+    got = {r.account_office: r.asDict() for r in won_arr_forecast(m.enrich_opportunities, m.stage_targets).collect()}
+    assert got["France"] == {
+        "account_office": "France", "forecast_quarter": "2026Q1", "run_rate_won_arr": 150.0, "open_deals": 1,
+        "open_pipeline_arr": 1000, "historical_win_rate_pct": 75.0, "weighted_pipeline_arr": 750.0,
+        "forecast_won_arr": 750.0, "target_quarter": "2026Q1", "quarter_target": 1000,
+        "forecast_attainment_pct": 75.0,
+    }
+    assert got["UK"] == {
+        "account_office": "UK", "forecast_quarter": "2026Q1", "run_rate_won_arr": 0.0, "open_deals": 0,
+        "open_pipeline_arr": 0, "historical_win_rate_pct": 100.0, "weighted_pipeline_arr": 0.0,
+        "forecast_won_arr": 0.0, "target_quarter": "2025Q3", "quarter_target": 500,
+        "forecast_attainment_pct": 0.0,
+    }
+    assert set(got) == {"France", "UK"}
+
+
+def test_deal_outcome_drivers_counts_and_direction(spark):
+    # Invented deals: partner-sourced deals always win, event-sourced ones
+    # always lose, inbound ones win half the time.
+    deals = []
+    for i in range(40):
+        source = ["partner", "event", "inbound", "inbound"][i % 4]
+        won = source == "partner" or (source == "inbound" and i % 8 == 2)
+        deals.append(_deal(i, "A1" if i % 3 else "A2", "won" if won else "lost", "2025-03-01", "100", source,
+                           "upsell" if i % 5 == 0 else "new business"))
+    deals.append(_deal(99, "A1", "qualified", None, "100", "partner"))
+    m = model(spark, accounts=[{"account_id": "A1", "account_office": "France"},
+                               {"account_id": "A2", "account_office": "UK"}],
+              salespeople=[{"salesperson_id": "S1"}], opportunities=deals)
+    from quotaflow.operators.modeling import deal_outcome_drivers
+    rows = {(r.attribute, r.value): r for r in deal_outcome_drivers(m.opportunity_facts).collect()}
+    closed = [d for d in deals if d["status"] in ("won", "lost")]
+    for attribute, field, norm in [("lead_source", "source", str), ("opportunity_type", "type", str),
+                                   ("account_office", "account_id", {"A1": "france", "A2": "uk"}.get)]:
+        want = {}
+        for d in closed:
+            c = want.setdefault(norm(d[field]), [0, 0])
+            c[0] += 1
+            c[1] += d["status"] == "won"
+        for value, (n, w) in want.items():
+            r = rows[(attribute, value)]
+            assert (r.closed_deals, r.won_deals) == (n, w)
+            assert r.win_rate_pct == round(100.0 * w / n, 1)
+            assert math.isclose(r.odds_ratio, math.exp(r.coefficient), rel_tol=1e-3)
+    assert rows[("lead_source", "partner")].coefficient > rows[("lead_source", "inbound")].coefficient
+    assert rows[("lead_source", "inbound")].coefficient > rows[("lead_source", "event")].coefficient
