@@ -158,8 +158,9 @@ def check_failures(checks: Sequence[Check], relations: Mapping[str, DataFrame])
 
     * key checks (unique, unique combination, accepted values) stack
       (check, value) pairs from every relation into one aggregation;
-    * relationship checks stack (check, key) pairs of children and parents
-      into one anti-join;
+    * relationship checks count child rows per (check, key) first, so a key
+      held by many rows reaches the anti-join as one row, then stack the
+      parents' keys into the same anti-join;
     * row checks (not null, minimum) are one aggregate per relation.
 
     Returns ``_check`` (index into ``checks``) and ``failures`` for every
@@ -199,8 +200,9 @@ def check_failures(checks: Sequence[Check], relations: Mapping[str, DataFrame])
             F.count_if(~repeated | (F.col("_n") > 1)).alias("failures")))
     if children:
         parent_keys = _union(parents).filter(F.col("_key").isNotNull()).distinct()
-        orphans = _union(children).join(parent_keys, ["_check", "_key"], "left_anti")
-        results.append(orphans.groupBy("_check").agg(F.count(F.lit(1)).alias("failures")))
+        child_keys = _union(children).groupBy("_check", "_key").agg(F.count(F.lit(1)).alias("_n"))
+        orphans = child_keys.join(parent_keys, ["_check", "_key"], "left_anti")
+        results.append(orphans.groupBy("_check").agg(F.sum("_n").alias("failures")))
     for rel, items in row_checks.items():
         agg = relations[rel].agg(*[e.alias(f"_c{i}") for i, e in items])
         pairs = F.array(*[F.struct(F.lit(i).alias("_check"), F.col(f"_c{i}").alias("failures")) for i, _ in items])

@@ -17,7 +17,7 @@ from quotaflow.operators import analytics, cleaning, attainment, checks, modelin
 from quotaflow.plans.dashboards import build_dashboard_datasets as dashboard_datasets, stack_datasets
 from quotaflow.plans.build import MART_PARTITIONING, refresh_marts as run_refresh
 from quotaflow.plans.relations import SalesModel
-from quotaflow.schemas import MART_SCHEMAS, OPPORTUNITY_FACTS
+from quotaflow.schemas import MART_SCHEMAS, OPPORTUNITY_FACTS, QUALITY_REPORT
 from quotaflow.sources.marts import MartStore, default_work_root
 from quotaflow.sources.views import publish_views as register_views
 
@@ -166,20 +166,28 @@ def write_partitioned_deal_mart(spark: SparkSession, tables_dir: str, mart_root:
 
 def quality_report(spark: SparkSession, tables_dir: str, quarter: str = DEFAULT_QUARTER) -> DataFrame:
     """All declared checks over the relations of one build, without storing
-    any mart. The relations several checks share are written once to the
-    session's checkpoint folder first."""
-    m = _model(spark, tables_dir).materialize(
-        f"{default_work_root(spark)}/quotaflow-work/{uuid.uuid4().hex}",
-        "stage_opportunities", "stage_activities", "enrich_opportunities", "opportunity_facts", "target_attainment",
-    )
-    relations = {
-        name: getattr(m, name)
-        for name in ["stage_accounts", "stage_salespeople", "stage_opportunities", "stage_activities",
-                     "stage_targets", "enrich_opportunities", "activity_rollup", "account_dimension",
-                     "salesperson_dimension", "opportunity_facts", "activity_facts", "target_attainment"]
-    }
-    relations["office_performance"] = m.office_performance(quarter)
-    return checks.quality_report(relations)
+    any mart. The relations several checks share are written once to a
+    scratch folder under the session's checkpoint folder; the report (one row
+    per declared check) is computed, then that folder is removed."""
+    work = MartStore(spark, f"{default_work_root(spark)}/quotaflow-work")
+    run_id = uuid.uuid4().hex
+    try:
+        m = _model(spark, tables_dir).materialize(
+            work.scratch_path(run_id),
+            "stage_opportunities", "stage_activities", "enrich_opportunities", "opportunity_facts",
+            "target_attainment",
+        )
+        relations = {
+            name: getattr(m, name)
+            for name in ["stage_accounts", "stage_salespeople", "stage_opportunities", "stage_activities",
+                         "stage_targets", "enrich_opportunities", "activity_rollup", "account_dimension",
+                         "salesperson_dimension", "opportunity_facts", "activity_facts", "target_attainment"]
+        }
+        relations["office_performance"] = m.office_performance(quarter)
+        rows = checks.quality_report(relations).collect()
+    finally:
+        work.drop_scratch(run_id)
+    return spark.createDataFrame(rows, QUALITY_REPORT)
 
 
 def refresh_marts(
