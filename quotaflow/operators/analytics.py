@@ -230,6 +230,38 @@ def deal_activity_concentration(activities: DataFrame, k: int = 20) -> DataFrame
     )
 
 
+def pipeline_coverage(attainment: DataFrame, facts: DataFrame) -> DataFrame:
+    """Per target: the quota still to reach beside the open pipeline that could
+    still close it, to flag quotas the pipeline cannot cover.
+
+    The pipeline of a target is the valid open deals (created or qualified) of
+    its rep in its office whose expected close date falls in its quarter;
+    open deals are counted per (rep, office, quarter) before the join, so the
+    join sees one row per target key. ``remaining_to_target`` is the positive
+    part of quota minus won ARR; ``coverage_ratio`` is open ARR over it (two
+    places, NULL once nothing remains); ``is_covered`` tells whether the open
+    ARR reaches the remainder. A NULL quota gives NULL for all three."""
+    open_deals = (
+        _valid(facts).filter(F.col("status").isin(*OPEN_STATUSES) & F.col("closed_quarter").isNotNull())
+        .groupBy("salesperson_id", "account_office", F.col("closed_quarter").alias("target_quarter"))
+        .agg(F.count(F.lit(1)).alias("open_deals"), F.sum("arr").alias("open_pipeline_arr"))
+    )
+    keys = ["salesperson_id", "account_office", "target_quarter"]
+    zero = F.lit(0).cast("long")
+    gap = (F.col("quarter_target") - F.col("won_arr")).cast("long")
+    remaining = F.when(gap > 0, gap).when(gap.isNotNull(), zero)
+    covered = attainment.select(*keys, "quarter_target", "won_arr").join(open_deals, keys, "left").select(
+        *keys, "quarter_target", "won_arr", remaining.alias("remaining_to_target"),
+        F.coalesce("open_deals", zero).alias("open_deals"),
+        F.coalesce(F.col("open_pipeline_arr").cast("long"), zero).alias("open_pipeline_arr"),
+    )
+    return covered.select(
+        "*",
+        rounded_ratio("open_pipeline_arr", "remaining_to_target", 2).alias("coverage_ratio"),
+        (F.col("open_pipeline_arr") >= F.col("remaining_to_target")).alias("is_covered"),
+    )
+
+
 def rep_cross_office_deals(facts: DataFrame, targets: DataFrame) -> DataFrame:
     """Per rep and foreign office: valid deals outside the rep's home office,
     their won ARR, and whether the rep has any target in that office."""
@@ -410,3 +442,26 @@ FROM opportunity_facts f
 WHERE f.is_valid_account AND f.account_office IS NOT NULL AND f.salesperson_office IS NOT NULL
   AND f.account_office <> f.salesperson_office
 GROUP BY f.salesperson_id, f.account_office""")
+
+PIPELINE_COVERAGE_SQL = with_ctes(ATTAINMENT_CTES_SQL + """,
+open_q AS (
+    SELECT salesperson_id, account_office, closed_quarter AS target_quarter,
+           count(*) AS open_deals, sum(arr) AS open_arr
+    FROM enrich_opportunities
+    WHERE is_valid_account AND status IN ('created', 'qualified') AND closed_quarter IS NOT NULL
+    GROUP BY ALL
+),
+cov AS (
+    SELECT t.salesperson_id, t.account_office, t.target_quarter, t.quarter_target, t.won_arr,
+           CAST(CASE WHEN t.quarter_target - t.won_arr > 0 THEN t.quarter_target - t.won_arr
+                     WHEN t.quarter_target IS NOT NULL THEN 0 END AS BIGINT) AS remaining_to_target,
+           CAST(coalesce(o.open_deals, 0) AS BIGINT) AS open_deals,
+           CAST(coalesce(o.open_arr, 0) AS BIGINT) AS open_pipeline_arr
+    FROM target_attainment t
+    LEFT JOIN open_q o
+      ON t.salesperson_id = o.salesperson_id AND t.account_office = o.account_office
+     AND t.target_quarter = o.target_quarter
+)""", f"""
+SELECT *, {rounded_ratio_sql("open_pipeline_arr", "remaining_to_target", 2)} AS coverage_ratio,
+       open_pipeline_arr >= remaining_to_target AS is_covered
+FROM cov""")

@@ -15,13 +15,15 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quotaflow.functions.dates import quarter_from_index, quarter_index
-from quotaflow.functions.numbers import rounded_pct
+from quotaflow.functions.numbers import rounded_pct, rounded_ratio
 from quotaflow.operators.analytics import OPEN_STATUSES, activity_band
+from quotaflow.operators.attainment import ATTAINMENT_CTES_SQL
+from quotaflow.operators.sql_text import quarter_index_sql, rounded_ratio_sql, with_ctes
 
 CATEGORICAL = ["lead_source_key", "type_key", "office_key", "band_key"]
 NUMERIC = ["log_arr", "arr_missing", "log_activities", "calls", "linkedin_touches", "meetings_online", "meetings_f2f"]
@@ -182,3 +184,82 @@ def won_arr_forecast(facts: DataFrame, targets: DataFrame, quarter: str | None =
         F.when(F.col("quarter_target") > 0, F.round(forecast * 100 / F.col("quarter_target"), 1))
         .alias("forecast_attainment_pct"),
     )
+
+
+def forecast_backtest(facts: DataFrame, trailing: int = 4) -> DataFrame:
+    """Replay the run rate of won_arr_forecast over history, to measure its
+    error per office.
+
+    For every office and every quarter after its first valid win, up to the
+    latest quarter with a valid win anywhere, the forecast is the mean won
+    ARR of the ``trailing`` quarters before it (quarters without wins count
+    0), set against the ARR actually won. ``error_pct`` is forecast minus
+    actual as a percentage of actual (one place, NULL when nothing was won).
+    Only the run rate is replayed: deals carry their current status alone, so
+    which deals were open at the start of a past quarter is not known.
+
+    Wins are summed per (office, quarter) before anything else, so the
+    calendar and the trailing window run over offices x quarters rows.
+    """
+    wins = facts.filter(
+        F.col("is_valid_account") & F.col("account_office").isNotNull()
+        & F.col("is_won") & F.col("closed_quarter").isNotNull()
+    )
+    per_q = wins.groupBy("account_office", quarter_index("closed_quarter").alias("_qi")).agg(
+        F.coalesce(F.sum("arr"), F.lit(0)).cast("long").alias("actual_won_arr")
+    )
+    last = per_q.select(F.max("_qi")).scalar()
+    calendar = per_q.groupBy("account_office").agg(F.min("_qi").alias("_first")).select(
+        "account_office", "_first", F.explode(F.sequence("_first", last)).alias("_qi")
+    )
+    zero = F.lit(0).cast("long")
+    filled = calendar.join(per_q, ["account_office", "_qi"], "left").select(
+        "account_office", "_first", "_qi", F.coalesce("actual_won_arr", zero).alias("actual_won_arr")
+    )
+    before = Window.partitionBy("account_office").orderBy("_qi").rowsBetween(-trailing, -1)
+    replay = filled.withColumn("_sum", F.coalesce(F.sum("actual_won_arr").over(before), zero)).filter(
+        F.col("_qi") > F.col("_first")
+    )
+    actual_times = F.col("actual_won_arr") * F.lit(trailing)
+    return replay.select(
+        "account_office",
+        quarter_from_index("_qi").alias("quarter"),
+        rounded_ratio("_sum", F.lit(trailing), 0).alias("forecast_won_arr"),
+        "actual_won_arr",
+        rounded_ratio((F.col("_sum") - actual_times) * 100, actual_times, 1).alias("error_pct"),
+    )
+
+
+def forecast_backtest_sql(trailing: int = 4) -> str:
+    return with_ctes(ATTAINMENT_CTES_SQL + f""",
+w AS (
+    SELECT account_office, {quarter_index_sql("closed_quarter")} AS qi,
+           CAST(coalesce(sum(arr), 0) AS BIGINT) AS actual_won_arr
+    FROM enrich_opportunities
+    WHERE is_won AND is_valid_account AND closed_quarter IS NOT NULL AND account_office IS NOT NULL
+    GROUP BY ALL
+),
+cal AS (
+    SELECT o.account_office, o.first_qi, g.qi
+    FROM (SELECT account_office, min(qi) AS first_qi FROM w GROUP BY ALL) o,
+         (SELECT max(qi) AS last_qi FROM w) l,
+         LATERAL (SELECT unnest(range(o.first_qi, l.last_qi + 1)) AS qi) g
+),
+f AS (
+    SELECT c.account_office, c.first_qi, c.qi, coalesce(w.actual_won_arr, 0) AS actual_won_arr
+    FROM cal c LEFT JOIN w ON c.account_office = w.account_office AND c.qi = w.qi
+),
+r AS (
+    SELECT *, coalesce(sum(actual_won_arr) OVER (
+                  PARTITION BY account_office ORDER BY qi
+                  ROWS BETWEEN {trailing} PRECEDING AND 1 PRECEDING), 0) AS s
+    FROM f
+)""", f"""
+SELECT account_office, lpad(CAST(qi // 4 AS VARCHAR), 4, '0') || 'Q' || CAST(qi % 4 + 1 AS VARCHAR) AS quarter,
+       {rounded_ratio_sql("s", str(trailing), 0)} AS forecast_won_arr,
+       actual_won_arr,
+       {rounded_ratio_sql(f"(s - actual_won_arr * {trailing}) * 100", f"actual_won_arr * {trailing}", 1)} AS error_pct
+FROM r WHERE qi > first_qi""")
+
+
+FORECAST_BACKTEST_SQL = forecast_backtest_sql()

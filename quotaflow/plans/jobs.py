@@ -138,6 +138,11 @@ def rep_status_funnel_report(
     return reports.rep_status_funnel_report(_model(spark, tables_dir).enrich_opportunities, salesperson_id, quarter)
 
 
+def pipeline_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = _model(spark, tables_dir)
+    return analytics.pipeline_coverage(m.target_attainment, m.enrich_opportunities)
+
+
 def rep_target_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return attainment.rep_target_streaks(_model(spark, tables_dir).target_attainment)
 
@@ -352,6 +357,10 @@ def won_arr_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return modeling.won_arr_forecast(m.enrich_opportunities, m.stage_targets)
 
 
+def forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return modeling.forecast_backtest(_model(spark, tables_dir).enrich_opportunities)
+
+
 def build_dashboard_datasets(
     spark: SparkSession, tables_dir: str, quarter: str = DEFAULT_QUARTER,
     salesperson_id: str = DEFAULT_FUNNEL_REP, mart_root: str | None = None,

@@ -164,3 +164,37 @@ def test_funnel_counts_orphans_once(spark):
         _deal(1, 10, account="NOPE"), _deal(2, 10, status="created", closed=None), _deal(3, 10, status=None)])
     rows = reports.rep_status_funnel_report(m.enrich_opportunities, "SP1", "2026Q1").collect()
     assert [r.opportunities for r in rows] == [1, 0, 1, 0]
+
+
+def test_pipeline_coverage_by_hand(spark):
+    from quotaflow.operators.analytics import pipeline_coverage
+    deals = [
+        _deal(1, 400), _deal(2, 300, "qualified", closed="2026-03-15"), _deal(3, 400, "created", closed="2026-03-20"),
+        _deal(4, 999, "created", closed=None), _deal(5, 100, "qualified", account="ACCX", closed="2026-03-10"),
+        _deal(6, 600, closed="2026-05-01"), _deal(7, 50, "qualified", closed="2026-06-01"),
+        _deal(8, -20, "lost", closed="2026-03-01"),
+    ]
+    targets = [{"salesperson_id": "SP1", "account_office": "France", "target_quarter": q, "quarter_target": t}
+               for q, t in [("2026Q1", "1000"), ("2026Q2", "500"), ("2025Q4", None)]]
+    m = model(spark, accounts=[FRANCE], salespeople=[ANA], opportunities=deals, targets=targets)
+    got = {r.target_quarter: tuple(r)[3:] for r in pipeline_coverage(m.target_attainment, m.enrich_opportunities).collect()}
+    assert got == {
+        "2026Q1": (1000, 400, 600, 2, 700, 1.17, True),
+        "2026Q2": (500, 600, 0, 1, 50, None, True),
+        "2025Q4": (None, 0, None, 0, 0, None, None),
+    }
+
+
+def test_forecast_backtest_by_hand(spark):
+    from quotaflow.operators.modeling import forecast_backtest
+    uk = {"account_id": "ACC2", "account_office": "UK"}
+    deals = [_deal(1, 100, closed="2025-02-01"), _deal(2, 300, closed="2025-08-01"), _deal(3, 500, closed="2026-02-01"),
+             _deal(4, 80, account="ACC2", closed="2025-11-01"), _deal(5, 70, "lost", closed="2025-05-01"),
+             _deal(6, 900, account="ACCX", closed="2025-05-01")]
+    m = model(spark, accounts=[FRANCE, uk], salespeople=[ANA], opportunities=deals)
+    got = sorted(tuple(r) for r in forecast_backtest(m.enrich_opportunities).collect())
+    assert got == [
+        ("France", "2025Q2", 25.0, 0, None), ("France", "2025Q3", 25.0, 300, -91.7),
+        ("France", "2025Q4", 100.0, 0, None), ("France", "2026Q1", 100.0, 500, -80.0),
+        ("UK", "2026Q1", 20.0, 0, None),
+    ]
