@@ -22,23 +22,26 @@ def select_declared(df: DataFrame, table: str) -> DataFrame:
     return df.select(*[F.col(c).cast("string").alias(c) for c in declared])
 
 
-# Key each large extract is next shuffled on: the activity log is de-duplicated
-# by activity id and deals are joined to their rollup by deal id.
-SPREAD_KEYS = {"activities": "activity_id", "opportunities": "opportunity_id"}
-
-
-def spread_if_narrow(df: DataFrame, key: str) -> DataFrame:
-    """Hash-partition ``df`` by ``key`` when it arrives in fewer splits than
-    the session can run at once (a single large file, say).
-
-    The next operator on the table needs exactly this partitioning, so Spark
-    reuses it instead of adding another exchange: the shuffle only moves
-    earlier, and the typing work before it runs on every core. Inputs that
-    already have enough splits are left alone.
+# How each large extract is spread when it arrives in too few splits. Deals go
+# by their id, which never repeats and is the key they are next joined on. The
+# activity log goes round robin: an activity id may repeat many times, and
+# hashing it would send every copy of a heavily repeated id to one task, while
+# the de-duplication trims copies within each split before its own shuffle.
+SPREAD_KEYS: dict[str, str | None] = {"activities": None, "opportunities": "opportunity_id"}
+
+
+def spread_if_narrow(df: DataFrame, key: str | None) -> DataFrame:
+    """Repartition ``df`` when it arrives in fewer splits than the session
+    can run at once (a single large file, say): by ``key`` when it is given,
+    round robin otherwise.
+
+    Hashing by the key the next operator needs lets Spark reuse the
+    partitioning instead of adding another exchange; it is only used for keys
+    that never repeat. Inputs that already have enough splits are left alone.
     """
     parallelism = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism, key)
+        return df.repartition(parallelism, key) if key else df.repartition(parallelism)
     return df
 
 
