@@ -24,7 +24,7 @@ def select_declared(df: DataFrame, table: str) -> DataFrame:
 
 # How each large extract is spread when it arrives in too few splits. Deals go
 # by their id, which never repeats and is the key they are next joined on. The
-# activity log goes round robin: an activity id may repeat many times, and
+# activity log goes by row position: an activity id may repeat many times, and
 # hashing it would send every copy of a heavily repeated id to one task, while
 # the de-duplication trims copies within each split before its own shuffle.
 SPREAD_KEYS: dict[str, str | None] = {"activities": None, "opportunities": "opportunity_id"}
@@ -33,15 +33,18 @@ SPREAD_KEYS: dict[str, str | None] = {"activities": None, "opportunities": "oppo
 def spread_if_narrow(df: DataFrame, key: str | None) -> DataFrame:
     """Repartition ``df`` when it arrives in fewer splits than the session
     can run at once (a single large file, say): by ``key`` when it is given,
-    round robin otherwise.
+    by row position otherwise.
 
     Hashing by the key the next operator needs lets Spark reuse the
     partitioning instead of adding another exchange; it is only used for keys
-    that never repeat. Inputs that already have enough splits are left alone.
+    that never repeat. Row positions come from the file splits, so a retried
+    task numbers its rows the same and sends them to the same partitions
+    (round robin would need a sort first to be repeatable). Inputs that
+    already have enough splits are left alone.
     """
     parallelism = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism, key) if key else df.repartition(parallelism)
+        return df.repartition(parallelism, F.col(key) if key else F.monotonically_increasing_id())
     return df
 
 
