@@ -8,18 +8,54 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Shuffle partitions are cut to about this size after each stage; the
+    # largest shuffles (the activity log by id, deals by id) then run in
+    # tasks that fit an executor's memory without spilling much.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
 
+# Bytes of shuffled data per initial shuffle partition when sizing a session
+# for an input volume (the advisory size above); adaptive execution merges
+# partitions that end up smaller.
+SHUFFLE_BYTES_PER_PARTITION = 256 * 1024 * 1024
+# Upper bound on the initial count: a shuffle keeps one block entry per map
+# task and partition, and beyond this the bookkeeping costs more than larger
+# tasks do.
+MAX_SHUFFLE_PARTITIONS = 200_000
 
-def build_session(app_name: str = "quotaflow", master: str | None = None, **conf: str) -> SparkSession:
+
+def initial_shuffle_partitions(input_bytes: int, parallelism: int) -> int:
+    """Initial shuffle partition count for ``input_bytes`` of raw extracts:
+    about SHUFFLE_BYTES_PER_PARTITION per partition of the largest shuffle,
+    at most MAX_SHUFFLE_PARTITIONS, and at least three waves of tasks over
+    ``parallelism`` cores so a slow or lost task is a small share of a
+    stage."""
+    by_size = min(-(-input_bytes // SHUFFLE_BYTES_PER_PARTITION), MAX_SHUFFLE_PARTITIONS)
+    return max(by_size, 3 * parallelism, 1)
+
+
+def build_session(
+    app_name: str = "quotaflow", master: str | None = None, input_bytes: int | None = None,
+    parallelism: int | None = None, **conf: str,
+) -> SparkSession:
     """A session with adaptive execution (runtime join choice, partition
-    coalescing and skew splitting), UTC dates and ANSI casts."""
+    coalescing and skew splitting), UTC dates and ANSI casts.
+
+    With ``input_bytes`` and ``parallelism`` (total executor cores), the
+    initial shuffle partition count is sized for that volume; adaptive
+    execution then coalesces it stage by stage."""
+    settings = dict(RECOMMENDED_CONF)
+    if input_bytes is not None and parallelism is not None:
+        n = str(initial_shuffle_partitions(input_bytes, parallelism))
+        settings["spark.sql.shuffle.partitions"] = n
+        settings["spark.sql.adaptive.coalescePartitions.initialPartitionNum"] = n
+    settings.update(conf)
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for k, v in {**RECOMMENDED_CONF, **conf}.items():
+    for k, v in settings.items():
         builder = builder.config(k, v)
     return builder.getOrCreate()
