@@ -7,6 +7,8 @@ touches are recomputed; the rest of the table is carried over unchanged.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,21 +19,40 @@ from quotaflow.sources.marts import MartStore
 from quotaflow.streaming.activities import survivor_rows
 
 
+@dataclass(frozen=True)
+class ActivityMerge:
+    """Outcome of merging one activity batch: ``rows`` are the staged rows of
+    the ids the batch touched, as now stored; ``replaced`` are the rows those
+    ids had before the merge (read from the previous version)."""
+
+    rows: DataFrame
+    replaced: DataFrame
+
+    def deal_ids(self) -> DataFrame:
+        """Deals whose activities the merge may have changed: the deals of the
+        new rows and of the rows they replaced, since an earlier-dated copy of
+        an activity can move it from one deal to another."""
+        return (
+            self.rows.select("opportunity_id").unionByName(self.replaced.select("opportunity_id"))
+            .filter(F.col("opportunity_id").isNotNull()).distinct()
+        )
+
+
 def merge_activity_batch(store: MartStore, raw_batch: DataFrame, batch_id: str,
-                         name: str = "stage_activities") -> DataFrame:
+                         name: str = "stage_activities") -> ActivityMerge:
     """Merge raw activity rows into the stored staged activities, keeping the
-    earliest row per id. Returns the staged rows of the ids the batch
-    touched, as now stored. The survivor rule is a minimum, so the result
-    does not depend on the order in which batches arrive."""
+    earliest row per id. The survivor rule is a minimum, so the result does
+    not depend on the order in which batches arrive."""
     incoming = survivor_rows(type_activities(raw_batch))
     if store.exists(name):
         current = store.read(name, STAGED_ACTIVITIES)
-        touched = current.join(incoming.select("activity_id"), "activity_id", "left_semi")
-        merged = survivor_rows(touched.unionByName(incoming))
+        replaced = current.join(incoming.select("activity_id"), "activity_id", "left_semi")
+        merged = survivor_rows(replaced.unionByName(incoming))
     else:
+        replaced = store.spark.createDataFrame([], STAGED_ACTIVITIES)
         merged = incoming
     store.upsert(name, STAGED_ACTIVITIES, merged, ["activity_id"], tag=batch_id)
-    return merged
+    return ActivityMerge(rows=merged, replaced=replaced)
 
 
 def upsert_deal_extract(store: MartStore, raw_extract: DataFrame, extract_id: str,

@@ -77,3 +77,28 @@ def test_error_check_withholds_downstream_marts(spark):
     assert "salesperson_dimension" in result.written
     assert result.failed
     assert not store.exists("opportunity_facts")
+
+
+def test_fact_refresh_follows_an_activity_moving_to_another_deal(spark):
+    from quotaflow.plans.incremental import merge_activity_batch, refresh_deal_facts, upsert_deal_extract
+    from tests.rows import raw_table
+    store = _store(spark)
+    m = model(spark, accounts=[{"account_id": "A", "account_office": "France"}],
+              salespeople=[{"salesperson_id": "S"}])
+    deals = [{"opportunity_id": o, "account_id": "A", "salesperson_id": "S", "created_date": "2026-01-01",
+              "status": "created"} for o in ("O1", "O2")]
+    first = [{"activity_id": "X1", "opportunity_id": "O1", "activity_type": "call", "activity_date": "2026-01-10"},
+             {"activity_id": "X2", "opportunity_id": "O1", "activity_type": "email", "activity_date": "2026-01-11"}]
+    # The later batch holds an earlier-dated copy of X1 logged on the other deal.
+    second = [{"activity_id": "X1", "opportunity_id": "O2", "activity_type": "call", "activity_date": "2026-01-05"}]
+    upserted = upsert_deal_extract(store, raw_table(spark, "opportunities", deals), "b1")
+    merge = merge_activity_batch(store, raw_table(spark, "activities", first), "b1")
+    refresh_deal_facts(store, m.stage_accounts, m.stage_salespeople,
+                       upserted.select("opportunity_id").unionByName(merge.deal_ids()), "b1")
+    merge = merge_activity_batch(store, raw_table(spark, "activities", second), "b2")
+    assert sorted(r.opportunity_id for r in merge.deal_ids().collect()) == ["O1", "O2"]
+    refresh_deal_facts(store, m.stage_accounts, m.stage_salespeople, merge.deal_ids(), "b2")
+    got = {r.opportunity_id: (r.total_activities, r.calls, r.first_activity_date)
+           for r in store.read("opportunity_facts", OPPORTUNITY_FACTS).collect()}
+    import datetime as dt
+    assert got == {"O1": (1, 0, dt.date(2026, 1, 11)), "O2": (1, 1, dt.date(2026, 1, 5))}
