@@ -13,11 +13,14 @@ from quotaflow.sources.marts import MartStore
 DATASETS = [
     "office_attainment", "office_revenue_mix", "salesperson_attainment", "salesperson_drivers", "rep_status_funnel",
 ]
+# The stored marts the datasets are derived from.
+SOURCE_MARTS = ["opportunity_facts", "target_attainment", "salesperson_dimension"]
 
 
 def build_dashboard_datasets(store: MartStore, quarter: str, salesperson_id: str) -> dict[str, DataFrame]:
-    """Read the stored marts and derive the chart datasets."""
-    marts = {name: store.read(name, schema) for name, schema in MART_SCHEMAS.items()}
+    """Read the stored marts and derive the chart datasets. A mart that has
+    never been stored is an error."""
+    marts = {name: store.read(name, MART_SCHEMAS[name]) for name in SOURCE_MARTS}
     facts, att, reps = marts["opportunity_facts"], marts["target_attainment"], marts["salesperson_dimension"]
     office = attainment.office_performance(att, facts, quarter)
     return {

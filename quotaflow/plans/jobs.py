@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from quotaflow import DEFAULT_FUNNEL_REP, DEFAULT_QUARTER
 from quotaflow.operators import analytics, cleaning, attainment, checks, modeling, reports, staging, territories
-from quotaflow.plans.dashboards import build_dashboard_datasets as dashboard_datasets, stack_datasets
+from quotaflow.plans.dashboards import SOURCE_MARTS, build_dashboard_datasets as dashboard_datasets, stack_datasets
 from quotaflow.plans.build import MART_PARTITIONING, refresh_marts as run_refresh
 from quotaflow.plans.relations import SalesModel
 from quotaflow.schemas import MART_SCHEMAS, OPPORTUNITY_FACTS, QUALITY_REPORT
@@ -368,7 +368,15 @@ def build_dashboard_datasets(
     """Refresh the marts, then derive the five chart datasets from the stored
     marts, stacked into one long table."""
     store = mart_store(spark, mart_root)
-    run_refresh(_model(spark, tables_dir).raw, store, quarter)
+    result = run_refresh(_model(spark, tables_dir).raw, store, quarter)
+    missing = [name for name in SOURCE_MARTS if not store.exists(name)]
+    if missing:
+        failed = [f"{r['relation']}.{r['check_kind']}({r['check_columns']})"
+                  for r in result.report.filter(F.col("status") == "error").collect()]
+        raise RuntimeError(
+            f"marts {missing} have no stored version: the build withheld them because "
+            f"error-level checks failed: {failed}"
+        )
     return stack_datasets(dashboard_datasets(store, quarter, salesperson_id))
 
 

@@ -102,3 +102,30 @@ def test_fact_refresh_follows_an_activity_moving_to_another_deal(spark):
            for r in store.read("opportunity_facts", OPPORTUNITY_FACTS).collect()}
     import datetime as dt
     assert got == {"O1": (1, 0, dt.date(2026, 1, 11)), "O2": (1, 1, dt.date(2026, 1, 5))}
+
+
+def test_dashboards_name_the_failed_checks_when_their_marts_are_withheld(spark):
+    # The odd tables carry deals with NULL ARR, an error-level failure of the
+    # deal fact, so a fresh store never receives the marts the charts need.
+    with pytest.raises(RuntimeError, match="opportunity_facts.not_null"):
+        jobs.build_dashboard_datasets(spark, data_dir("odd"), mart_root=_store(spark).root)
+
+
+def test_dashboard_datasets_from_stored_marts_equal_the_report_queries(spark):
+    from quotaflow import DEFAULT_FUNNEL_REP, DEFAULT_QUARTER
+    from quotaflow.plans.dashboards import build_dashboard_datasets
+    from quotaflow.sources.raw import load_raw_tables
+    tables = data_dir("sf0.001")
+    store = _store(spark)
+    refresh_marts(load_raw_tables(spark, tables), store, DEFAULT_QUARTER)
+    got = build_dashboard_datasets(store, DEFAULT_QUARTER, DEFAULT_FUNNEL_REP)
+    want = {
+        "office_attainment": jobs.office_attainment_report(spark, tables),
+        "office_revenue_mix": jobs.office_revenue_mix_report(spark, tables),
+        "salesperson_attainment": jobs.salesperson_attainment_report(spark, tables),
+        "salesperson_drivers": jobs.salesperson_drivers_report(spark, tables),
+        "rep_status_funnel": jobs.rep_status_funnel_report(spark, tables),
+    }
+    for name, df in want.items():
+        assert got[name].columns == df.columns, name
+        assert normalise(got[name].collect()) == normalise(df.collect()), name
