@@ -167,6 +167,8 @@ def top_reps_by_won_arr(facts: DataFrame, reps: DataFrame, k: int = 5) -> DataFr
     )
 
 
+# As-of date of the pacing view: the middle of the default quarter.
+PACING_AS_OF = dt.date(2026, 2, 15)
 DEFAULT_AS_OF = dt.date(2026, 12, 31)
 
 
@@ -262,6 +264,45 @@ def pipeline_coverage(attainment: DataFrame, facts: DataFrame) -> DataFrame:
     )
 
 
+def quarter_span(as_of: dt.date) -> tuple[str, dt.date, int, int]:
+    """The calendar quarter holding ``as_of``: its label, first day, number
+    of days, and days elapsed up to and including ``as_of``."""
+    first = dt.date(as_of.year, 3 * ((as_of.month - 1) // 3) + 1, 1)
+    nxt = dt.date(first.year + (first.month == 10), (first.month + 2) % 12 + 1, 1)
+    label = f"{as_of.year:04d}Q{(as_of.month - 1) // 3 + 1}"
+    return label, first, (nxt - first).days, (as_of - first).days + 1
+
+
+def target_pacing(targets: DataFrame, facts: DataFrame, as_of: dt.date = PACING_AS_OF) -> DataFrame:
+    """Per target of the quarter holding ``as_of``: valid won ARR closed from
+    the quarter's first day up to ``as_of`` against a linear pace of the
+    quota, to see during the quarter which targets are falling behind.
+
+    ``expected_arr_to_date`` is quota x days elapsed / days in the quarter
+    (whole units); ``pace_pct`` is won-to-date against it (one place, NULL
+    when nothing is expected yet); ``is_on_pace`` compares the unrounded
+    amounts. Wins are summed per (rep, office) before the join with targets.
+    """
+    label, first, days, elapsed = quarter_span(as_of)
+    won = (
+        _valid(facts).filter(F.col("is_won") & F.col("closed_date").between(F.lit(first), F.lit(as_of)))
+        .groupBy("salesperson_id", "account_office").agg(F.sum("arr").alias("_won"))
+    )
+    keys = ["salesperson_id", "account_office"]
+    paced = targets.filter(F.col("target_quarter") == F.lit(label)).join(won, keys, "left").select(
+        *keys, "target_quarter", "quarter_target",
+        F.coalesce(F.col("_won").cast("long"), F.lit(0).cast("long")).alias("won_arr_to_date"),
+    )
+    quota_so_far = F.col("quarter_target").cast("long") * F.lit(elapsed)
+    return paced.select(
+        *keys, "target_quarter", "quarter_target",
+        F.lit(elapsed).alias("days_elapsed"), F.lit(days).alias("days_in_quarter"), "won_arr_to_date",
+        rounded_ratio(quota_so_far, F.lit(days), 0).alias("expected_arr_to_date"),
+        rounded_ratio(F.col("won_arr_to_date") * F.lit(days * 100), quota_so_far, 1).alias("pace_pct"),
+        (F.col("won_arr_to_date") * F.lit(days) >= quota_so_far).alias("is_on_pace"),
+    )
+
+
 def rep_cross_office_deals(facts: DataFrame, targets: DataFrame) -> DataFrame:
     """Per rep and foreign office: valid deals outside the rep's home office,
     their won ARR, and whether the rep has any target in that office."""
@@ -465,3 +506,31 @@ cov AS (
 SELECT *, {rounded_ratio_sql("open_pipeline_arr", "remaining_to_target", 2)} AS coverage_ratio,
        open_pipeline_arr >= remaining_to_target AS is_covered
 FROM cov""")
+
+
+def target_pacing_sql(as_of: dt.date = PACING_AS_OF) -> str:
+    label, first, days, elapsed = quarter_span(as_of)
+    quota_so_far = f"CAST(quarter_target AS HUGEINT) * {elapsed}"
+    return with_ctes(ATTAINMENT_CTES_SQL + f""",
+w AS (
+    SELECT salesperson_id, account_office, sum(arr) AS won
+    FROM enrich_opportunities
+    WHERE is_won AND is_valid_account AND closed_date BETWEEN DATE '{first.isoformat()}' AND DATE '{as_of.isoformat()}'
+    GROUP BY ALL
+),
+p AS (
+    SELECT t.salesperson_id, t.account_office, t.target_quarter, t.quarter_target,
+           CAST(coalesce(w.won, 0) AS BIGINT) AS won_arr_to_date
+    FROM stage_targets t
+    LEFT JOIN w ON t.salesperson_id = w.salesperson_id AND t.account_office = w.account_office
+    WHERE t.target_quarter = '{label}'
+)""", f"""
+SELECT salesperson_id, account_office, target_quarter, quarter_target,
+       {elapsed} AS days_elapsed, {days} AS days_in_quarter, won_arr_to_date,
+       {rounded_ratio_sql(quota_so_far, str(days), 0)} AS expected_arr_to_date,
+       {rounded_ratio_sql(f"CAST(won_arr_to_date AS HUGEINT) * {days * 100}", quota_so_far, 1)} AS pace_pct,
+       CAST(won_arr_to_date AS HUGEINT) * {days} >= {quota_so_far} AS is_on_pace
+FROM p""")
+
+
+TARGET_PACING_SQL = target_pacing_sql()

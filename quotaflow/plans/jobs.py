@@ -143,6 +143,11 @@ def pipeline_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.pipeline_coverage(m.target_attainment, m.enrich_opportunities)
 
 
+def target_pacing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = _model(spark, tables_dir)
+    return analytics.target_pacing(m.stage_targets, m.enrich_opportunities)
+
+
 def rep_target_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return attainment.rep_target_streaks(_model(spark, tables_dir).target_attainment)
 

@@ -206,3 +206,32 @@ def test_initial_shuffle_partitions():
     assert initial_shuffle_partitions(SHUFFLE_BYTES_PER_PARTITION * 100 + 1, 8) == 101
     assert initial_shuffle_partitions(10 * 1024**4, 8000) == 40960
     assert initial_shuffle_partitions(100 * 1024**4, 8000) == MAX_SHUFFLE_PARTITIONS
+
+
+def test_quarter_span():
+    from quotaflow.operators.analytics import quarter_span
+    assert quarter_span(D(2026, 2, 15)) == ("2026Q1", D(2026, 1, 1), 90, 46)
+    assert quarter_span(D(2024, 3, 31)) == ("2024Q1", D(2024, 1, 1), 91, 91)
+    assert quarter_span(D(2025, 10, 1)) == ("2025Q4", D(2025, 10, 1), 92, 1)
+    assert quarter_span(D(2025, 12, 31)) == ("2025Q4", D(2025, 10, 1), 92, 92)
+
+
+def test_target_pacing_by_hand(spark):
+    from quotaflow.operators.analytics import target_pacing
+    bo = {"salesperson_id": "SP2", "name": "Bo", "salesperson_office": "France"}
+    deals = [
+        _deal(1, 300, closed="2026-01-20"), _deal(2, 200, closed="2026-02-15"), _deal(3, 999, closed="2026-02-16"),
+        _deal(4, 999, closed="2025-12-31"), _deal(5, 999, account="ACCX", closed="2026-01-10"),
+        _deal(6, 50, "lost", closed="2026-01-11"), _deal(7, 40, rep="SP2", closed="2026-01-05"),
+    ]
+    targets = [{"salesperson_id": r, "account_office": "France", "target_quarter": q, "quarter_target": t}
+               for r, q, t in [("SP1", "2026Q1", "900"), ("SP1", "2026Q2", "900"), ("SP2", "2026Q1", "0"),
+                               ("SP3", "2026Q1", None)]]
+    m = model(spark, accounts=[FRANCE], salespeople=[ANA, bo], opportunities=deals, targets=targets)
+    got = {r.salesperson_id: tuple(r)[3:] for r in target_pacing(m.stage_targets, m.enrich_opportunities,
+                                                                  D(2026, 2, 15)).collect()}
+    assert got == {
+        "SP1": (900, 46, 90, 500, 460.0, 108.7, True),
+        "SP2": (0, 46, 90, 40, 0.0, None, True),
+        "SP3": (None, 46, 90, 0, None, None, None),
+    }
