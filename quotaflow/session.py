@@ -12,6 +12,12 @@ RECOMMENDED_CONF = {
     # largest shuffles (the activity log by id, deals by id) then run in
     # tasks that fit an executor's memory without spilling much.
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    # The streaming de-duplication keeps one state row per activity id with no
+    # lateness cut-off, so its state grows with the log: keep it in RocksDB
+    # (on local disk, checkpointed as changelogs) rather than executor memory.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
