@@ -85,6 +85,13 @@ class MartStore:
         """
         version = f"v{time.time_ns():020d}-{tag or uuid.uuid4().hex[:8]}"
         path = f"{self.root}/{name}/{version}"
+        if partition_by:
+            # Range-partition by the folder columns and a hash of the row: each
+            # task then holds one contiguous range and writes into one or two
+            # folders, so the file count stays near the task count instead of
+            # tasks x folders, and a large folder value (the open deals'
+            # NULL close quarter) is split over many tasks by the hash.
+            df = df.repartitionByRange(*[F.col(c) for c in partition_by], F.xxhash64(*df.columns))
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)

@@ -129,3 +129,15 @@ def test_dashboard_datasets_from_stored_marts_equal_the_report_queries(spark):
     for name, df in want.items():
         assert got[name].columns == df.columns, name
         assert normalise(got[name].collect()) == normalise(df.collect()), name
+
+
+def test_partitioned_mart_writes_about_one_file_per_task(spark):
+    import glob
+    import os
+    store = _store(spark)
+    path = store.write("opportunity_facts", jobs._model(spark, data_dir("sf0.01")).opportunity_facts, ("closed_quarter",))
+    files = glob.glob(f"{path.removeprefix('file:')}/**/*.parquet", recursive=True)
+    folders = {os.path.dirname(f) for f in files}
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert len(folders) > 10
+    assert len(files) <= tasks + len(folders)
