@@ -303,6 +303,37 @@ def target_pacing(targets: DataFrame, facts: DataFrame, as_of: dt.date = PACING_
     )
 
 
+def won_arr_concentration(facts: DataFrame) -> DataFrame:
+    """Per office and close quarter: how concentrated valid won ARR is on
+    few accounts, to tell an office whose result rides on one or two deals.
+
+    Won ARR is summed per account first (one row per office, quarter and
+    account reaches the second aggregation). ``top_account_id`` has the
+    largest won ARR (ties: smallest id) and ``top_account_share_pct`` its
+    share (one place); ``hhi`` is the Herfindahl index, the sum of squared
+    account shares between 0 and 1 (four places). Shares are NULL when the
+    quarter's won ARR is 0."""
+    wins = _valid(facts).filter(
+        F.col("is_won") & F.col("closed_quarter").isNotNull() & F.col("account_office").isNotNull()
+    )
+    per_account = wins.groupBy("account_office", "closed_quarter", "account_id").agg(
+        F.coalesce(F.sum("arr"), F.lit(0)).cast("long").alias("_arr")
+    )
+    per_q = per_account.groupBy("account_office", "closed_quarter").agg(
+        F.sum("_arr").alias("won_arr"),
+        F.count(F.lit(1)).alias("won_accounts"),
+        F.min(F.struct((-F.col("_arr")).alias("neg"), F.col("account_id").alias("id"))).alias("_top"),
+        F.sum(F.col("_arr").cast("double") * F.col("_arr").cast("double")).alias("_squares"),
+    )
+    total = F.col("won_arr").cast("double")
+    return per_q.select(
+        "account_office", "closed_quarter", "won_arr", "won_accounts",
+        F.col("_top.id").alias("top_account_id"),
+        rounded_pct(-F.col("_top.neg"), "won_arr", 1).alias("top_account_share_pct"),
+        F.when(F.col("won_arr") != 0, F.round(F.col("_squares") / (total * total), 4)).alias("hhi"),
+    )
+
+
 def rep_cross_office_deals(facts: DataFrame, targets: DataFrame) -> DataFrame:
     """Per rep and foreign office: valid deals outside the rep's home office,
     their won ARR, and whether the rep has any target in that office."""
@@ -534,3 +565,21 @@ FROM p""")
 
 
 TARGET_PACING_SQL = target_pacing_sql()
+
+WON_ARR_CONCENTRATION_SQL = with_ctes(ATTAINMENT_CTES_SQL + """,
+a AS (
+    SELECT account_office, closed_quarter, account_id, CAST(coalesce(sum(arr), 0) AS BIGINT) AS arr
+    FROM enrich_opportunities
+    WHERE is_won AND is_valid_account AND closed_quarter IS NOT NULL AND account_office IS NOT NULL
+    GROUP BY ALL
+),
+q AS (
+    SELECT account_office, closed_quarter, CAST(sum(arr) AS BIGINT) AS won_arr, count(*) AS won_accounts,
+           arg_min(account_id, (-arr, account_id)) AS top_account_id, max(arr) AS top_arr,
+           sum(CAST(arr AS DOUBLE) * CAST(arr AS DOUBLE)) AS squares
+    FROM a GROUP BY ALL
+)""", f"""
+SELECT account_office, closed_quarter, won_arr, won_accounts, top_account_id,
+       {rounded_pct_sql("top_arr", "won_arr", 1)} AS top_account_share_pct,
+       CASE WHEN won_arr <> 0 THEN round(squares / (CAST(won_arr AS DOUBLE) * CAST(won_arr AS DOUBLE)), 4) END AS hhi
+FROM q""")

@@ -148,6 +148,10 @@ def target_pacing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.target_pacing(m.stage_targets, m.enrich_opportunities)
 
 
+def won_arr_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.won_arr_concentration(_model(spark, tables_dir).enrich_opportunities)
+
+
 def rep_target_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return attainment.rep_target_streaks(_model(spark, tables_dir).target_attainment)
 

@@ -235,3 +235,22 @@ def test_target_pacing_by_hand(spark):
         "SP2": (0, 46, 90, 40, 0.0, None, True),
         "SP3": (None, 46, 90, 0, None, None, None),
     }
+
+
+def test_won_arr_concentration_by_hand(spark):
+    from quotaflow.operators.analytics import won_arr_concentration
+    accounts = [FRANCE, {"account_id": "ACC2", "account_office": "France"},
+                {"account_id": "ACC3", "account_office": "France"}]
+    deals = [
+        _deal(1, 300), _deal(2, 60, account="ACC2"), _deal(3, 40, account="ACC2"), _deal(4, 100, account="ACC3"),
+        _deal(5, 900, account="ACCX"), _deal(6, 70, "lost", account="ACC3"),
+        _deal(7, 200, account="ACC3", closed="2026-05-01"), _deal(8, 200, account="ACC2", closed="2026-05-02"),
+        _deal(9, None, closed="2026-08-01"),
+    ]
+    m = model(spark, accounts=accounts, salespeople=[ANA], opportunities=deals)
+    got = {r.closed_quarter: tuple(r)[2:] for r in won_arr_concentration(m.enrich_opportunities).collect()}
+    assert got == {
+        "2026Q1": (500, 3, "ACC1", 60.0, 0.44),
+        "2026Q2": (400, 2, "ACC2", 50.0, 0.5),
+        "2026Q3": (0, 1, "ACC1", None, None),
+    }
