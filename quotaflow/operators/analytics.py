@@ -334,6 +334,40 @@ def won_arr_concentration(facts: DataFrame) -> DataFrame:
     )
 
 
+def rep_activity_cadence(activity_facts: DataFrame) -> DataFrame:
+    """Per rep and activity quarter: how much and how often the rep's deals
+    are worked, to find pipeline that is not being worked.
+
+    Dated de-duplicated activities are attributed to their deal's rep. Per
+    deal and quarter they are reduced to a count and the span from the first
+    to the last date; the gaps between a deal's consecutive activities add up
+    to that span, so ``avg_days_between_touches`` (sum of spans over sum of
+    gaps, one place) needs no per-deal ordering and a deal holding a large
+    share of the log is combined map-side like any other. NULL when no deal
+    has two activities in the quarter."""
+    dated = activity_facts.filter(F.col("activity_date").isNotNull() & F.col("salesperson_id").isNotNull())
+    open_deal = F.col("opportunity_status").isin(*OPEN_STATUSES)
+    per_deal = dated.groupBy(
+        "salesperson_id", quarter_label("activity_date").alias("quarter"), "opportunity_id"
+    ).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.datediff(F.max("activity_date"), F.min("activity_date")).alias("_span"),
+        F.max(open_deal).alias("_open"),
+    )
+    per_rep = per_deal.groupBy("salesperson_id", "quarter").agg(
+        F.sum("_n").alias("activities"),
+        F.count(F.lit(1)).alias("deals_touched"),
+        F.count_if(F.coalesce(F.col("_open"), F.lit(False))).alias("open_deals_touched"),
+        F.sum("_span").alias("_spans"),
+        F.sum(F.col("_n") - 1).alias("_gaps"),
+    )
+    return per_rep.select(
+        "salesperson_id", "quarter", "activities", "deals_touched", "open_deals_touched",
+        rounded_ratio("activities", "deals_touched", 1).alias("activities_per_deal"),
+        rounded_ratio("_spans", "_gaps", 1).alias("avg_days_between_touches"),
+    )
+
+
 def rep_cross_office_deals(facts: DataFrame, targets: DataFrame) -> DataFrame:
     """Per rep and foreign office: valid deals outside the rep's home office,
     their won ARR, and whether the rep has any target in that office."""
@@ -583,3 +617,23 @@ SELECT account_office, closed_quarter, won_arr, won_accounts, top_account_id,
        {rounded_pct_sql("top_arr", "won_arr", 1)} AS top_account_share_pct,
        CASE WHEN won_arr <> 0 THEN round(squares / (CAST(won_arr AS DOUBLE) * CAST(won_arr AS DOUBLE)), 4) END AS hhi
 FROM q""")
+
+REP_ACTIVITY_CADENCE_SQL = with_ctes(ATTAINMENT_CTES_SQL + f""",
+d AS (
+    SELECT salesperson_id, {quarter_label_sql("activity_date")} AS quarter, opportunity_id,
+           count(*) AS n, date_diff('day', min(activity_date), max(activity_date)) AS span,
+           bool_or(opportunity_status IN ('created', 'qualified')) AS is_open
+    FROM activity_facts
+    WHERE activity_date IS NOT NULL AND salesperson_id IS NOT NULL
+    GROUP BY ALL
+),
+r AS (
+    SELECT salesperson_id, quarter, sum(n) AS activities, count(*) AS deals_touched,
+           count(*) FILTER (WHERE coalesce(is_open, FALSE)) AS open_deals_touched,
+           sum(span) AS spans, sum(n - 1) AS gaps
+    FROM d GROUP BY ALL
+)""", f"""
+SELECT salesperson_id, quarter, CAST(activities AS BIGINT) AS activities, deals_touched, open_deals_touched,
+       {rounded_ratio_sql("activities", "deals_touched", 1)} AS activities_per_deal,
+       {rounded_ratio_sql("spans", "gaps", 1)} AS avg_days_between_touches
+FROM r""")

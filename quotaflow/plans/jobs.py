@@ -152,6 +152,10 @@ def won_arr_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.won_arr_concentration(_model(spark, tables_dir).enrich_opportunities)
 
 
+def rep_activity_cadence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.rep_activity_cadence(_model(spark, tables_dir).activity_facts)
+
+
 def rep_target_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return attainment.rep_target_streaks(_model(spark, tables_dir).target_attainment)
 

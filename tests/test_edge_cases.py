@@ -254,3 +254,50 @@ def test_won_arr_concentration_by_hand(spark):
         "2026Q2": (400, 2, "ACC2", 50.0, 0.5),
         "2026Q3": (0, 1, "ACC1", None, None),
     }
+
+
+def test_rep_activity_cadence_by_hand(spark):
+    from quotaflow.operators.analytics import rep_activity_cadence
+    bo = {"salesperson_id": "SP2", "name": "Bo", "salesperson_office": "France"}
+    deals = [_deal(1, 10, "qualified", closed=None), _deal(2, 10), _deal(3, 10, "created", rep="SP2", closed=None)]
+
+    def act(i, deal, date):
+        return {"activity_id": i, "opportunity_id": deal, "activity_type": "call", "activity_date": date}
+
+    acts = [act("X1", "O1", "2026-01-01"), act("X1", "O1", "2026-01-09"), act("X2", "O1", "2026-01-05"),
+            act("X3", "O1", "2026-01-05"), act("X4", "O1", "2026-02-10"), act("X5", "O1", None),
+            act("X6", "O2", "2026-01-03"), act("X7", "O2", "2026-04-02"), act("X8", "O2", "2026-04-12"),
+            act("X9", "O3", "2026-01-20"), act("X10", "O3", "2026-03-01"), act("X11", "OX", "2026-01-02")]
+    m = model(spark, accounts=[FRANCE], salespeople=[ANA, bo], opportunities=deals, activities=acts)
+    got = {(r.salesperson_id, r.quarter): tuple(r)[2:] for r in rep_activity_cadence(m.activity_facts).collect()}
+    assert got == {
+        ("SP1", "2026Q1"): (5, 2, 1, 2.5, 13.3),
+        ("SP1", "2026Q2"): (2, 1, 0, 2.0, 10.0),
+        ("SP2", "2026Q1"): (2, 1, 1, 2.0, 40.0),
+    }
+
+
+def test_rep_activity_cadence_against_consecutive_gaps(spark):
+    import math
+    from fractions import Fraction
+
+    from quotaflow.operators.analytics import rep_activity_cadence
+    from quotaflow.plans.relations import SalesModel
+    from tests.helpers import data_dir
+    facts = SalesModel.from_dir(spark, data_dir("sf0.001")).activity_facts
+    dates = {}
+    for r in facts.filter("activity_date is not null and salesperson_id is not null").collect():
+        q = f"{r.activity_date.year}Q{(r.activity_date.month - 1) // 3 + 1}"
+        dates.setdefault((r.salesperson_id, q), {}).setdefault(r.opportunity_id, []).append(r.activity_date)
+    want = {}
+    for key, per_deal in dates.items():
+        gaps = [(b - a).days for ds in per_deal.values() for a, b in zip(sorted(ds), sorted(ds)[1:])]
+        # Mean gap rounded half away from zero to one place, exactly.
+        mean = None if not gaps else math.floor(Fraction(sum(gaps), len(gaps)) * 10 + Fraction(1, 2)) / 10
+        want[key] = (sum(len(ds) for ds in per_deal.values()), len(per_deal), mean)
+    got = {(r.salesperson_id, r.quarter): r for r in rep_activity_cadence(facts).collect()}
+    assert got.keys() == want.keys()
+    for key, (n, deals, mean_gap) in want.items():
+        r = got[key]
+        assert (r.activities, r.deals_touched) == (n, deals)
+        assert r.avg_days_between_touches == mean_gap
