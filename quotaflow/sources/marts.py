@@ -132,6 +132,39 @@ class MartStore:
         self.write(name, merged, tag=tag)
         return True
 
+    def parts(self, name: str, before: str | None = None) -> dict[str, str]:
+        """Committed parts of the append-only table ``name`` by tag, in tag
+        order; with ``before``, only parts whose tag sorts before it."""
+        out: dict[str, str] = {}
+        for v in self.versions(name):
+            tag = v.split("~", 1)[0]
+            if (before is None or tag < before) and tag not in out:
+                out[tag] = f"{self.root}/{name}/{v}"
+        return out
+
+    def append(self, name: str, df: DataFrame, tag: str) -> str:
+        """Add ``df`` to the append-only table ``name`` as one committed part
+        named by ``tag`` and return the part's path. When a part with that tag
+        is already committed, nothing is written and its path is returned, so
+        a replayed change adds nothing."""
+        done = self.parts(name).get(tag)
+        if done is not None:
+            return done
+        part = f"{tag}~{uuid.uuid4().hex[:8]}"
+        path = f"{self.root}/{name}/{part}"
+        df.write.mode("errorifexists").parquet(path)
+        marker, fs = self._fs(f"{self._marker_dir(name)}/{part}")
+        fs.create(marker, False).close()
+        return path
+
+    def read_parts(self, name: str, schema: T.StructType, before: str | None = None) -> DataFrame:
+        """All committed parts of an append-only table (or those tagged
+        before ``before``) as one DataFrame; none reads as an empty table."""
+        paths = list(self.parts(name, before).values())
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths).select(*schema.fieldNames())
+
     def scratch_path(self, run_id: str) -> str:
         """Folder for the intermediate relations of one run."""
         return f"{self.root}/_work/{run_id}"

@@ -11,11 +11,18 @@ off.
 Each micro-batch is applied with ``foreachBatch`` to stored tables, each
 update tagged with the batch id so a replayed batch changes nothing:
 
-* ``stage_activities``: upsert of the surviving rows by activity id;
+* ``stage_activities``: the batch's surviving rows are appended to a log as
+  one committed part, so a batch writes only its own rows. The staged table
+  is the survivor per id over the log (read_staged_activities); the rule is a
+  minimum, so a part that repeats or arrives out of order changes nothing;
 * ``activity_rollup``: per-deal counts recomputed for the deals the batch
   touched (including deals that lost an activity to a superseding copy);
 * ``daily_activity_counts``: recomputed for the (day, type) keys touched;
 * ``activity_facts``: upsert of the surviving rows joined to deal attributes.
+
+Recomputing touched keys reads only the log rows of candidate ids: the ids
+with a log row carrying a touched key, since a survivor's values are those of
+one of its id's rows.
 """
 
 from __future__ import annotations
@@ -34,6 +41,8 @@ from quotaflow.sources.marts import MartStore
 DAILY_COUNTS = struct(("activity_date", D), ("activity_type", S), ("activities", L), ("deals", L))
 
 STREAM_OUTPUTS = ("stage_activities", "activity_rollup", "daily_activity_counts", "activity_facts")
+# Append-only log of surviving activity rows, one part per micro-batch.
+ACTIVITY_LOG = "stage_activities_log"
 
 
 def survivor_rows(typed: DataFrame) -> DataFrame:
@@ -59,6 +68,20 @@ def _semi_null_safe(df: DataFrame, keys_df: DataFrame, keys: Sequence[str]) -> D
     return df.join(k, cond, "left_semi")
 
 
+def read_staged_activities(store: MartStore) -> DataFrame:
+    """The staged activities kept by the stream: the survivor per id over
+    every committed part of the log."""
+    return survivor_rows(store.read_parts(ACTIVITY_LOG, STAGED_ACTIVITIES))
+
+
+def _survivors_matching(log: DataFrame, keys_df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Survivor rows whose ``keys`` appear in ``keys_df``, aggregating only
+    the log rows of ids that have some row with such keys."""
+    ids = _semi_null_safe(log, keys_df, keys).select("activity_id").distinct()
+    candidates = survivor_rows(log.join(ids, "activity_id", "left_semi"))
+    return _semi_null_safe(candidates, keys_df, keys)
+
+
 class ActivityStreamSink:
     """foreachBatch handler applying each micro-batch of surviving rows to the
     stored activity tables."""
@@ -76,24 +99,22 @@ class ActivityStreamSink:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         tag = f"b{batch_id:012d}"
         store = self.store
-        landed = f"{store.root}/_batches/{tag}"
-        batch.select(*STAGED_ACTIVITIES.fieldNames()).write.mode("overwrite").parquet(landed)
-        batch = store.spark.read.schema(STAGED_ACTIVITIES).parquet(landed)
-        before = store.read_before("stage_activities", STAGED_ACTIVITIES, tag)
-        replaced = (
-            before.join(batch.select("activity_id"), "activity_id", "left_semi")
-            if before is not None else batch.limit(0)
+        path = store.append(ACTIVITY_LOG, batch.select(*STAGED_ACTIVITIES.fieldNames()), tag)
+        batch = store.spark.read.schema(STAGED_ACTIVITIES).parquet(path)
+        # Survivors before this batch of the ids it carries; the semi-join on
+        # the grouping key is applied before the aggregation.
+        replaced = survivor_rows(store.read_parts(ACTIVITY_LOG, STAGED_ACTIVITIES, before=tag)).join(
+            batch.select("activity_id"), "activity_id", "left_semi"
         )
-        store.upsert("stage_activities", STAGED_ACTIVITIES, batch, ["activity_id"], tag)
-        staged = store.read("stage_activities", STAGED_ACTIVITIES)
+        log = store.read_parts(ACTIVITY_LOG, STAGED_ACTIVITIES)
         if "activity_rollup" in self.outputs and not store.has_tag("activity_rollup", tag):
             deals = batch.select("opportunity_id").unionByName(replaced.select("opportunity_id")).distinct()
-            fresh = core.activity_rollup(_semi_null_safe(staged, deals, ["opportunity_id"]))
+            fresh = core.activity_rollup(_survivors_matching(log, deals, ["opportunity_id"]))
             store.upsert("activity_rollup", ACTIVITY_ROLLUP, fresh, ["opportunity_id"], tag, remove=deals)
         if "daily_activity_counts" in self.outputs and not store.has_tag("daily_activity_counts", tag):
             keys = ["activity_date", "activity_type"]
             days = batch.select(*keys).unionByName(replaced.select(*keys)).distinct()
-            fresh = analytics.daily_activity_counts(_semi_null_safe(staged, days, keys))
+            fresh = analytics.daily_activity_counts(_survivors_matching(log, days, keys))
             store.upsert("daily_activity_counts", DAILY_COUNTS, fresh, keys, tag, remove=days)
         if "activity_facts" in self.outputs and not store.has_tag("activity_facts", tag):
             store.upsert("activity_facts", ACTIVITY_FACTS, core.activity_facts(batch, self.deals),
