@@ -141,3 +141,23 @@ def test_partitioned_mart_writes_about_one_file_per_task(spark):
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert len(folders) > 10
     assert len(files) <= tasks + len(folders)
+
+
+def test_append_only_parts_skip_a_replayed_tag(spark):
+    from quotaflow.schemas import STAGED_ACTIVITIES
+    from quotaflow.streaming.activities import ACTIVITY_LOG, read_staged_activities
+    store = _store(spark)
+    assert store.read_parts(ACTIVITY_LOG, STAGED_ACTIVITIES).count() == 0
+    import datetime as dt
+
+    def rows(*r):
+        return spark.createDataFrame(list(r), STAGED_ACTIVITIES)
+
+    first = store.append(ACTIVITY_LOG, rows(("X1", "O1", "call", dt.date(2026, 1, 9))), "b001")
+    again = store.append(ACTIVITY_LOG, rows(("X9", "O9", "call", dt.date(2026, 1, 1))), "b001")
+    store.append(ACTIVITY_LOG, rows(("X1", "O2", "email", dt.date(2026, 1, 2))), "b002")
+    assert again == first
+    assert list(store.parts(ACTIVITY_LOG)) == ["b001", "b002"]
+    assert [tuple(r) for r in store.read_parts(ACTIVITY_LOG, STAGED_ACTIVITIES, before="b002").collect()] == [
+        ("X1", "O1", "call", dt.date(2026, 1, 9))]
+    assert [tuple(r) for r in read_staged_activities(store).collect()] == [("X1", "O2", "email", dt.date(2026, 1, 2))]
