@@ -18,7 +18,8 @@ update tagged with the batch id so a replayed batch changes nothing:
 * ``activity_rollup``: per-deal counts recomputed for the deals the batch
   touched (including deals that lost an activity to a superseding copy);
 * ``daily_activity_counts``: recomputed for the (day, type) keys touched;
-* ``activity_facts``: upsert of the surviving rows joined to deal attributes.
+* ``activity_facts``: the surviving rows joined to deal attributes, appended
+  to a second log and read the same way (read_activity_facts).
 
 Recomputing touched keys reads only the log rows of candidate ids: the ids
 with a log row carrying a touched key, since a survivor's values are those of
@@ -41,21 +42,28 @@ from quotaflow.sources.marts import MartStore
 DAILY_COUNTS = struct(("activity_date", D), ("activity_type", S), ("activities", L), ("deals", L))
 
 STREAM_OUTPUTS = ("stage_activities", "activity_rollup", "daily_activity_counts", "activity_facts")
-# Append-only log of surviving activity rows, one part per micro-batch.
+# Append-only logs of surviving activity rows and of their facts, one part
+# per micro-batch.
 ACTIVITY_LOG = "stage_activities_log"
+FACTS_LOG = "activity_facts_log"
+FACT_ATTRIBUTES = [c for c in ACTIVITY_FACTS.fieldNames() if c not in STAGED_ACTIVITIES.fieldNames()]
 
 
-def survivor_rows(typed: DataFrame) -> DataFrame:
+def survivor_rows(typed: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """Best row per activity id as one aggregation: the minimum of a struct
-    whose field order encodes the survivor rule (NULLs last). Works on
-    batch and streaming DataFrames alike."""
+    whose field order encodes the survivor rule (NULLs last). ``carried``
+    columns come along from the winning row; they must be functions of the
+    deal (such as its attributes), so rows that tie under the rule agree on
+    them. Works on batch and streaming DataFrames alike."""
     key = F.struct(
         F.col("activity_date").isNull().alias("a"), F.col("activity_date").alias("activity_date"),
         F.col("opportunity_id").isNull().alias("b"), F.col("opportunity_id").alias("opportunity_id"),
         F.col("activity_type").isNull().alias("c"), F.col("activity_type").alias("activity_type"),
+        *[F.col(c).alias(c) for c in carried],
     )
     return typed.groupBy("activity_id").agg(F.min(key).alias("_best")).select(
-        "activity_id", "_best.opportunity_id", "_best.activity_type", "_best.activity_date"
+        "activity_id", "_best.opportunity_id", "_best.activity_type", "_best.activity_date",
+        *[f"_best.{c}" for c in carried],
     )
 
 
@@ -74,6 +82,13 @@ def read_staged_activities(store: MartStore) -> DataFrame:
     return survivor_rows(store.read_parts(ACTIVITY_LOG, STAGED_ACTIVITIES))
 
 
+def read_activity_facts(store: MartStore) -> DataFrame:
+    """The activity fact kept by the stream: per id, the fact of its survivor
+    over every committed part of the fact log."""
+    facts = store.read_parts(FACTS_LOG, ACTIVITY_FACTS)
+    return survivor_rows(facts, FACT_ATTRIBUTES).select(*ACTIVITY_FACTS.fieldNames())
+
+
 def _survivors_matching(log: DataFrame, keys_df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Survivor rows whose ``keys`` appear in ``keys_df``, aggregating only
     the log rows of ids that have some row with such keys."""
@@ -116,9 +131,8 @@ class ActivityStreamSink:
             days = batch.select(*keys).unionByName(replaced.select(*keys)).distinct()
             fresh = analytics.daily_activity_counts(_survivors_matching(log, days, keys))
             store.upsert("daily_activity_counts", DAILY_COUNTS, fresh, keys, tag, remove=days)
-        if "activity_facts" in self.outputs and not store.has_tag("activity_facts", tag):
-            store.upsert("activity_facts", ACTIVITY_FACTS, core.activity_facts(batch, self.deals),
-                         ["activity_id"], tag)
+        if "activity_facts" in self.outputs:
+            store.append(FACTS_LOG, core.activity_facts(batch, self.deals).select(*ACTIVITY_FACTS.fieldNames()), tag)
 
 
 def run_activity_stream(
