@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotaflow.llm.groups import row_groups
 from quotaflow.llm.workspace import shared_folder, stored
 from quotaflow.operators.components import connected_components
 
@@ -32,24 +33,6 @@ def table_sizes(vectors: int, threshold: float) -> tuple[int, int]:
     return signs, math.ceil(math.log(MISSED) / math.log(1 - together))
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows of one group each, from rows that come sorted by ``grp``."""
-    rest = None
-    for batch in batches:
-        if rest is not None:
-            batch = pa.concat_batches([rest, batch])
-        if not batch.num_rows:
-            continue
-        group = batch["grp"].to_numpy()
-        edges = np.flatnonzero(group[1:] != group[:-1]) + 1
-        bounds = [0, *edges.tolist()]
-        for start, end in zip(bounds, bounds[1:]):
-            yield batch.slice(start, end - start)
-        rest = batch.slice(bounds[-1])
-    if rest is not None:
-        yield rest
-
-
 def _least_linked(linked: np.ndarray) -> np.ndarray:
     """Smallest row number that links reach within one block."""
     least = np.arange(len(linked))
@@ -109,7 +92,7 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93) -> DataF
     entries = entries.join(hashed.select("node", "embedding", "codes", "weight"), "node")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _blocks(batches):
+        for rows in row_groups(batches):
             if rows.num_rows < 2:
                 continue
             n, tab = rows.num_rows, rows["tab"][0].as_py()

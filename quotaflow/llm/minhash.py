@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotaflow.llm.encoding import balanced_slices
+from quotaflow.llm.groups import row_groups
 from quotaflow.llm.words import mixed, run_hashes, word_hashes
 from quotaflow.llm.workspace import shared_folder, stored
 from quotaflow.operators.components import connected_components
@@ -25,6 +26,8 @@ from quotaflow.operators.components import connected_components
 BAND_ROWS, BANDS = 4, 16
 #: Shingles whose coordinates are computed at once.
 CHUNK = 4096
+#: Sets that are compared with others in one block, and the number of others.
+ASKED, COMPARED = 256, 1024
 
 
 def second_permutation(x: np.ndarray) -> np.ndarray:
@@ -110,10 +113,52 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
     id_type = sets.schema["node"].dataType.simpleString()
-    both = pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
+    both = pairs.join(sets.toDF("a", "x").hint("merge"), "a").join(sets.toDF("b", "y").hint("merge"), "b")
     return both.select("a", "b", "x", "y").mapInArrow(confirm, f"a {id_type}, b {id_type}")
 
 
+def _links_between_parts(members: DataFrame, parts: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Confirmed links ``(a, b)`` between parts that share a band's group but
+    aren't linked yet.
+
+    For each such group, the nodes outside its largest part are compared with
+    all others. Groups with the same largest part are taken together, so a
+    node's set is sent once for all bands. Large ones are compared in blocks.
+    """
+    rest = members.join(parts, "node", "left").select("band", "value", "node", F.coalesce("component", "node").alias("part"))
+    sizes = rest.groupBy("band", "value", "part").agg(F.count(F.lit(1)).alias("n"))
+    largest = sizes.groupBy("band", "value").agg(F.max_by("part", F.struct("n", "part")).alias("largest"), F.count(F.lit(1)).alias("parts"))
+    rest = stored(rest.join(largest.filter("parts > 1"), ["band", "value"]).select("largest", "node", "part").distinct(), "unsettled")
+    counts = rest.groupBy("largest").agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("part") != F.col("largest")).alias("m"))
+    rest = rest.join(counts, "largest").withColumn("i", F.ceil(F.col("m") / ASKED)).withColumn("j", F.ceil(F.col("n") / COMPARED))
+    mine = F.xxhash64("node")
+    compared = rest.withColumn("j", F.pmod(mine, "j")).withColumn("i", F.explode(F.sequence(F.lit(0), F.col("i") - 1))).withColumn("asks", F.lit(False))
+    asked = rest.filter("part != largest").withColumn("i", F.pmod(mine, "i")).withColumn("j", F.explode(F.sequence(F.lit(0), F.col("j") - 1))).withColumn("asks", F.lit(True))
+    rows = compared.unionByName(asked).select("node", "part", "asks", F.xxhash64("largest", "i", "j").alias("grp"))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in row_groups(batches):
+            found = [np.frombuffer(v.as_buffer(), np.uint64) for v in rows["shingles"]]
+            part, asks = rows["part"].to_numpy(), rows["asks"].to_numpy(zero_copy_only=False)
+            others = np.flatnonzero(~asks)
+            if not len(others):
+                continue
+            sizes = np.array([len(found[y]) for y in others])
+            known, places = np.unique(np.concatenate([found[y] for y in others]), return_inverse=True)
+            a, b = [], []
+            for x in np.flatnonzero(asks):
+                inside = np.isin(known, found[x], assume_unique=True)
+                shared = np.add.reduceat(inside[places], np.cumsum(sizes) - sizes, dtype=np.int64)
+                linked = (100 * shared >= percent * (len(found[x]) + sizes - shared)) & (part[others] != part[x])
+                b.append(np.unique(part[others[linked]]))
+                a.append(np.full(len(b[-1]), part[x]))
+            if a:
+                yield pa.record_batch([pa.array(np.concatenate(a)), pa.array(np.concatenate(b))], ["a", "b"])
+
+    dealt = rows.join(sets.hint("merge"), "node").drop("node").repartition("grp").sortWithinPartitions("grp")
+    return dealt.mapInArrow(compare, "a long, b long").distinct()
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Per document: ``n_shingles``, the size of its set of ``width``-word
     shingles; ``component_id``, the smallest id that confirmed links reach; and
@@ -124,9 +169,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     share an id count as one document; a null id is kept and has no component.
 
     Documents with equal sets are one node. In each band's groups, all nodes
-    are first compared with the smallest one. Only nodes that are still in
-    different components are then compared with each other, so large groups of
-    copies don't give all pairs, yet no candidate is left out.
+    are first compared with the smallest one. Only nodes that this leaves in
+    other components are then compared with the rest, so large groups of copies
+    don't give all pairs, yet no candidate is left out.
     """
     work = shared_folder(docs.sparkSession, "components")
     found = stored(sketches(docs, width), "sketches")
@@ -137,19 +182,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     members = stored(members.join(groups, ["band", "value"]), "band-groups")
 
     candidates = members.select(F.col("node").alias("doc_id")).distinct()
-    sets = stored(_full_sets(docs.select("doc_id", "text").join(candidates, "doc_id"), width), "shingle-sets")
+    sets = stored(_full_sets(docs.select("doc_id", "text").hint("merge").join(candidates, "doc_id"), width), "shingle-sets")
     stars = members.filter("node != hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
     links = stored(_confirmed(stars, sets, percent), "links")
     parts = connected_components(links, work)
 
-    rest = members.join(parts, "node", "left").select("band", "value", "node", F.coalesce("component", "node").alias("part"))
-    sizes = rest.groupBy("band", "value", "part").agg(F.count(F.lit(1)).alias("n"))
-    largest = sizes.groupBy("band", "value").agg(F.max_by("part", F.struct("n", "part")).alias("largest"), F.count(F.lit(1)).alias("parts"))
-    rest = stored(rest.join(largest.filter("parts > 1").drop("parts"), ["band", "value"]), "unsettled")
-    minor = rest.filter("part != largest").select("band", "value", F.col("node").alias("x"), F.col("part").alias("x_part"))
-    across = minor.join(rest, ["band", "value"]).filter("part != x_part")
-    across = across.select(F.least("x", "node").alias("a"), F.greatest("x", "node").alias("b")).distinct().join(stars, ["a", "b"], "left_anti")
-    more = stored(_confirmed(across, sets, percent), "links")
+    more = stored(_links_between_parts(members, parts, sets, percent), "links")
     parts = connected_components(links.union(more), work)
 
     placed = nodes.join(parts, "node", "left").select("set_hash", F.col("n_shingles").alias("size"), F.coalesce("component", "node").alias("part"))
