@@ -107,16 +107,17 @@ def without_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     found = stored(_candidates(docs, length), "stretches")
     stretches = found.groupBy("phrase", "stretch").agg(F.count(F.lit(1)).alias("n"), F.first("windows").alias("windows"))
     stretches = stored(stretches, "distinct-stretches")
-    whole = stretches.filter("n > 1").select("phrase", "stretch", F.expr("sequence(0, size(windows) - 1)").alias("repeated"))
+    whole = stretches.filter("n > 1").select("phrase", "stretch", F.expr("cast(null as array<int>)").alias("repeated"))  # all windows
 
     shared = stretches.groupBy("phrase").agg(F.count(F.lit(1)).alias("kinds")).filter("kinds > 1").select("phrase")
     windows = stretches.join(shared, "phrase").select("phrase", "stretch", "n", F.posexplode("windows").alias("shift", "window"))
     again = windows.groupBy("window").agg(F.count(F.lit(1)).alias("times")).filter("times > 1").select("window")
     partly = windows.filter("n = 1").join(again, "window").groupBy("phrase", "stretch").agg(F.collect_list("shift").alias("repeated"))
 
-    hits = found.select("row_key", "phrase", "stretch", "place").join(whole.union(partly), ["phrase", "stretch"])
-    hits = hits.groupBy("row_key").agg(F.collect_list(F.struct("place", "repeated")).alias("hits"))
-    starts = F.flatten(F.transform("hits", lambda h: F.transform(h["repeated"], lambda shift: h["place"] + shift)))
+    hits = found.select("row_key", "phrase", "stretch", "place", F.size("windows").alias("size")).join(whole.union(partly), ["phrase", "stretch"])
+    hits = hits.groupBy("row_key").agg(F.collect_list(F.struct("place", "size", "repeated")).alias("hits"))
+    shifts = lambda h: F.coalesce(h["repeated"], F.sequence(F.lit(0), h["size"] - 1))
+    starts = F.flatten(F.transform("hits", lambda h: F.transform(shifts(h), lambda shift: h["place"] + shift)))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
