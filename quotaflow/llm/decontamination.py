@@ -15,6 +15,8 @@ from quotaflow.llm.workspace import row_key, stored
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+#: Capitals besides A to Z, which stay as they are.
+OTHER_CAPITALS = r"[\p{javaUpperCase}\p{Lt}&&[^A-Z]]"
 #: Most rows of benchmark terms that are broadcast; more are joined by shuffle.
 BROADCAST_ROWS = 200_000
 #: Terms of each run whose lists are intersected.
@@ -23,7 +25,10 @@ RAREST = 2
 
 def words(text: Column) -> Column:
     """Words with A to Z in lower case; null has none."""
-    return F.regexp_extract_all(F.translate(F.coalesce(text, F.lit("")), UPPER, LOWER), F.lit(WORD), F.lit(0))
+    text = F.coalesce(text, F.lit(""))
+    other = (F.octet_length(text) != F.length(text)) & text.rlike(OTHER_CAPITALS)
+    lower = F.when(other, F.translate(text, UPPER, LOWER)).otherwise(F.lower(text))  # lower() alone is much faster
+    return F.regexp_extract_all(lower, F.lit(WORD), F.lit(0))
 
 
 def _small(df: DataFrame, rows: int) -> DataFrame:
