@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from quotaflow.functions.text import trim_space
+
 # The accepted date text formats, tried in this order; the first that yields a
 # real calendar date wins. Each entry pairs a shape check with the Spark
 # pattern: four-digit year, one- or two-digit month, day and time fields.
@@ -30,7 +32,7 @@ def parse_mixed_date(c: str | Column) -> Column:
     month-first ``03/25/2024``) gives NULL. Each parse is guarded by a cheap
     shape test so failed parses are not attempted on every row.
     """
-    text = F.trim(_col(c))
+    text = trim_space(c)
     attempts = [
         F.when(text.rlike(shape), F.try_to_date(text, pattern))
         for shape, pattern in MIXED_DATE_FORMATS

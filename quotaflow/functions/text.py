@@ -12,6 +12,11 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def trim_space(c: str | Column) -> Column:
+    """Text without the spaces, tabs and line breaks around it."""
+    return F.btrim(_col(c), F.lit(" \t\n\r\x0b\x0c"))
+
+
 def blank_to_null(c: str | Column) -> Column:
     """The exact empty string becomes NULL; white space and case are kept."""
     return F.nullif(_col(c), F.lit(""))

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from quotaflow.functions.dates import quarter_from_index, quarter_index, quarter_label
 from quotaflow.functions.numbers import rounded_mean, rounded_pct, rounded_ratio
-from quotaflow.operators.attainment import ATTAINMENT_CTES_SQL
+from quotaflow.functions.text import trim_space
+from quotaflow.operators.staging import STAGED_CTES_SQL
 from quotaflow.operators.sql_text import quarter_index_sql, quarter_label_sql, rounded_pct_sql, rounded_ratio_sql, with_ctes
 
 OPEN_STATUSES = ["created", "qualified"]
@@ -34,7 +35,7 @@ def _won_arr() -> F.Column:
 def win_rate_by_lead_source(facts: DataFrame) -> DataFrame:
     """Per close quarter and lead source (trimmed, lower-cased; blank and NULL
     together): closed and won valid deals, win rate and won ARR."""
-    source = F.nullif(F.lower(F.trim(F.col("lead_source"))), F.lit(""))
+    source = F.nullif(F.lower(trim_space("lead_source")), F.lit(""))
     return (
         _valid(facts).filter(F.col("closed_quarter").isNotNull())
         .groupBy("closed_quarter", source.alias("lead_source"))
@@ -411,7 +412,7 @@ def approx_sales_cycle_quantiles(facts: DataFrame, accuracy: int = 10000) -> Dat
 # DuckDB statements of the analyses.
 _F = "opportunity_facts"
 
-WIN_RATE_BY_LEAD_SOURCE_SQL = with_ctes(ATTAINMENT_CTES_SQL + """,
+WIN_RATE_BY_LEAD_SOURCE_SQL = with_ctes(STAGED_CTES_SQL + """,
 g AS (
     SELECT closed_quarter, nullif(lower(trim(lead_source)), '') AS lead_source,
            count(*) FILTER (WHERE is_closed) AS closed_deals, count(*) FILTER (WHERE is_won) AS won_deals,
@@ -421,7 +422,7 @@ g AS (
 SELECT closed_quarter, lead_source, closed_deals, won_deals,
        {rounded_pct_sql("won_deals", "closed_deals")} AS win_rate_pct, won_arr FROM g""")
 
-WIN_RATE_BY_ACTIVITY_BAND_SQL = with_ctes(ATTAINMENT_CTES_SQL + """,
+WIN_RATE_BY_ACTIVITY_BAND_SQL = with_ctes(STAGED_CTES_SQL + """,
 g AS (
     SELECT CASE WHEN total_activities = 0 THEN '0' WHEN total_activities <= 2 THEN '1-2'
                 WHEN total_activities <= 5 THEN '3-5' WHEN total_activities <= 10 THEN '6-10'
@@ -434,11 +435,11 @@ SELECT activity_band, opportunity_type, closed_deals, won_deals,
        {rounded_pct_sql("won_deals", "closed_deals")} AS win_rate_pct,
        {rounded_ratio_sql("t", "n", 0)} AS avg_won_deal_size FROM g""")
 
-OPEN_DEALS_BY_CLOSE_QUARTER_SQL = with_ctes(ATTAINMENT_CTES_SQL, """
+OPEN_DEALS_BY_CLOSE_QUARTER_SQL = with_ctes(STAGED_CTES_SQL, """
 SELECT account_office, closed_quarter, status, count(*) AS deals, CAST(sum(arr) AS BIGINT) AS open_arr
 FROM opportunity_facts WHERE is_valid_account AND status IN ('created', 'qualified') GROUP BY ALL""")
 
-CREATED_COHORT_CONVERSION_SQL = with_ctes(ATTAINMENT_CTES_SQL + """,
+CREATED_COHORT_CONVERSION_SQL = with_ctes(STAGED_CTES_SQL + """,
 g AS (
     SELECT account_office, created_quarter, count(*) AS created_deals,
            count(*) FILTER (WHERE status = 'won') AS won_deals, count(*) FILTER (WHERE status = 'lost') AS lost_deals,
@@ -448,12 +449,12 @@ g AS (
 )""", f"""
 SELECT *, {rounded_pct_sql("won_deals", "won_deals + lost_deals")} AS win_rate_pct FROM g""")
 
-ACTIVITY_MIX_BY_OFFICE_SQL = with_ctes(ATTAINMENT_CTES_SQL, f"""
+ACTIVITY_MIX_BY_OFFICE_SQL = with_ctes(STAGED_CTES_SQL, f"""
 SELECT account_office, {quarter_label_sql("activity_date")} AS quarter, activity_type,
        count(*) AS activities, count(DISTINCT opportunity_id) AS deals
 FROM activity_facts GROUP BY ALL""")
 
-QUARTERLY_WON_ARR_GROWTH_SQL = with_ctes(ATTAINMENT_CTES_SQL + f""",
+QUARTERLY_WON_ARR_GROWTH_SQL = with_ctes(STAGED_CTES_SQL + f""",
 w AS (
     SELECT account_office, {quarter_index_sql("closed_quarter")} AS qi,
            CAST(coalesce(sum(arr), 0) AS BIGINT) AS won_arr, count(*) AS won_deals
@@ -479,7 +480,7 @@ SELECT account_office, lpad(CAST(qi // 4 AS VARCHAR), 4, '0') || 'Q' || CAST(qi
        {rounded_ratio_sql("(won_arr - prev_won_arr) * 100", "prev_won_arr", 1)} AS change_pct
 FROM p""")
 
-TOP_ACCOUNTS_BY_WON_ARR_SQL = with_ctes(ATTAINMENT_CTES_SQL + """,
+TOP_ACCOUNTS_BY_WON_ARR_SQL = with_ctes(STAGED_CTES_SQL + """,
 g AS (
     SELECT account_office, account_id, CAST(coalesce(sum(arr), 0) AS BIGINT) AS won_arr, count(*) AS won_deals,
            any_value(account_name) AS account_name
@@ -489,7 +490,7 @@ SELECT account_office, CAST(rank AS INTEGER) AS rank, account_id, account_name,
     SELECT *, row_number() OVER (PARTITION BY account_office ORDER BY won_arr DESC, account_id) AS rank FROM g
 ) WHERE rank <= 10""")
 
-TOP_REPS_BY_WON_ARR_SQL = with_ctes(ATTAINMENT_CTES_SQL + """,
+TOP_REPS_BY_WON_ARR_SQL = with_ctes(STAGED_CTES_SQL + """,
 g AS (
     SELECT closed_quarter, salesperson_id, CAST(coalesce(sum(arr), 0) AS BIGINT) AS won_arr, count(*) AS won_deals
     FROM opportunity_facts WHERE is_won AND is_valid_account AND closed_quarter IS NOT NULL GROUP BY ALL
@@ -500,7 +501,7 @@ FROM (SELECT *, row_number() OVER (PARTITION BY closed_quarter ORDER BY won_arr
 LEFT JOIN stage_salespeople s ON r.salesperson_id = s.salesperson_id
 WHERE r.rank <= 5""")
 
-STALE_OPEN_DEALS_SQL = with_ctes(ATTAINMENT_CTES_SQL + f""",
+STALE_OPEN_DEALS_SQL = with_ctes(STAGED_CTES_SQL + f""",
 t AS (SELECT DATE '{DEFAULT_AS_OF.isoformat()}' AS as_of),
 touch AS (
     SELECT opportunity_id, max(activity_date) AS last_touch FROM stage_activities, t
@@ -514,7 +515,7 @@ WHERE f.is_valid_account AND f.status IN ('created', 'qualified')
   AND (f.created_date IS NULL OR f.created_date <= t.as_of)
   AND (tc.last_touch IS NULL OR tc.last_touch < t.as_of - INTERVAL 90 DAY)""")
 
-TIME_TO_FIRST_ACTIVITY_SQL = with_ctes(ATTAINMENT_CTES_SQL + """,
+TIME_TO_FIRST_ACTIVITY_SQL = with_ctes(STAGED_CTES_SQL + """,
 g AS (
     SELECT account_office, created_quarter, count(*) AS deals,
            count(*) FILTER (WHERE first_activity_date IS NULL) AS untouched_deals,
@@ -527,11 +528,11 @@ g AS (
 SELECT account_office, created_quarter, deals, untouched_deals,
        {rounded_ratio_sql("t", "n", 1)} AS avg_days_to_first, within_7_days FROM g""")
 
-DAILY_ACTIVITY_COUNTS_SQL = with_ctes(ATTAINMENT_CTES_SQL, """
+DAILY_ACTIVITY_COUNTS_SQL = with_ctes(STAGED_CTES_SQL, """
 SELECT activity_date, activity_type, count(*) AS activities, count(DISTINCT opportunity_id) AS deals
 FROM stage_activities WHERE activity_date IS NOT NULL GROUP BY ALL""")
 
-DEAL_ACTIVITY_CONCENTRATION_SQL = with_ctes(ATTAINMENT_CTES_SQL + """,
+DEAL_ACTIVITY_CONCENTRATION_SQL = with_ctes(STAGED_CTES_SQL + """,
 g AS (SELECT opportunity_id, count(*) AS activities FROM stage_activities GROUP BY opportunity_id),
 tot AS (SELECT count(*) AS total FROM stage_activities)""", f"""
 SELECT CAST(rank AS INTEGER) AS rank, opportunity_id, activities,
@@ -539,7 +540,7 @@ SELECT CAST(rank AS INTEGER) AS rank, opportunity_id, activities,
 FROM (SELECT g.*, tot.total, row_number() OVER (ORDER BY activities DESC, opportunity_id) AS rank FROM g, tot)
 WHERE rank <= 20 ORDER BY rank""")
 
-REP_CROSS_OFFICE_DEALS_SQL = with_ctes(ATTAINMENT_CTES_SQL, """
+REP_CROSS_OFFICE_DEALS_SQL = with_ctes(STAGED_CTES_SQL, """
 SELECT f.salesperson_id, f.account_office, count(*) AS deals,
        CAST(coalesce(sum(f.arr) FILTER (WHERE f.is_won), 0) AS BIGINT) AS won_arr,
        EXISTS (SELECT 1 FROM stage_targets t WHERE t.salesperson_id = f.salesperson_id
@@ -549,7 +550,7 @@ WHERE f.is_valid_account AND f.account_office IS NOT NULL AND f.salesperson_offi
   AND f.account_office <> f.salesperson_office
 GROUP BY f.salesperson_id, f.account_office""")
 
-PIPELINE_COVERAGE_SQL = with_ctes(ATTAINMENT_CTES_SQL + """,
+PIPELINE_COVERAGE_SQL = with_ctes(STAGED_CTES_SQL + """,
 open_q AS (
     SELECT salesperson_id, account_office, closed_quarter AS target_quarter,
            count(*) AS open_deals, sum(arr) AS open_arr
@@ -576,7 +577,7 @@ FROM cov""")
 def target_pacing_sql(as_of: dt.date = PACING_AS_OF) -> str:
     label, first, days, elapsed = quarter_span(as_of)
     quota_so_far = f"CAST(quarter_target AS HUGEINT) * {elapsed}"
-    return with_ctes(ATTAINMENT_CTES_SQL + f""",
+    return with_ctes(STAGED_CTES_SQL + f""",
 w AS (
     SELECT salesperson_id, account_office, sum(arr) AS won
     FROM enrich_opportunities
@@ -600,7 +601,7 @@ FROM p""")
 
 TARGET_PACING_SQL = target_pacing_sql()
 
-WON_ARR_CONCENTRATION_SQL = with_ctes(ATTAINMENT_CTES_SQL + """,
+WON_ARR_CONCENTRATION_SQL = with_ctes(STAGED_CTES_SQL + """,
 a AS (
     SELECT account_office, closed_quarter, account_id, CAST(coalesce(sum(arr), 0) AS BIGINT) AS arr
     FROM enrich_opportunities
@@ -618,7 +619,7 @@ SELECT account_office, closed_quarter, won_arr, won_accounts, top_account_id,
        CASE WHEN won_arr <> 0 THEN round(squares / (CAST(won_arr AS DOUBLE) * CAST(won_arr AS DOUBLE)), 4) END AS hhi
 FROM q""")
 
-REP_ACTIVITY_CADENCE_SQL = with_ctes(ATTAINMENT_CTES_SQL + f""",
+REP_ACTIVITY_CADENCE_SQL = with_ctes(STAGED_CTES_SQL + f""",
 d AS (
     SELECT salesperson_id, {quarter_label_sql("activity_date")} AS quarter, opportunity_id,
            count(*) AS n, date_diff('day', min(activity_date), max(activity_date)) AS span,

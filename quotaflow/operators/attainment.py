@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from quotaflow.functions.dates import quarter_index
 from quotaflow.operators.metrics import attainment_metrics, closing_aggregates, closing_metrics
-from quotaflow import DEFAULT_QUARTER
-from quotaflow.operators.core import CORE_CTES_SQL
-from quotaflow.operators.sql_text import quarter_index_sql, rounded_pct_sql, rounded_ratio_sql, with_ctes
+from quotaflow.operators.sql_text import quarter_index_sql, with_ctes
+from quotaflow.operators.staging import STAGED_CTES_SQL
 from quotaflow.schemas import OFFICE_PERFORMANCE, TARGET_ATTAINMENT
 
 TARGET_KEYS = ["salesperson_id", "account_office", "target_quarter"]
@@ -132,7 +131,7 @@ def root_cause_drivers(facts: DataFrame, quarter: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("opportunities_created"), F.sum("arr").alias("pipeline_arr_created"))
     )
     c, cr = closed.alias("c"), created.alias("cr")
-    joined = c.join(cr, [F.col(f"c.{k}") == F.col(f"cr.{k}") for k in keys], "left")
+    joined = c.join(cr, [F.col(f"c.{k}").eqNullSafe(F.col(f"cr.{k}")) for k in keys], "left")
     m = closing_metrics()
     return joined.select(
         F.col("c.salesperson_id").alias("salesperson_id"),
@@ -229,143 +228,9 @@ def office_credit_reconciliation(facts: DataFrame, attainment: DataFrame) -> Dat
                     (all_won - cred).alias("uncredited_arr"))
 
 
-# DuckDB statement of target attainment, on top of the star schema.
-ATTAINMENT_CTES_SQL = CORE_CTES_SQL + f""",
-credited_wins AS (
-    SELECT salesperson_id, account_office, closed_quarter AS target_quarter,
-           sum(arr) AS won_arr,
-           sum(arr) FILTER (WHERE opportunity_type = 'new business') AS won_arr_new_business,
-           sum(arr) FILTER (WHERE opportunity_type = 'upsell') AS won_arr_upsell,
-           count(*) AS won_deals
-    FROM opportunity_facts
-    WHERE is_won AND is_valid_account
-    GROUP BY ALL
-),
-target_attainment AS (
-    SELECT t.salesperson_id, t.account_office, t.target_quarter, t.quarter_target,
-           CAST(coalesce(w.won_arr, 0) AS BIGINT) AS won_arr,
-           CAST(coalesce(w.won_arr_new_business, 0) AS BIGINT) AS won_arr_new_business,
-           CAST(coalesce(w.won_arr_upsell, 0) AS BIGINT) AS won_arr_upsell,
-           CAST(coalesce(w.won_deals, 0) AS BIGINT) AS won_deals,
-           CAST(coalesce(w.won_arr, 0) - t.quarter_target AS BIGINT) AS gap_to_target,
-           {rounded_pct_sql("coalesce(w.won_arr, 0)", "t.quarter_target")} AS attainment_pct,
-           coalesce(w.won_arr, 0) >= t.quarter_target AS is_target_met
-    FROM stage_targets t
-    LEFT JOIN credited_wins w
-      ON t.salesperson_id = w.salesperson_id
-     AND t.account_office = w.account_office
-     AND t.target_quarter = w.target_quarter
-)"""
-
-TARGET_ATTAINMENT_SQL = with_ctes(ATTAINMENT_CTES_SQL, "SELECT * FROM target_attainment")
-
-
-def office_rows_sql(quarter_filter: str = "TRUE") -> str:
-    """DuckDB statement of office performance per (quarter, office)."""
-    return f"""
-att AS (
-    SELECT target_quarter AS quarter, account_office,
-           sum(quarter_target) AS quarter_target, sum(won_arr) AS won_arr,
-           sum(won_arr_new_business) AS won_arr_new_business, sum(won_arr_upsell) AS won_arr_upsell,
-           count(*) AS salespeople_with_target,
-           count(*) FILTER (WHERE is_target_met) AS salespeople_on_target
-    FROM target_attainment GROUP BY ALL
-),
-closed AS (
-    SELECT closed_quarter AS quarter, account_office,
-           count(*) FILTER (WHERE is_closed) AS closed_deals,
-           count(*) FILTER (WHERE is_won) AS won_deals,
-           count(*) FILTER (WHERE status = 'lost') AS lost_deals,
-           sum(arr) FILTER (WHERE is_won) AS wa, count(arr) FILTER (WHERE is_won) AS wn,
-           sum(sales_cycle_days) FILTER (WHERE is_won) AS ca, count(sales_cycle_days) FILTER (WHERE is_won) AS cn,
-           sum(total_activities) FILTER (WHERE is_closed) AS ta,
-           count(total_activities) FILTER (WHERE is_closed) AS tn
-    FROM opportunity_facts WHERE is_valid_account GROUP BY ALL
-),
-created AS (
-    SELECT created_quarter AS quarter, account_office, count(*) AS opportunities_created
-    FROM opportunity_facts WHERE is_valid_account GROUP BY ALL
-),
-office_rows AS (
-    SELECT a.quarter, a.account_office,
-           CAST(a.quarter_target AS BIGINT) AS quarter_target, CAST(a.won_arr AS BIGINT) AS won_arr,
-           CAST(a.won_arr_new_business AS BIGINT) AS won_arr_new_business,
-           CAST(a.won_arr_upsell AS BIGINT) AS won_arr_upsell,
-           CAST(a.won_arr - a.quarter_target AS BIGINT) AS gap_to_target,
-           {rounded_pct_sql("a.won_arr", "a.quarter_target")} AS attainment_pct,
-           a.won_arr >= a.quarter_target AS is_target_met,
-           a.salespeople_with_target, a.salespeople_on_target,
-           c.closed_deals, c.won_deals, c.lost_deals,
-           {rounded_pct_sql("c.won_deals", "c.closed_deals")} AS win_rate_pct,
-           {rounded_ratio_sql("c.wa", "c.wn", 0)} AS avg_won_deal_size,
-           {rounded_ratio_sql("c.ca", "c.cn", 1)} AS avg_sales_cycle_days,
-           {rounded_ratio_sql("c.ta", "c.tn", 1)} AS avg_activities_per_closed_deal,
-           cr.opportunities_created
-    FROM att a
-    LEFT JOIN closed c ON a.quarter = c.quarter AND a.account_office = c.account_office
-    LEFT JOIN created cr ON a.quarter = cr.quarter AND a.account_office = cr.account_office
-    WHERE {quarter_filter}
-)"""
-
-
-def office_performance_sql(quarter: str) -> str:
-    return with_ctes(
-        ATTAINMENT_CTES_SQL + "," + office_rows_sql(f"a.quarter = '{quarter}'"),
-        "SELECT * EXCLUDE (quarter) FROM office_rows ORDER BY attainment_pct ASC NULLS LAST, account_office",
-    )
-
-
-OFFICE_PERFORMANCE_SQL = office_performance_sql(DEFAULT_QUARTER)
-
-OFFICE_PERFORMANCE_HISTORY_SQL = with_ctes(
-    ATTAINMENT_CTES_SQL + "," + office_rows_sql(),
-    "SELECT quarter AS target_quarter, * EXCLUDE (quarter) FROM office_rows",
-)
-
-
-def attainment_review_sql(quarter: str) -> str:
-    return with_ctes(ATTAINMENT_CTES_SQL, f"""
-SELECT t.account_office, t.salesperson_id, d.salesperson_name, t.quarter_target, t.won_arr,
-       t.attainment_pct, t.is_target_met
-FROM target_attainment t LEFT JOIN stage_salespeople d ON t.salesperson_id = d.salesperson_id
-WHERE t.target_quarter = '{quarter}'
-ORDER BY t.is_target_met ASC NULLS LAST, t.attainment_pct ASC NULLS LAST, t.salesperson_id, t.account_office""")
-
-
-ATTAINMENT_REVIEW_SQL = attainment_review_sql(DEFAULT_QUARTER)
-
-
-def root_cause_drivers_sql(quarter: str) -> str:
-    return with_ctes(ATTAINMENT_CTES_SQL + f""",
-closed_q AS (
-    SELECT salesperson_id, account_office,
-           count(*) FILTER (WHERE is_closed) AS closed_deals,
-           count(*) FILTER (WHERE is_won) AS won_deals,
-           sum(arr) FILTER (WHERE is_won) AS wa, count(arr) FILTER (WHERE is_won) AS wn,
-           sum(sales_cycle_days) FILTER (WHERE is_won) AS ca, count(sales_cycle_days) FILTER (WHERE is_won) AS cn,
-           sum(total_activities) FILTER (WHERE is_closed) AS ta,
-           count(total_activities) FILTER (WHERE is_closed) AS tn
-    FROM opportunity_facts WHERE closed_quarter = '{quarter}' AND is_valid_account GROUP BY ALL
-),
-created_q AS (
-    SELECT salesperson_id, account_office, count(*) AS opportunities_created,
-           CAST(sum(arr) AS BIGINT) AS pipeline_arr_created
-    FROM opportunity_facts WHERE created_quarter = '{quarter}' AND is_valid_account GROUP BY ALL
-)""", f"""
-SELECT c.salesperson_id, c.account_office, cr.opportunities_created, cr.pipeline_arr_created,
-       c.closed_deals, c.won_deals,
-       {rounded_pct_sql("c.won_deals", "c.closed_deals")} AS win_rate_pct,
-       {rounded_ratio_sql("c.wa", "c.wn", 0)} AS avg_won_deal_size,
-       {rounded_ratio_sql("c.ca", "c.cn", 1)} AS avg_sales_cycle_days,
-       {rounded_ratio_sql("c.ta", "c.tn", 1)} AS avg_activities_per_closed_deal
-FROM closed_q c
-LEFT JOIN created_q cr ON c.salesperson_id = cr.salesperson_id AND c.account_office = cr.account_office
-ORDER BY win_rate_pct ASC NULLS LAST, c.salesperson_id, c.account_office""")
-
-
-ROOT_CAUSE_DRIVERS_SQL = root_cause_drivers_sql(DEFAULT_QUARTER)
-
-REP_TARGET_STREAKS_SQL = with_ctes(ATTAINMENT_CTES_SQL + f""",
+# DuckDB statements. Besides the raw tables they read the relations
+# opportunity_facts and target_attainment by name.
+REP_TARGET_STREAKS_SQL = with_ctes(STAGED_CTES_SQL + f""",
 m AS (
     SELECT salesperson_id, account_office, target_quarter, {quarter_index_sql("target_quarter")} AS qi,
            coalesce(is_target_met, FALSE) AS met
@@ -395,7 +260,7 @@ SELECT p.salesperson_id, p.account_office, p.quarters_targeted, p.quarters_met,
        p.last_quarter
 FROM per_pair p""")
 
-UNCREDITED_WINS_SQL = with_ctes(ATTAINMENT_CTES_SQL, """
+UNCREDITED_WINS_SQL = with_ctes(STAGED_CTES_SQL, """
 SELECT f.salesperson_id, f.account_office, f.closed_quarter, count(*) AS won_deals,
        CAST(coalesce(sum(f.arr), 0) AS BIGINT) AS won_arr
 FROM opportunity_facts f
@@ -405,7 +270,7 @@ WHERE f.is_won AND f.is_valid_account
                     AND t.target_quarter = f.closed_quarter)
 GROUP BY ALL""")
 
-OFFICE_CREDIT_RECONCILIATION_SQL = with_ctes(ATTAINMENT_CTES_SQL + """,
+OFFICE_CREDIT_RECONCILIATION_SQL = with_ctes(STAGED_CTES_SQL + """,
 w AS (
     SELECT closed_quarter AS quarter, account_office, sum(arr) AS all_won
     FROM opportunity_facts

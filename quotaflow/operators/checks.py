@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotaflow.functions.text import company_name_key
-from quotaflow.operators.attainment import ATTAINMENT_CTES_SQL
+from quotaflow.operators.staging import STAGED_CTES_SQL
 from quotaflow.operators.sql_text import with_ctes
 
 # Accepted values of the deal status and deal type columns.
@@ -382,7 +382,7 @@ def activities_outside_deal_window(activities: DataFrame, deals: DataFrame) -> D
 
 
 # DuckDB statements of the data-check queries.
-NULL_REQUIRED_DEAL_FIELDS_SQL = with_ctes(ATTAINMENT_CTES_SQL, """
+NULL_REQUIRED_DEAL_FIELDS_SQL = with_ctes(STAGED_CTES_SQL, """
 SELECT opportunity_id, account_id, salesperson_id FROM stage_opportunities
 WHERE account_id IS NULL OR salesperson_id IS NULL""")
 
@@ -390,26 +390,26 @@ DUPLICATE_ACTIVITY_IDS_SQL = """
 SELECT activity_id, count(*) AS occurrences, count(DISTINCT activity_date) AS distinct_dates
 FROM activities WHERE activity_id IS NOT NULL GROUP BY activity_id HAVING count(*) >= 2"""
 
-ORPHAN_DEAL_ACCOUNTS_SQL = with_ctes(ATTAINMENT_CTES_SQL, """
+ORPHAN_DEAL_ACCOUNTS_SQL = with_ctes(STAGED_CTES_SQL, """
 SELECT account_id, count(*) AS deals, CAST(sum(arr) AS BIGINT) AS total_arr,
        count(*) FILTER (WHERE status = 'won') AS won_deals
 FROM stage_opportunities o
 WHERE account_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM accounts a WHERE a.account_id = o.account_id)
 GROUP BY account_id""")
 
-ORPHAN_ACTIVITIES_SQL = with_ctes(ATTAINMENT_CTES_SQL, """
+ORPHAN_ACTIVITIES_SQL = with_ctes(STAGED_CTES_SQL, """
 SELECT activity_id, opportunity_id FROM stage_activities a
 WHERE opportunity_id IS NOT NULL
   AND NOT EXISTS (SELECT 1 FROM opportunities o WHERE o.opportunity_id = a.opportunity_id)""")
 
-UNACCEPTED_DOMAIN_VALUES_SQL = with_ctes(ATTAINMENT_CTES_SQL, """
+UNACCEPTED_DOMAIN_VALUES_SQL = with_ctes(STAGED_CTES_SQL, """
 SELECT 'status' AS column_name, status AS value, count(*) AS rows FROM stage_opportunities
 WHERE status IS NOT NULL AND status NOT IN ('created', 'qualified', 'won', 'lost') GROUP BY status
 UNION ALL
 SELECT 'opportunity_type', opportunity_type, count(*) FROM stage_opportunities
 WHERE opportunity_type IS NOT NULL AND opportunity_type NOT IN ('new business', 'upsell') GROUP BY opportunity_type""")
 
-DUPLICATE_TARGET_KEYS_SQL = with_ctes(ATTAINMENT_CTES_SQL, """
+DUPLICATE_TARGET_KEYS_SQL = with_ctes(STAGED_CTES_SQL, """
 SELECT salesperson_id, account_office, target_quarter, count(*) AS occurrences
 FROM stage_targets GROUP BY ALL HAVING count(*) >= 2""")
 
@@ -428,10 +428,10 @@ SELECT relation, salesperson_id, count(*) AS rows FROM (
   AND NOT EXISTS (SELECT 1 FROM salespeople s WHERE s.salesperson_id = r.salesperson_id)
 GROUP BY ALL"""
 
-NEGATIVE_WON_ARR_TARGETS_SQL = with_ctes(ATTAINMENT_CTES_SQL, """
+NEGATIVE_WON_ARR_TARGETS_SQL = with_ctes(STAGED_CTES_SQL, """
 SELECT salesperson_id, account_office, target_quarter, won_arr FROM target_attainment WHERE won_arr < 0""")
 
-UNACCEPTED_ACTIVITY_TYPES_SQL = with_ctes(ATTAINMENT_CTES_SQL, """
+UNACCEPTED_ACTIVITY_TYPES_SQL = with_ctes(STAGED_CTES_SQL, """
 SELECT activity_type, count(*) AS rows FROM stage_activities
 WHERE activity_type IS NOT NULL AND activity_type NOT IN ('call', 'linkedin', 'meeting_online', 'meeting_f2f')
 GROUP BY activity_type""")
@@ -440,7 +440,7 @@ REP_NAMESAKES_SQL = """
 SELECT name, count(DISTINCT salesperson_id) AS reps, count(DISTINCT salesperson_office) AS offices
 FROM salespeople WHERE name IS NOT NULL GROUP BY name HAVING count(DISTINCT salesperson_id) >= 2"""
 
-ACTIVITIES_OUTSIDE_DEAL_WINDOW_SQL = with_ctes(ATTAINMENT_CTES_SQL, """
+ACTIVITIES_OUTSIDE_DEAL_WINDOW_SQL = with_ctes(STAGED_CTES_SQL, """
 SELECT a.activity_id, a.opportunity_id, a.activity_date,
        CASE WHEN a.activity_date < o.created_date THEN 'before_created' ELSE 'after_closed' END AS position,
        CAST(CASE WHEN a.activity_date < o.created_date THEN date_diff('day', a.activity_date, o.created_date)

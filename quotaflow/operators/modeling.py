@@ -21,8 +21,9 @@ from pyspark.sql import types as T
 
 from quotaflow.functions.dates import quarter_from_index, quarter_index
 from quotaflow.functions.numbers import rounded_pct, rounded_ratio
+from quotaflow.functions.text import trim_space
 from quotaflow.operators.analytics import OPEN_STATUSES, activity_band
-from quotaflow.operators.attainment import ATTAINMENT_CTES_SQL
+from quotaflow.operators.staging import STAGED_CTES_SQL
 from quotaflow.operators.sql_text import quarter_index_sql, rounded_ratio_sql, with_ctes
 
 CATEGORICAL = ["lead_source_key", "type_key", "office_key", "band_key"]
@@ -36,7 +37,7 @@ def deal_features(facts: DataFrame) -> DataFrame:
     """Features known while a deal is open: value, activity volume and mix,
     lead source, type and office. Outcome and close columns are not used."""
     def key(c: str) -> F.Column:
-        return F.coalesce(F.nullif(F.lower(F.trim(F.col(c))), F.lit("")), F.lit("unknown"))
+        return F.coalesce(F.nullif(F.lower(trim_space(c)), F.lit("")), F.lit("unknown"))
 
     return facts.select(
         "*",
@@ -231,7 +232,7 @@ def forecast_backtest(facts: DataFrame, trailing: int = 4) -> DataFrame:
 
 
 def forecast_backtest_sql(trailing: int = 4) -> str:
-    return with_ctes(ATTAINMENT_CTES_SQL + f""",
+    return with_ctes(STAGED_CTES_SQL + f""",
 w AS (
     SELECT account_office, {quarter_index_sql("closed_quarter")} AS qi,
            CAST(coalesce(sum(arr), 0) AS BIGINT) AS actual_won_arr

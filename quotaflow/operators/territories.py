@@ -5,44 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotaflow.operators.components import connected_components
 
-def rep_territory_components(facts: DataFrame, reps: DataFrame, max_rounds: int = 200) -> DataFrame:
+
+def rep_territory_components(facts: DataFrame, reps: DataFrame, work_dir: str) -> DataFrame:
     """One row per rep with its component id (the smallest rep id in the
     component) and the component size.
 
-    The graph is bipartite (rep - account, from valid deals). Each round
-    sends the smallest label of an account's reps to the account and back to
-    the reps, as two aggregations; the loop stops when no label changes, which
-    takes about as many rounds as the component diameter. Labels are
-    checkpointed every round so lineage stays short and a lost executor does
-    not replay earlier rounds.
+    Reps are linked by valid deals with a shared account: each rep of an
+    account to the account's smallest one, so a large account gives as many
+    links as it has reps. ``work_dir`` is a folder that all executors share.
     """
     rep_ids = reps.select("salesperson_id").filter(F.col("salesperson_id").isNotNull()).distinct()
-    edges = (
+    sold = (
         facts.filter(F.col("is_valid_account"))
         .select("salesperson_id", "account_id")
         .distinct()
         .join(rep_ids, "salesperson_id", "left_semi")
-        .checkpoint()
-    )
-    labels = rep_ids.select("salesperson_id", F.col("salesperson_id").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        account_min = edges.join(labels, "salesperson_id").groupBy("account_id").agg(F.min("label").alias("_acc"))
-        offered = edges.join(account_min, "account_id").groupBy("salesperson_id").agg(F.min("_acc").alias("_offer"))
-        new = (
-            labels.join(offered, "salesperson_id", "left")
-            .select("salesperson_id", F.least("label", F.coalesce("_offer", "label")).alias("label"))
-            .checkpoint()
-        )
-        changed = new.join(labels.withColumnRenamed("label", "_old"), "salesperson_id").filter(
-            F.col("label") != F.col("_old")
-        ).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select(
-        "salesperson_id", F.col("label").alias("component_id"), "component_size"
     )
+    first = sold.groupBy("account_id").agg(F.min("salesperson_id").alias("b"))
+    parts = connected_components(sold.join(first, "account_id").select(F.col("salesperson_id").alias("a"), "b"), work_dir)
+    component = F.coalesce("component", "salesperson_id").alias("component_id")
+    placed = rep_ids.join(parts.withColumnRenamed("node", "salesperson_id"), "salesperson_id", "left").select("salesperson_id", component)
+    sizes = placed.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))
+    return placed.join(sizes, "component_id").select("salesperson_id", "component_id", "component_size")

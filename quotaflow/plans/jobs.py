@@ -354,7 +354,8 @@ def approx_sales_cycle_quantiles(spark: SparkSession, tables_dir: str) -> DataFr
 
 def rep_territory_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     m = _model(spark, tables_dir)
-    return territories.rep_territory_components(m.enrich_opportunities, m.stage_salespeople)
+    return territories.rep_territory_components(
+        m.enrich_opportunities, m.stage_salespeople, f"{default_work_root(spark)}/territories")
 
 
 def win_probability_model(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -27,19 +27,15 @@ RECOMMENDED_CONF = {
 # for an input volume (the advisory size above); adaptive execution merges
 # partitions that end up smaller.
 SHUFFLE_BYTES_PER_PARTITION = 256 * 1024 * 1024
-# Upper bound on the initial count: a shuffle keeps one block entry per map
-# task and partition, and beyond this the bookkeeping costs more than larger
-# tasks do.
-MAX_SHUFFLE_PARTITIONS = 200_000
 
 
 def initial_shuffle_partitions(input_bytes: int, parallelism: int) -> int:
     """Initial shuffle partition count for ``input_bytes`` of raw extracts:
     about SHUFFLE_BYTES_PER_PARTITION per partition of the largest shuffle,
-    at most MAX_SHUFFLE_PARTITIONS, and at least three waves of tasks over
+    and at least three waves of tasks over
     ``parallelism`` cores so a slow or lost task is a small share of a
     stage."""
-    by_size = min(-(-input_bytes // SHUFFLE_BYTES_PER_PARTITION), MAX_SHUFFLE_PARTITIONS)
+    by_size = -(-input_bytes // SHUFFLE_BYTES_PER_PARTITION)
     return max(by_size, 3 * parallelism, 1)
 
 

@@ -7,6 +7,8 @@ exactly, spaces included.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,13 +19,15 @@ from quotaflow.sources.raw import select_declared
 _QUOTED_EMPTY = "\u0000"
 
 
-def read_extract_csv(spark: SparkSession, path: str, table: str, multiline: bool = False) -> DataFrame:
+def read_extract_csv(spark: SparkSession, path: str, table: str, multiline: bool = True) -> DataFrame:
     """Read one raw extract as text, bound by header name.
 
-    ``multiline`` allows quoted values that span lines; it makes each file a
-    single task, so it is off by default.
+    Files of a delivery may order their columns differently: those with the
+    same header are read together. ``multiline`` allows quoted values that span
+    lines, but makes each file a single task; turn it off for large files
+    without such values.
     """
-    df = (
+    reader = (
         spark.read.option("header", True)
         .option("inferSchema", False)
         .option("emptyValue", _QUOTED_EMPTY)
@@ -32,9 +36,14 @@ def read_extract_csv(spark: SparkSession, path: str, table: str, multiline: bool
         .option("escape", '"')
         .option("multiLine", multiline)
         .option("mode", "FAILFAST")
-        .csv(path)
     )
-    typed = select_declared(df, table)
+    by_header: dict[tuple[str, ...], list[str]] = {}
+    for file in sorted(spark.read.text(path).inputFiles()):
+        by_header.setdefault(tuple(reader.csv(file).columns), []).append(file)
+    parts = [select_declared(reader.csv(files), table) for header, files in by_header.items() if header]
+    if not parts:
+        return select_declared(reader.csv(path), table)
+    typed = reduce(DataFrame.unionByName, parts)
     return typed.select(
         *[F.when(F.col(c) == _QUOTED_EMPTY, F.lit("")).otherwise(F.col(c)).alias(c) for c in typed.columns]
     )

@@ -63,19 +63,24 @@ class MartStore:
         (the current version when no version carries it); None if there is
         none."""
         versions = self.versions(name)
-        tagged = [i for i, v in enumerate(versions) if v.endswith(f"-{tag}")]
+        tagged = [i for i, v in enumerate(versions) if self._tag(v) == tag]
         cut = tagged[0] if tagged else len(versions)
         if cut == 0:
             return None
         path = f"{self.root}/{name}/{versions[cut - 1]}"
         return self.spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
+    @staticmethod
+    def _tag(version: str) -> str:
+        """The whole tag of a version named ``v<time>-<tag>``."""
+        return version.split("-", 1)[1]
+
     def exists(self, name: str) -> bool:
         return bool(self.versions(name))
 
     def has_tag(self, name: str, tag: str) -> bool:
         """Whether a committed version of ``name`` carries ``tag``."""
-        return any(v.endswith(f"-{tag}") for v in self.versions(name))
+        return any(self._tag(v) == tag for v in self.versions(name))
 
     def write(self, name: str, df: DataFrame, partition_by: tuple[str, ...] = (), tag: str | None = None) -> str:
         """Store ``df`` as the new version of mart ``name`` and return its path.

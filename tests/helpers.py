@@ -43,11 +43,13 @@ def normalise(rows) -> list[tuple]:
     return [tuple(_norm(v) for v in r) for r in rows]
 
 
-def assert_same_rows(spark_df, sql: str, tables_dir: str, ordered: bool = False) -> int:
+def assert_same_rows(spark_df, sql: str, tables_dir: str, ordered: bool = False, relations: dict | None = None) -> int:
     """Assert that a Spark DataFrame holds exactly the rows of a DuckDB query,
     as a multiset, and in the same order when ``ordered``. Returns the count."""
     got = normalise(spark_df.collect())
     con = duck_connection(tables_dir)
+    for name, table in (relations or {}).items():
+        con.register(name, table)
     cur = con.execute(sql)
     want = normalise(cur.fetchall())
     names = [d[0] for d in cur.description]

@@ -201,11 +201,11 @@ def test_forecast_backtest_by_hand(spark):
 
 
 def test_initial_shuffle_partitions():
-    from quotaflow.session import MAX_SHUFFLE_PARTITIONS, SHUFFLE_BYTES_PER_PARTITION, initial_shuffle_partitions
+    from quotaflow.session import SHUFFLE_BYTES_PER_PARTITION, initial_shuffle_partitions
     assert initial_shuffle_partitions(0, 8) == 24
     assert initial_shuffle_partitions(SHUFFLE_BYTES_PER_PARTITION * 100 + 1, 8) == 101
     assert initial_shuffle_partitions(10 * 1024**4, 8000) == 40960
-    assert initial_shuffle_partitions(100 * 1024**4, 8000) == MAX_SHUFFLE_PARTITIONS
+    assert initial_shuffle_partitions(100 * 1024**4, 8000) == 409600
 
 
 def test_quarter_span():

@@ -38,7 +38,7 @@ def _union_find(reps, edges):
     return {r: (min(x for x in reps if comp[x] == comp[r]), sizes[comp[r]]) for r in reps}
 
 
-def test_territories_small_graph(spark):
+def test_territories_small_graph(spark, tmp_path):
     reps = [{"salesperson_id": f"S{i}"} for i in range(1, 7)]
     deals = [("S1", "A"), ("S2", "A"), ("S2", "B"), ("S3", "B"), ("S4", "C"), ("S5", "C"), ("S9", "C"), ("S6", "Z")]
     m = model(spark, salespeople=reps, accounts=[{"account_id": a} for a in "ABC"],
@@ -46,11 +46,19 @@ def test_territories_small_graph(spark):
                              for i, (r, a) in enumerate(deals)])
     from quotaflow.operators.territories import rep_territory_components
     got = {r.salesperson_id: (r.component_id, r.component_size)
-           for r in rep_territory_components(m.enrich_opportunities, m.stage_salespeople).collect()}
+           for r in rep_territory_components(m.enrich_opportunities, m.stage_salespeople, str(tmp_path)).collect()}
     assert got == {"S1": ("S1", 3), "S2": ("S1", 3), "S3": ("S1", 3), "S4": ("S4", 2), "S5": ("S4", 2),
                    "S6": ("S6", 1)}
 
 
+def test_long_path_is_one_component(spark, tmp_path):
+    from quotaflow.operators.components import connected_components
+    path = spark.range(500).selectExpr("id as a", "id + 1 as b")
+    odd = spark.createDataFrame([(900, 901), (7, 7), (None, 3)], "a long, b long")
+    got = dict(connected_components(path.union(odd), str(tmp_path)).collect())
+    assert got == {i: 0 for i in range(501)} | {900: 900, 901: 900}
+
+
 def test_territories_match_union_find(spark):
     tables = data_dir("odd")
     m = jobs._model(spark, tables)

@@ -12,7 +12,6 @@ def _plan(df) -> str:
 
 
 def test_dedup_trims_copies_before_hashing_activity_id(spark):
-    # The small tables hold the log in a single file, so it is spread first.
     plan = _plan(jobs.stage_activities(spark, data_dir("sf0.001")))
     lines = plan.split("\n")
     partial = next(i for i, line in enumerate(lines) if "WindowGroupLimit" in line and "Partial" in line)
