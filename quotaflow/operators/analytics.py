@@ -100,11 +100,18 @@ def created_cohort_conversion(facts: DataFrame) -> DataFrame:
     )
 
 
-def activity_mix_by_office(activity_facts: DataFrame) -> DataFrame:
-    """Per account office, activity quarter and type: activities and deals."""
-    return activity_facts.groupBy(
-        "account_office", quarter_label("activity_date").alias("quarter"), "activity_type"
-    ).agg(F.count(F.lit(1)).alias("activities"), F.count_distinct("opportunity_id").alias("deals"))
+def activity_mix_by_office(activities: DataFrame, deals: DataFrame) -> DataFrame:
+    """Per account office, activity quarter and type: activities and deals.
+
+    Activities are counted per deal before they meet the deals, so a deal that
+    holds a large share of the log brings few rows to the join."""
+    per_deal = activities.groupBy(
+        "opportunity_id", quarter_label("activity_date").alias("quarter"), "activity_type"
+    ).agg(F.count(F.lit(1)).alias("_n"))
+    joined = per_deal.join(deals.select("opportunity_id", "account_office"), "opportunity_id", "left")
+    return joined.groupBy("account_office", "quarter", "activity_type").agg(
+        F.sum("_n").alias("activities"), F.count_distinct("opportunity_id").alias("deals")
+    )
 
 
 def quarterly_won_arr_growth(facts: DataFrame) -> DataFrame:
@@ -335,26 +342,27 @@ def won_arr_concentration(facts: DataFrame) -> DataFrame:
     )
 
 
-def rep_activity_cadence(activity_facts: DataFrame) -> DataFrame:
+def rep_activity_cadence(activities: DataFrame, deals: DataFrame) -> DataFrame:
     """Per rep and activity quarter: how much and how often the rep's deals
     are worked, to find pipeline that is not being worked.
 
-    Dated de-duplicated activities are attributed to their deal's rep. Per
-    deal and quarter they are reduced to a count and the span from the first
-    to the last date; the gaps between a deal's consecutive activities add up
+    Dated de-duplicated activities are attributed to their deal's rep. Before
+    that, they are reduced per deal and quarter to a count and the span from
+    the first to the last date; the gaps between a deal's consecutive activities add up
     to that span, so ``avg_days_between_touches`` (sum of spans over sum of
     gaps, one place) needs no per-deal ordering and a deal holding a large
     share of the log is combined map-side like any other. NULL when no deal
     has two activities in the quarter."""
-    dated = activity_facts.filter(F.col("activity_date").isNotNull() & F.col("salesperson_id").isNotNull())
-    open_deal = F.col("opportunity_status").isin(*OPEN_STATUSES)
-    per_deal = dated.groupBy(
-        "salesperson_id", quarter_label("activity_date").alias("quarter"), "opportunity_id"
+    per_deal = activities.filter(F.col("activity_date").isNotNull()).groupBy(
+        "opportunity_id", quarter_label("activity_date").alias("quarter")
     ).agg(
         F.count(F.lit(1)).alias("_n"),
         F.datediff(F.max("activity_date"), F.min("activity_date")).alias("_span"),
-        F.max(open_deal).alias("_open"),
     )
+    owners = deals.filter(F.col("salesperson_id").isNotNull()).select(
+        "opportunity_id", "salesperson_id", F.col("status").isin(*OPEN_STATUSES).alias("_open")
+    )
+    per_deal = per_deal.join(owners, "opportunity_id")
     per_rep = per_deal.groupBy("salesperson_id", "quarter").agg(
         F.sum("_n").alias("activities"),
         F.count(F.lit(1)).alias("deals_touched"),

@@ -44,8 +44,8 @@ def merge_activity_batch(store: MartStore, raw_batch: DataFrame, batch_id: str,
     earliest row per id. The survivor rule is a minimum, so the result does
     not depend on the order in which batches arrive."""
     incoming = survivor_rows(type_activities(raw_batch))
-    if store.exists(name):
-        current = store.read(name, STAGED_ACTIVITIES)
+    current = store.read_before(name, STAGED_ACTIVITIES, batch_id)  # also when a stopped merge is run again
+    if current is not None:
         replaced = current.join(incoming.select("activity_id"), "activity_id", "left_semi")
         merged = survivor_rows(replaced.unionByName(incoming))
     else:

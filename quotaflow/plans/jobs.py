@@ -7,6 +7,7 @@ report defaults to the shared inside-sales desk.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from quotaflow.plans.dashboards import SOURCE_MARTS, build_dashboard_datasets as
 from quotaflow.plans.build import MART_PARTITIONING, refresh_marts as run_refresh
 from quotaflow.plans.relations import SalesModel
 from quotaflow.schemas import MART_SCHEMAS, OPPORTUNITY_FACTS, QUALITY_REPORT
+from quotaflow.sources.csv import load_csv_tables
 from quotaflow.sources.marts import MartStore, default_work_root
 from quotaflow.sources.views import publish_views as register_views
 
@@ -26,14 +28,15 @@ def _model(spark: SparkSession, tables_dir: str) -> SalesModel:
     return SalesModel.from_dir(spark, tables_dir)
 
 
-def mart_store(spark: SparkSession, mart_root: str | None = None) -> MartStore:
-    """The mart folder: ``mart_root``, or a folder under the session's
-    ``spark.checkpoint.dir``."""
-    return MartStore(spark, mart_root or f"{default_work_root(spark)}/quotaflow-marts")
+def mart_store(spark: SparkSession, tables_dir: str, mart_root: str | None = None) -> MartStore:
+    """The mart folder: ``mart_root``, or one for these tables under the
+    session's ``spark.checkpoint.dir``."""
+    own = hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:16]
+    return MartStore(spark, mart_root or f"{default_work_root(spark)}/quotaflow-marts-{own}")
 
 
-def _stored(spark: SparkSession, name: str, df: DataFrame, mart_root: str | None) -> DataFrame:
-    store = mart_store(spark, mart_root)
+def _stored(spark: SparkSession, tables_dir: str, name: str, df: DataFrame, mart_root: str | None) -> DataFrame:
+    store = mart_store(spark, tables_dir, mart_root)
     store.write(name, df.select(*MART_SCHEMAS[name].fieldNames()), MART_PARTITIONING.get(name, ()))
     return store.read(name, MART_SCHEMAS[name])
 
@@ -68,17 +71,17 @@ def activity_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def opportunity_facts(spark: SparkSession, tables_dir: str, mart_root: str | None = None) -> DataFrame:
     """Build the mart, store it as the new version and return the stored rows."""
-    return _stored(spark, "opportunity_facts", _model(spark, tables_dir).opportunity_facts, mart_root)
+    return _stored(spark, tables_dir, "opportunity_facts", _model(spark, tables_dir).opportunity_facts, mart_root)
 
 
 def activity_facts(spark: SparkSession, tables_dir: str, mart_root: str | None = None) -> DataFrame:
     """Build the mart, store it as the new version and return the stored rows."""
-    return _stored(spark, "activity_facts", _model(spark, tables_dir).activity_facts, mart_root)
+    return _stored(spark, tables_dir, "activity_facts", _model(spark, tables_dir).activity_facts, mart_root)
 
 
 def target_attainment(spark: SparkSession, tables_dir: str, mart_root: str | None = None) -> DataFrame:
     """Build the mart, store it as the new version and return the stored rows."""
-    return _stored(spark, "target_attainment", _model(spark, tables_dir).target_attainment, mart_root)
+    return _stored(spark, tables_dir, "target_attainment", _model(spark, tables_dir).target_attainment, mart_root)
 
 
 def office_performance(
@@ -86,16 +89,16 @@ def office_performance(
 ) -> DataFrame:
     """Build the office mart for ``quarter``, store it and return it, lowest
     attainment first."""
-    stored = _stored(spark, "office_performance", _model(spark, tables_dir).office_performance(quarter), mart_root)
+    stored = _stored(spark, tables_dir, "office_performance", _model(spark, tables_dir).office_performance(quarter), mart_root)
     return stored.orderBy(F.asc_nulls_last("attainment_pct"), F.asc_nulls_last("account_office"))
 
 
 def account_dimension(spark: SparkSession, tables_dir: str, mart_root: str | None = None) -> DataFrame:
-    return _stored(spark, "account_dimension", _model(spark, tables_dir).account_dimension, mart_root)
+    return _stored(spark, tables_dir, "account_dimension", _model(spark, tables_dir).account_dimension, mart_root)
 
 
 def salesperson_dimension(spark: SparkSession, tables_dir: str, mart_root: str | None = None) -> DataFrame:
-    return _stored(spark, "salesperson_dimension", _model(spark, tables_dir).salesperson_dimension, mart_root)
+    return _stored(spark, tables_dir, "salesperson_dimension", _model(spark, tables_dir).salesperson_dimension, mart_root)
 
 
 def office_performance_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -153,7 +156,8 @@ def won_arr_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rep_activity_cadence(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.rep_activity_cadence(_model(spark, tables_dir).activity_facts)
+    m = _model(spark, tables_dir)
+    return analytics.rep_activity_cadence(m.stage_activities, m.enrich_opportunities)
 
 
 def rep_target_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -177,7 +181,7 @@ def unparsed_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def write_partitioned_deal_mart(spark: SparkSession, tables_dir: str, mart_root: str | None = None) -> DataFrame:
     """Store the deal fact split by closed quarter and read it back with its
     declared schema and column order."""
-    store = mart_store(spark, mart_root)
+    store = mart_store(spark, tables_dir, mart_root)
     store.write("opportunity_facts", _model(spark, tables_dir).opportunity_facts, ("closed_quarter",))
     return store.read("opportunity_facts", OPPORTUNITY_FACTS)
 
@@ -212,17 +216,53 @@ def refresh_marts(
     spark: SparkSession, tables_dir: str, quarter: str = DEFAULT_QUARTER, mart_root: str | None = None
 ) -> DataFrame:
     """Run the whole batch build into the mart folder; return its report."""
-    return run_refresh(_model(spark, tables_dir).raw, mart_store(spark, mart_root), quarter).report
+    return run_refresh(_model(spark, tables_dir).raw, mart_store(spark, tables_dir, mart_root), quarter).report
 
 
 def read_mart(spark: SparkSession, tables_dir: str, mart_root: str | None = None) -> DataFrame:
-    """Read the stored target attainment mart with its declared schema,
-    storing it first from the raw tables."""
-    store = mart_store(spark, mart_root)
-    store.write("target_attainment", _model(spark, tables_dir).target_attainment)
+    """The stored target attainment mart with its declared schema. Nothing is
+    built or stored; a missing mart is an error."""
+    store = mart_store(spark, tables_dir, mart_root)
     return store.read("target_attainment", MART_SCHEMAS["target_attainment"])
 
 
+#: What each rep has to do and has done, from three stored marts.
+REP_SUMMARY_SQL = """
+WITH goals AS (
+    SELECT salesperson_id, count(*) AS targets, count_if(is_target_met) AS targets_met, sum(won_arr) AS won_arr
+    FROM target_attainment GROUP BY salesperson_id
+),
+pipeline AS (
+    SELECT salesperson_id, count_if(status IN ('created', 'qualified')) AS open_deals
+    FROM opportunity_facts GROUP BY salesperson_id
+),
+work AS (SELECT salesperson_id, count(*) AS activities FROM activity_facts GROUP BY salesperson_id)
+SELECT salesperson_id, salesperson_name, coalesce(targets, 0) AS targets, coalesce(targets_met, 0) AS targets_met,
+       coalesce(won_arr, 0) AS won_arr, coalesce(open_deals, 0) AS open_deals, coalesce(activities, 0) AS activities
+FROM salesperson_dimension
+LEFT JOIN goals USING (salesperson_id) LEFT JOIN pipeline USING (salesperson_id) LEFT JOIN work USING (salesperson_id)
+"""
+
+
+def query_stored_marts(
+    spark: SparkSession, tables_dir: str, sql: str = REP_SUMMARY_SQL, mart_root: str | None = None
+) -> DataFrame:
+    """The answer to ``sql`` over the stored marts, each known by its name. A
+    mart that isn't stored is an error; nothing is built or stored."""
+    store = mart_store(spark, tables_dir, mart_root)
+    register_views(spark, {name: store.read(name, schema) for name, schema in MART_SCHEMAS.items()})
+    return spark.sql(sql)
+
+
+def build_from_csv(spark: SparkSession, csv_dir: str, quarter: str = DEFAULT_QUARTER, mart_root: str | None = None) -> DataFrame:
+    """Build all marts from comma-separated extracts, a file or folder
+    ``<table>`` for each table, and return the deal fact of this build, also
+    where failed checks withhold the stored one."""
+    raw = load_csv_tables(spark, csv_dir)
+    run_refresh(raw, mart_store(spark, csv_dir, mart_root), quarter)
+    return SalesModel(raw).opportunity_facts.select(*OPPORTUNITY_FACTS.fieldNames())
+
+
 def publish_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Expose the staged and intermediate relations as SQL views; returns the
     row count of each view, computed through SQL."""
@@ -306,7 +346,8 @@ def created_cohort_conversion(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def activity_mix_by_office(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.activity_mix_by_office(_model(spark, tables_dir).activity_facts)
+    m = _model(spark, tables_dir)
+    return analytics.activity_mix_by_office(m.stage_activities, m.enrich_opportunities)
 
 
 def quarterly_won_arr_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -381,14 +422,14 @@ def build_dashboard_datasets(
 ) -> DataFrame:
     """Refresh the marts, then derive the five chart datasets from the stored
     marts, stacked into one long table."""
-    store = mart_store(spark, mart_root)
+    store = mart_store(spark, tables_dir, mart_root)
     result = run_refresh(_model(spark, tables_dir).raw, store, quarter)
-    missing = [name for name in SOURCE_MARTS if not store.exists(name)]
+    missing = [name for name in SOURCE_MARTS if name in result.withheld]
     if missing:
         failed = [f"{r['relation']}.{r['check_kind']}({r['check_columns']})"
                   for r in result.report.filter(F.col("status") == "error").collect()]
         raise RuntimeError(
-            f"marts {missing} have no stored version: the build withheld them because "
+            f"marts {missing} are not those of these tables: the build withheld them because "
             f"error-level checks failed: {failed}"
         )
     return stack_datasets(dashboard_datasets(store, quarter, salesperson_id))

@@ -12,7 +12,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotaflow.sources.raw import select_declared
+from quotaflow.schemas import RAW_COLUMNS
+from quotaflow.sources.raw import RawTables, select_declared
 
 # Marker the CSV reader gives a quoted empty field, so it can be told apart
 # from an unquoted empty field (NULL). It is turned back into "" right away.
@@ -49,6 +50,11 @@ def read_extract_csv(spark: SparkSession, path: str, table: str, multiline: bool
     )
 
 
+def load_csv_tables(spark: SparkSession, folder: str) -> RawTables:
+    """All extracts from ``<folder>/<table>``, each a file or a folder of files."""
+    return RawTables(**{name: read_extract_csv(spark, f"{folder.rstrip('/')}/{name}", name) for name in RAW_COLUMNS})
+
+
 def write_extract_csv(df: DataFrame, path: str) -> None:
     """Write a raw table as comma-separated text with a header, quoting where
     needed; NULL is written as an empty field and "" as a quoted empty one."""

@@ -114,6 +114,8 @@ class ActivityStreamSink:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         tag = f"b{batch_id:012d}"
         store = self.store
+        if tag in store.parts(ACTIVITY_LOG):  # a replay: read it all the same, so that Spark can commit its state
+            batch.write.format("noop").mode("overwrite").save()
         path = store.append(ACTIVITY_LOG, batch.select(*STAGED_ACTIVITIES.fieldNames()), tag)
         batch = store.spark.read.schema(STAGED_ACTIVITIES).parquet(path)
         # Survivors before this batch of the ids it carries; the semi-join on

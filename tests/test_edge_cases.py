@@ -269,7 +269,7 @@ def test_rep_activity_cadence_by_hand(spark):
             act("X6", "O2", "2026-01-03"), act("X7", "O2", "2026-04-02"), act("X8", "O2", "2026-04-12"),
             act("X9", "O3", "2026-01-20"), act("X10", "O3", "2026-03-01"), act("X11", "OX", "2026-01-02")]
     m = model(spark, accounts=[FRANCE], salespeople=[ANA, bo], opportunities=deals, activities=acts)
-    got = {(r.salesperson_id, r.quarter): tuple(r)[2:] for r in rep_activity_cadence(m.activity_facts).collect()}
+    got = {(r.salesperson_id, r.quarter): tuple(r)[2:] for r in rep_activity_cadence(m.stage_activities, m.enrich_opportunities).collect()}
     assert got == {
         ("SP1", "2026Q1"): (5, 2, 1, 2.5, 13.3),
         ("SP1", "2026Q2"): (2, 1, 0, 2.0, 10.0),
@@ -284,7 +284,8 @@ def test_rep_activity_cadence_against_consecutive_gaps(spark):
     from quotaflow.operators.analytics import rep_activity_cadence
     from quotaflow.plans.relations import SalesModel
     from tests.helpers import data_dir
-    facts = SalesModel.from_dir(spark, data_dir("sf0.001")).activity_facts
+    m = SalesModel.from_dir(spark, data_dir("sf0.001"))
+    facts = m.activity_facts
     dates = {}
     for r in facts.filter("activity_date is not null and salesperson_id is not null").collect():
         q = f"{r.activity_date.year}Q{(r.activity_date.month - 1) // 3 + 1}"
@@ -295,7 +296,7 @@ def test_rep_activity_cadence_against_consecutive_gaps(spark):
         # Mean gap rounded half away from zero to one place, exactly.
         mean = None if not gaps else math.floor(Fraction(sum(gaps), len(gaps)) * 10 + Fraction(1, 2)) / 10
         want[key] = (sum(len(ds) for ds in per_deal.values()), len(per_deal), mean)
-    got = {(r.salesperson_id, r.quarter): r for r in rep_activity_cadence(facts).collect()}
+    got = {(r.salesperson_id, r.quarter): r for r in rep_activity_cadence(m.stage_activities, m.enrich_opportunities).collect()}
     assert got.keys() == want.keys()
     for key, (n, deals, mean_gap) in want.items():
         r = got[key]
