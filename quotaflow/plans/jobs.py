@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotaflow import DEFAULT_FUNNEL_REP, DEFAULT_QUARTER
-from quotaflow.operators import analytics, cleaning, attainment, checks, modeling, reports, staging, territories
+from quotaflow.operators import (
+    analytics, attainment, changes, checks, cleaning, customers, modeling, pipeline, profiling, reports, staging, territories,
+)
 from quotaflow.plans.dashboards import SOURCE_MARTS, build_dashboard_datasets as dashboard_datasets, stack_datasets
 from quotaflow.plans.build import MART_PARTITIONING, refresh_marts as run_refresh
 from quotaflow.plans.relations import SalesModel
@@ -174,8 +176,50 @@ def office_credit_reconciliation(spark: SparkSession, tables_dir: str) -> DataFr
     return attainment.office_credit_reconciliation(m.opportunity_facts, m.target_attainment)
 
 
-def unparsed_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return staging.unparsed_dates(_model(spark, tables_dir).raw.opportunities)
+def unparsed_dates(spark: SparkSession, tables_dir: str, mart_root: str | None = None) -> DataFrame:
+    """Store the deal date texts that give no date as a quarantine table in
+    the mart folder and return it."""
+    found = staging.unparsed_dates(_model(spark, tables_dir).raw.opportunities)
+    store = mart_store(spark, tables_dir, mart_root)
+    store.write("unparsed_dates", found)
+    return store.read("unparsed_dates", found.schema)
+
+
+def pipeline_waterfall(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pipeline.pipeline_waterfall(_model(spark, tables_dir).enrich_opportunities)
+
+
+def won_arr_by_activity_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = _model(spark, tables_dir)
+    return pipeline.won_arr_by_activity_type(m.enrich_opportunities, m.stage_activities)
+
+
+def missed_target_diagnosis(spark: SparkSession, tables_dir: str, quarter: str = DEFAULT_QUARTER) -> DataFrame:
+    m = _model(spark, tables_dir)
+    return pipeline.missed_target_diagnosis(m.target_attainment, m.opportunity_facts, m.salesperson_dimension, quarter)
+
+
+def profile_extracts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.profile_extracts(_model(spark, tables_dir).raw)
+
+
+def account_master(spark: SparkSession, tables_dir: str, mart_root: str | None = None) -> DataFrame:
+    """Map every account id to its customer, store the map as the new version
+    and return the stored rows."""
+    m, store = _model(spark, tables_dir), mart_store(spark, tables_dir, mart_root)
+    found = customers.account_master(m.stage_accounts, m.stage_opportunities, f"{default_work_root(spark)}/customers")
+    store.write("account_master", found)
+    return store.read("account_master", found.schema)
+
+
+def compare_mart_versions(store: MartStore, old: str | None = None, new: str | None = None) -> DataFrame:
+    """What changed in the stored target attainment between two versions, by
+    default the last two."""
+    name = "target_attainment"
+    if (old is None or new is None) and len(store.versions(name)) < 2:
+        raise ValueError(f"mart {name!r} has fewer than two versions to compare")
+    before, after = (store.read(name, MART_SCHEMAS[name], v or store.versions(name)[i]) for v, i in ((old, -2), (new, -1)))
+    return changes.compare_versions(before, after, attainment.TARGET_KEYS)
 
 
 def write_partitioned_deal_mart(spark: SparkSession, tables_dir: str, mart_root: str | None = None) -> DataFrame:

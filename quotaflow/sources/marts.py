@@ -137,13 +137,13 @@ class MartStore:
         self.write(name, merged, tag=tag)
         return True
 
-    def parts(self, name: str, before: str | None = None) -> dict[str, str]:
+    def parts(self, name: str, without: str | None = None) -> dict[str, str]:
         """Committed parts of the append-only table ``name`` by tag, in tag
-        order; with ``before``, only parts whose tag sorts before it."""
+        order, except the one tagged ``without``."""
         out: dict[str, str] = {}
         for v in self.versions(name):
             tag = v.split("~", 1)[0]
-            if (before is None or tag < before) and tag not in out:
+            if tag != without and tag not in out:
                 out[tag] = f"{self.root}/{name}/{v}"
         return out
 
@@ -162,10 +162,10 @@ class MartStore:
         fs.create(marker, False).close()
         return path
 
-    def read_parts(self, name: str, schema: T.StructType, before: str | None = None) -> DataFrame:
-        """All committed parts of an append-only table (or those tagged
-        before ``before``) as one DataFrame; none reads as an empty table."""
-        paths = list(self.parts(name, before).values())
+    def read_parts(self, name: str, schema: T.StructType, without: str | None = None) -> DataFrame:
+        """All committed parts of an append-only table (except the one tagged
+        ``without``) as one DataFrame; none reads as an empty table."""
+        paths = list(self.parts(name, without).values())
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths).select(*schema.fieldNames())
@@ -180,9 +180,12 @@ class MartStore:
         if fs.exists(p):
             fs.delete(p, True)
 
-    def read(self, name: str, schema: T.StructType) -> DataFrame:
-        """Read the current version with the declared schema and column order.
-        A mart holding no rows reads as an empty table; a missing mart is an
-        error."""
-        df = self.spark.read.schema(schema).parquet(self.current_path(name))
+    def read(self, name: str, schema: T.StructType, version: str | None = None) -> DataFrame:
+        """Read the current version, or the one named, with the declared
+        schema and column order. A mart holding no rows reads as an empty
+        table; a missing mart or version is an error."""
+        if version is not None and version not in self.versions(name):
+            raise FileNotFoundError(f"mart {name!r} has no committed version {version!r} under {self.root}")
+        path = self.current_path(name) if version is None else f"{self.root}/{name}/{version}"
+        df = self.spark.read.schema(schema).parquet(path)
         return df.select(*schema.fieldNames())

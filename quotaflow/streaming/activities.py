@@ -112,7 +112,9 @@ class ActivityStreamSink:
         self.deals = deals
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        tag = f"b{batch_id:012d}"
+        # A new checkpoint counts its batches from 0 again, so the stream's own id is part of the tag.
+        stream = self.store.spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "batch"
+        tag = f"{stream}-{batch_id:012d}"
         store = self.store
         if tag in store.parts(ACTIVITY_LOG):  # a replay: read it all the same, so that Spark can commit its state
             batch.write.format("noop").mode("overwrite").save()
@@ -120,7 +122,7 @@ class ActivityStreamSink:
         batch = store.spark.read.schema(STAGED_ACTIVITIES).parquet(path)
         # Survivors before this batch of the ids it carries; the semi-join on
         # the grouping key is applied before the aggregation.
-        replaced = survivor_rows(store.read_parts(ACTIVITY_LOG, STAGED_ACTIVITIES, before=tag)).join(
+        replaced = survivor_rows(store.read_parts(ACTIVITY_LOG, STAGED_ACTIVITIES, without=tag)).join(
             batch.select("activity_id"), "activity_id", "left_semi"
         )
         log = store.read_parts(ACTIVITY_LOG, STAGED_ACTIVITIES)

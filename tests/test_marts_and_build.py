@@ -158,6 +158,6 @@ def test_append_only_parts_skip_a_replayed_tag(spark):
     store.append(ACTIVITY_LOG, rows(("X1", "O2", "email", dt.date(2026, 1, 2))), "b002")
     assert again == first
     assert list(store.parts(ACTIVITY_LOG)) == ["b001", "b002"]
-    assert [tuple(r) for r in store.read_parts(ACTIVITY_LOG, STAGED_ACTIVITIES, before="b002").collect()] == [
+    assert [tuple(r) for r in store.read_parts(ACTIVITY_LOG, STAGED_ACTIVITIES, without="b002").collect()] == [
         ("X1", "O1", "call", dt.date(2026, 1, 9))]
     assert [tuple(r) for r in read_staged_activities(store).collect()] == [("X1", "O2", "email", dt.date(2026, 1, 2))]
