@@ -87,4 +87,4 @@ def refresh_deal_facts(
     deals = store.read(deals_name, STAGED_OPPORTUNITIES).join(ids, "opportunity_id", "left_semi")
     acts = store.read(activities_name, STAGED_ACTIVITIES).join(ids, "opportunity_id", "left_semi")
     fresh = core.opportunity_facts(core.enrich_opportunities(deals, accounts, reps), core.activity_rollup(acts))
-    store.upsert(facts_name, OPPORTUNITY_FACTS, fresh, ["opportunity_id"], tag=refresh_id, remove=ids)
+    store.upsert(facts_name, OPPORTUNITY_FACTS, fresh, ["opportunity_id"], tag=refresh_id, remove=ids, partition_by=("closed_quarter",))

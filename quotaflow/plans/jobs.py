@@ -241,7 +241,7 @@ def quality_report(spark: SparkSession, tables_dir: str, quarter: str = DEFAULT_
         m = _model(spark, tables_dir).materialize(
             work.scratch_path(run_id),
             "stage_opportunities", "stage_activities", "enrich_opportunities", "opportunity_facts",
-            "target_attainment",
+            "activity_facts", "target_attainment",
         )
         relations = {
             name: getattr(m, name)

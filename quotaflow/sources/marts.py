@@ -91,12 +91,9 @@ class MartStore:
         version = f"v{time.time_ns():020d}-{tag or uuid.uuid4().hex[:8]}"
         path = f"{self.root}/{name}/{version}"
         if partition_by:
-            # Range-partition by the folder columns and a hash of the row: each
-            # task then holds one contiguous range and writes into one or two
-            # folders, so the file count stays near the task count instead of
-            # tasks x folders, and a large folder value (the open deals'
-            # NULL close quarter) is split over many tasks by the hash.
-            df = df.repartitionByRange(*[F.col(c) for c in partition_by], F.xxhash64(*df.columns))
+            # Rows of a folder come together, small folders share a task, and a
+            # large one (the open deals' NULL close quarter) is split by size.
+            df = df.hint("rebalance", *partition_by)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -113,6 +110,7 @@ class MartStore:
         keys: list[str],
         tag: str | None = None,
         remove: DataFrame | None = None,
+        partition_by: tuple[str, ...] = (),
     ) -> bool:
         """Replace the rows of ``name`` whose keys appear in ``updates`` or
         ``remove`` (NULL keys compare equal) and add ``updates``, as one new
@@ -134,7 +132,7 @@ class MartStore:
             merged = current.join(gone, cond, "left_anti").unionByName(updates)
         else:
             merged = updates
-        self.write(name, merged, tag=tag)
+        self.write(name, merged, partition_by, tag)
         return True
 
     def parts(self, name: str, without: str | None = None) -> dict[str, str]:
