@@ -21,6 +21,8 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Else merges of unpersisted batches can fail where a union's inputs have different partition counts.
+    "spark.sql.unionOutputPartitioning": "false",
 }
 
 # Bytes of shuffled data per initial shuffle partition when sizing a session
