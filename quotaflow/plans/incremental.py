@@ -12,9 +12,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotaflow.operators import core
-from quotaflow.operators.staging import stage_opportunities, type_activities
-from quotaflow.schemas import OPPORTUNITY_FACTS, STAGED_ACTIVITIES, STAGED_OPPORTUNITIES
+from quotaflow import DEFAULT_QUARTER
+from quotaflow.operators import attainment, core
+from quotaflow.operators.staging import stage_accounts, stage_opportunities, stage_salespeople, stage_targets, type_activities
+from quotaflow.schemas import (
+    ACCOUNT_DIMENSION, ACTIVITY_FACTS, MART_SCHEMAS, OPPORTUNITY_FACTS, SALESPERSON_DIMENSION, STAGED_ACTIVITIES,
+    STAGED_OPPORTUNITIES, STAGED_TARGETS,
+)
 from quotaflow.sources.marts import MartStore
 from quotaflow.streaming.activities import survivor_rows
 
@@ -73,18 +77,109 @@ def refresh_deal_facts(
     store: MartStore,
     accounts: DataFrame,
     reps: DataFrame,
-    changed_deals: DataFrame,
+    changed: DataFrame,
     refresh_id: str,
     deals_name: str = "stage_opportunities",
     activities_name: str = "stage_activities",
     facts_name: str = "opportunity_facts",
 ) -> None:
-    """Recompute the stored deal fact for the deals in ``changed_deals`` (a
+    """Recompute the stored deal fact for the deals in ``changed`` (a
     frame with ``opportunity_id``: deals upserted or whose activities
     changed) from the stored staged tables, and carry every other deal over.
     The result equals a full rebuild over everything delivered so far."""
-    ids = changed_deals.select("opportunity_id").distinct()
+    ids = changed.select("opportunity_id").distinct()
     deals = store.read(deals_name, STAGED_OPPORTUNITIES).join(ids, "opportunity_id", "left_semi")
     acts = store.read(activities_name, STAGED_ACTIVITIES).join(ids, "opportunity_id", "left_semi")
     fresh = core.opportunity_facts(core.enrich_opportunities(deals, accounts, reps), core.activity_rollup(acts))
     store.upsert(facts_name, OPPORTUNITY_FACTS, fresh, ["opportunity_id"], tag=refresh_id, remove=ids, partition_by=("closed_quarter",))
+
+
+@dataclass(frozen=True)
+class Delivery:
+    """New or changed raw rows of any extracts; None where there are none."""
+
+    accounts: DataFrame | None = None
+    salespeople: DataFrame | None = None
+    targets: DataFrame | None = None
+    opportunities: DataFrame | None = None
+    activities: DataFrame | None = None
+
+
+#: Tables that deliveries are merged into. The dimensions are marts too.
+DELIVERED = {
+    "account_dimension": ACCOUNT_DIMENSION,
+    "salesperson_dimension": SALESPERSON_DIMENSION,
+    "stage_targets": STAGED_TARGETS,
+    "stage_opportunities": STAGED_OPPORTUNITIES,
+    "stage_activities": STAGED_ACTIVITIES,
+    "opportunity_facts": OPPORTUNITY_FACTS,
+    "activity_facts": ACTIVITY_FACTS,
+}
+
+
+def apply_delivery(store: MartStore, delivery: Delivery, delivery_id: str, quarter: str = DEFAULT_QUARTER) -> None:
+    """Bring all stored marts up to date after one delivery.
+
+    An account, rep or deal replaces the stored one with its id, and a target
+    the one with its rep, office and quarter; activities are merged. Facts are
+    computed anew for the deals this touches: delivered ones, those of changed
+    accounts and reps, and those that gained or lost an activity. Attainment
+    and office performance are then derived from the stored deal fact.
+
+    Each table's new version carries ``delivery_id``, so a delivery that comes
+    again changes nothing, and one that was stopped goes on where it stood.
+    """
+    if store.has_tag("office_performance", delivery_id):
+        return
+    for name, schema in DELIVERED.items():
+        if not store.exists(name):
+            store.write(name, store.spark.createDataFrame([], schema), tag="empty")
+
+    touched = []
+    if delivery.accounts is not None:
+        rows = core.account_dimension(stage_accounts(delivery.accounts))
+        store.upsert("account_dimension", ACCOUNT_DIMENSION, rows, ["account_id"], delivery_id)
+        touched.append(("account_id", rows))
+    if delivery.salespeople is not None:
+        rows = core.salesperson_dimension(stage_salespeople(delivery.salespeople))
+        store.upsert("salesperson_dimension", SALESPERSON_DIMENSION, rows, ["salesperson_id"], delivery_id)
+        touched.append(("salesperson_id", rows))
+    if delivery.targets is not None:
+        store.upsert("stage_targets", STAGED_TARGETS, stage_targets(delivery.targets), attainment.TARGET_KEYS, delivery_id)
+    if delivery.opportunities is not None:
+        touched.append(("opportunity_id", upsert_deal_extract(store, delivery.opportunities, delivery_id)))
+    deals = store.read("stage_opportunities", STAGED_OPPORTUNITIES)
+    changed = [deals.join(rows.select(key), key, "left_semi").select("opportunity_id") for key, rows in touched]
+    if delivery.activities is not None:
+        changed.append(merge_activity_batch(store, delivery.activities, delivery_id).deal_ids())
+    if changed:
+        _refresh_facts(store, changed_deals(store, changed, delivery_id), delivery_id)
+
+    facts = store.read("opportunity_facts", OPPORTUNITY_FACTS)
+    if not store.has_tag("target_attainment", delivery_id):
+        targets = store.read("stage_targets", STAGED_TARGETS)
+        store.write("target_attainment", attainment.target_attainment(targets, facts), tag=delivery_id)
+    attained = store.read("target_attainment", MART_SCHEMAS["target_attainment"])
+    store.write("office_performance", attainment.office_performance(attained, facts, quarter), tag=delivery_id)
+
+
+def changed_deals(store: MartStore, changed: list[DataFrame], batch_id: str) -> DataFrame:
+    """The distinct deal ids of all frames in ``changed``, stored under
+    ``batch_id``, so that refreshing several facts finds them only once."""
+    names = [f"changed_deals_{i}" for i in range(len(changed))]
+    for name, ids in zip(names, changed):
+        if not store.has_tag(name, batch_id):
+            store.write(name, ids.select("opportunity_id").filter("opportunity_id is not null").distinct(), tag=batch_id)
+    paths = [store.current_path(name) for name in names]
+    return store.spark.read.schema("opportunity_id string").parquet(*paths).distinct()
+
+
+def _refresh_facts(store: MartStore, ids: DataFrame, delivery_id: str) -> None:
+    """Compute both facts anew for the deals in ``ids``."""
+    accounts = store.read("account_dimension", ACCOUNT_DIMENSION)
+    reps = store.read("salesperson_dimension", SALESPERSON_DIMENSION)
+    refresh_deal_facts(store, accounts, reps, ids, delivery_id)
+    deals = store.read("stage_opportunities", STAGED_OPPORTUNITIES).join(ids, "opportunity_id", "left_semi")
+    activities = store.read("stage_activities", STAGED_ACTIVITIES).join(ids, "opportunity_id", "left_semi")
+    fresh = core.activity_facts(activities, core.enrich_opportunities(deals, accounts, reps))
+    store.upsert("activity_facts", ACTIVITY_FACTS, fresh, ["activity_id"], delivery_id)

@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import time
 import uuid
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -88,16 +90,22 @@ class MartStore:
         ``tag`` names the change this version applies (such as a micro-batch
         id), so that a replayed change can be recognised and skipped.
         """
+        return self._write_version(name, [df], partition_by, tag)
+
+    def _write_version(self, name: str, parts: list[DataFrame], partition_by: tuple[str, ...], tag: str | None) -> str:
+        """Write ``parts`` one after another as one version. Readers see it
+        only once all are complete."""
         version = f"v{time.time_ns():020d}-{tag or uuid.uuid4().hex[:8]}"
         path = f"{self.root}/{name}/{version}"
-        if partition_by:
-            # Rows of a folder come together, small folders share a task, and a
-            # large one (the open deals' NULL close quarter) is split by size.
-            df = df.hint("rebalance", *partition_by)
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
+        for i, df in enumerate(parts):
+            if partition_by:
+                # Rows of a folder come together, small folders share a task, and a
+                # large one (the open deals' NULL close quarter) is split by size.
+                df = df.hint("rebalance", *partition_by)
+            writer = df.write.mode("append" if i else "errorifexists")
+            if partition_by:
+                writer = writer.partitionBy(*partition_by)
+            writer.parquet(path)
         marker, fs = self._fs(f"{self._marker_dir(name)}/{version}")
         fs.create(marker, False).close()
         return path
@@ -120,19 +128,15 @@ class MartStore:
             return False
         updates = updates.select(*schema.fieldNames())
         if self.exists(name):
-            current = self.read(name, schema)
-            gone = updates.select(*keys)
-            if remove is not None:
-                gone = gone.unionByName(remove.select(*keys))
-            gone = gone.distinct().select(*[F.col(k).alias(f"_gone_{k}") for k in keys])
-            cond = None
-            for k in keys:
-                c = current[k].eqNullSafe(gone[f"_gone_{k}"])
-                cond = c if cond is None else cond & c
-            merged = current.join(gone, cond, "left_anti").unionByName(updates)
+            kept = self.read(name, schema)
+            for gone in [updates] if remove is None else [updates, remove]:
+                gone = gone.select(*[F.col(k).alias(f"_gone_{k}") for k in keys]).distinct()
+                same = [kept[k].eqNullSafe(gone[f"_gone_{k}"]) for k in keys]
+                kept = kept.join(gone, reduce(and_, same), "left_anti")
+            parts = [kept, updates]
         else:
-            merged = updates
-        self.write(name, merged, partition_by, tag)
+            parts = [updates]
+        self._write_version(name, parts, partition_by, tag)
         return True
 
     def parts(self, name: str, without: str | None = None) -> dict[str, str]:

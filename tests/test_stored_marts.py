@@ -5,11 +5,11 @@ from __future__ import annotations
 import pytest
 
 from quotaflow.plans import jobs
-from quotaflow.plans.incremental import merge_activity_batch
+from quotaflow.plans.incremental import Delivery, apply_delivery, merge_activity_batch
 from quotaflow.schemas import MART_SCHEMAS
 from quotaflow.sources.marts import MartStore
 from tests.helpers import data_dir
-from tests.rows import raw_table
+from tests.rows import model, raw_table
 
 
 def test_marts_answer_sql_by_name(spark, tmp_path):
@@ -38,3 +38,37 @@ def test_a_merge_that_is_run_again_still_names_the_deal_an_activity_left(spark,
     for _ in range(2):
         merge = merge_activity_batch(store, batch("new", "2024-01-01"), "2")
         assert {r.opportunity_id for r in merge.deal_ids().collect()} == {"old", "new"}
+
+
+def test_deliveries_keep_every_mart_equal_to_a_full_build(spark, tmp_path):
+    store = MartStore(spark, str(tmp_path))
+    deal = {"opportunity_id": "d", "account_id": "a", "salesperson_id": "s", "created_date": "2026-01-05", "arr": "100", "type": "upsell"}
+    tables = {
+        "accounts": [{"account_id": "a"}, {"account_id": "b", "account_office": "Spain"}],
+        "salespeople": [{"salesperson_id": "s", "name": "Ada", "salesperson_office": "Spain"}],
+        "targets": [{"salesperson_id": "s", "account_office": "France", "target_quarter": "2026Q1", "quarter_target": "80"}],
+        "opportunities": [deal | {"status": "qualified"}, deal | {"opportunity_id": "e", "account_id": "b", "status": "created"}],
+        "activities": [{"activity_id": "x", "opportunity_id": "e", "activity_type": "call", "activity_date": "2026-02-02"}],
+    }
+    won = deal | {"status": "won", "closed_date": "2026-03-01"}
+    changes = [
+        {},
+        {"activities": [{"activity_id": "x", "opportunity_id": "d", "activity_type": "call", "activity_date": "2026-01-09"}]},
+        {"opportunities": [won]},
+        {"accounts": [{"account_id": "a", "account_office": "France"}]},
+    ]
+    keys = {"accounts": "account_id", "opportunities": "opportunity_id", "activities": "activity_id"}
+    for i, change in enumerate(changes):
+        for name, rows in change.items():
+            new = {r[keys[name]] for r in rows}
+            tables[name] = [r for r in tables[name] if r[keys[name]] not in new] + rows
+        delivered = Delivery(**{name: raw_table(spark, name, rows) for name, rows in (change or tables).items()})
+        apply_delivery(store, delivered, str(i), "2026Q1")
+        built = model(spark, **tables)
+        for name, schema in MART_SCHEMAS.items():
+            want = built.office_performance("2026Q1") if name == "office_performance" else getattr(built, name)
+            assert sorted(store.read(name, schema).collect(), key=repr) == sorted(want.select(*schema.fieldNames()).collect(), key=repr), (i, name)
+    assert store.read("target_attainment", MART_SCHEMAS["target_attainment"]).first().won_arr == 100
+    versions = {name: store.versions(name) for name in MART_SCHEMAS}
+    apply_delivery(store, delivered, str(i), "2026Q1")
+    assert versions == {name: store.versions(name) for name in MART_SCHEMAS}
