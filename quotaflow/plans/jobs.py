@@ -2,7 +2,8 @@
 extracts under ``tables_dir`` and returns the query's DataFrame.
 
 Queries that take a quarter default to DEFAULT_QUARTER; the rep of the funnel
-report defaults to the shared inside-sales desk.
+report defaults to the shared inside-sales desk. Reports given a ``mart_root``
+read the marts stored there and leave the extracts alone.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from quotaflow.operators import (
 )
 from quotaflow.plans.dashboards import SOURCE_MARTS, build_dashboard_datasets as dashboard_datasets, stack_datasets
 from quotaflow.plans.build import MART_PARTITIONING, refresh_marts as run_refresh
-from quotaflow.plans.relations import SalesModel
+from quotaflow.plans.relations import SalesModel, StoredMarts
 from quotaflow.schemas import MART_SCHEMAS, OPPORTUNITY_FACTS, QUALITY_REPORT
 from quotaflow.sources.csv import load_csv_tables
 from quotaflow.sources.marts import MartStore, default_work_root
@@ -30,6 +31,12 @@ def _model(spark: SparkSession, tables_dir: str) -> SalesModel:
     return SalesModel.from_dir(spark, tables_dir)
 
 
+def _marts(spark: SparkSession, tables_dir: str, mart_root: str | None) -> SalesModel:
+    """What a report is made from: the marts stored in ``mart_root``, or
+    without one, marts composed from the raw extracts."""
+    return StoredMarts(MartStore(spark, mart_root)) if mart_root else _model(spark, tables_dir)
+
+
 def mart_store(spark: SparkSession, tables_dir: str, mart_root: str | None = None) -> MartStore:
     """The mart folder: ``mart_root``, or one for these tables under the
     session's ``spark.checkpoint.dir``."""
@@ -103,44 +110,44 @@ def salesperson_dimension(spark: SparkSession, tables_dir: str, mart_root: str |
     return _stored(spark, tables_dir, "salesperson_dimension", _model(spark, tables_dir).salesperson_dimension, mart_root)
 
 
-def office_performance_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    m = _model(spark, tables_dir)
+def office_performance_history(spark: SparkSession, tables_dir: str, mart_root: str | None = None) -> DataFrame:
+    m = _marts(spark, tables_dir, mart_root)
     return attainment.office_performance_history(m.target_attainment, m.opportunity_facts)
 
 
-def attainment_review(spark: SparkSession, tables_dir: str, quarter: str = DEFAULT_QUARTER) -> DataFrame:
-    m = _model(spark, tables_dir)
+def attainment_review(spark: SparkSession, tables_dir: str, quarter: str = DEFAULT_QUARTER, mart_root: str | None = None) -> DataFrame:
+    m = _marts(spark, tables_dir, mart_root)
     return attainment.attainment_review(m.target_attainment, m.salesperson_dimension, quarter)
 
 
-def root_cause_drivers(spark: SparkSession, tables_dir: str, quarter: str = DEFAULT_QUARTER) -> DataFrame:
-    return attainment.root_cause_drivers(_model(spark, tables_dir).opportunity_facts, quarter)
+def root_cause_drivers(spark: SparkSession, tables_dir: str, quarter: str = DEFAULT_QUARTER, mart_root: str | None = None) -> DataFrame:
+    return attainment.root_cause_drivers(_marts(spark, tables_dir, mart_root).opportunity_facts, quarter)
 
 
-def office_attainment_report(spark: SparkSession, tables_dir: str, quarter: str = DEFAULT_QUARTER) -> DataFrame:
-    return reports.office_attainment_report(_model(spark, tables_dir).office_performance(quarter))
+def office_attainment_report(spark: SparkSession, tables_dir: str, quarter: str = DEFAULT_QUARTER, mart_root: str | None = None) -> DataFrame:
+    return reports.office_attainment_report(_marts(spark, tables_dir, mart_root).office_performance(quarter))
 
 
-def office_revenue_mix_report(spark: SparkSession, tables_dir: str, quarter: str = DEFAULT_QUARTER) -> DataFrame:
-    return reports.office_revenue_mix_report(_model(spark, tables_dir).office_performance(quarter))
+def office_revenue_mix_report(spark: SparkSession, tables_dir: str, quarter: str = DEFAULT_QUARTER, mart_root: str | None = None) -> DataFrame:
+    return reports.office_revenue_mix_report(_marts(spark, tables_dir, mart_root).office_performance(quarter))
 
 
 def salesperson_attainment_report(
-    spark: SparkSession, tables_dir: str, quarter: str = DEFAULT_QUARTER
+    spark: SparkSession, tables_dir: str, quarter: str = DEFAULT_QUARTER, mart_root: str | None = None
 ) -> DataFrame:
-    m = _model(spark, tables_dir)
+    m = _marts(spark, tables_dir, mart_root)
     return reports.salesperson_attainment_report(m.target_attainment, m.salesperson_dimension, quarter)
 
 
-def salesperson_drivers_report(spark: SparkSession, tables_dir: str, quarter: str = DEFAULT_QUARTER) -> DataFrame:
-    m = _model(spark, tables_dir)
+def salesperson_drivers_report(spark: SparkSession, tables_dir: str, quarter: str = DEFAULT_QUARTER, mart_root: str | None = None) -> DataFrame:
+    m = _marts(spark, tables_dir, mart_root)
     return reports.salesperson_drivers_report(m.opportunity_facts, m.salesperson_dimension, quarter)
 
 
 def rep_status_funnel_report(
-    spark: SparkSession, tables_dir: str, salesperson_id: str = DEFAULT_FUNNEL_REP, quarter: str = DEFAULT_QUARTER
+    spark: SparkSession, tables_dir: str, salesperson_id: str = DEFAULT_FUNNEL_REP, quarter: str = DEFAULT_QUARTER, mart_root: str | None = None
 ) -> DataFrame:
-    return reports.rep_status_funnel_report(_model(spark, tables_dir).enrich_opportunities, salesperson_id, quarter)
+    return reports.rep_status_funnel_report(_marts(spark, tables_dir, mart_root).enrich_opportunities, salesperson_id, quarter)
 
 
 def pipeline_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -162,8 +169,8 @@ def rep_activity_cadence(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.rep_activity_cadence(m.stage_activities, m.enrich_opportunities)
 
 
-def rep_target_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return attainment.rep_target_streaks(_model(spark, tables_dir).target_attainment)
+def rep_target_streaks(spark: SparkSession, tables_dir: str, mart_root: str | None = None) -> DataFrame:
+    return attainment.rep_target_streaks(_marts(spark, tables_dir, mart_root).target_attainment)
 
 
 def uncredited_wins(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -185,8 +192,8 @@ def unparsed_dates(spark: SparkSession, tables_dir: str, mart_root: str | None =
     return store.read("unparsed_dates", found.schema)
 
 
-def pipeline_waterfall(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return pipeline.pipeline_waterfall(_model(spark, tables_dir).enrich_opportunities)
+def pipeline_waterfall(spark: SparkSession, tables_dir: str, mart_root: str | None = None) -> DataFrame:
+    return pipeline.pipeline_waterfall(_marts(spark, tables_dir, mart_root).enrich_opportunities)
 
 
 def won_arr_by_activity_type(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -194,8 +201,8 @@ def won_arr_by_activity_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pipeline.won_arr_by_activity_type(m.enrich_opportunities, m.stage_activities)
 
 
-def missed_target_diagnosis(spark: SparkSession, tables_dir: str, quarter: str = DEFAULT_QUARTER) -> DataFrame:
-    m = _model(spark, tables_dir)
+def missed_target_diagnosis(spark: SparkSession, tables_dir: str, quarter: str = DEFAULT_QUARTER, mart_root: str | None = None) -> DataFrame:
+    m = _marts(spark, tables_dir, mart_root)
     return pipeline.missed_target_diagnosis(m.target_attainment, m.opportunity_facts, m.salesperson_dimension, quarter)
 
 

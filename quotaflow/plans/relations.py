@@ -12,6 +12,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from quotaflow.operators import attainment, core, staging
+from quotaflow.schemas import MART_SCHEMAS
+from quotaflow.sources.marts import MartStore
 from quotaflow.sources.raw import RawTables, load_raw_tables
 
 
@@ -91,3 +93,31 @@ class SalesModel:
 
     def office_performance(self, quarter: str) -> DataFrame:
         return attainment.office_performance(self.target_attainment, self.opportunity_facts, quarter)
+
+
+class StoredMarts(SalesModel):
+    """The marts of a store, for reports that read them instead of building
+    them from the raw extracts. A mart that isn't stored is an error."""
+
+    def __init__(self, store: MartStore):
+        self.store = store
+
+    def _read(self, name: str) -> DataFrame:
+        return self.store.read(name, MART_SCHEMAS[name])
+
+    @cached_property
+    def salesperson_dimension(self) -> DataFrame:
+        return self._read("salesperson_dimension")
+
+    @cached_property
+    def opportunity_facts(self) -> DataFrame:
+        return self._read("opportunity_facts")
+
+    @cached_property
+    def target_attainment(self) -> DataFrame:
+        return self._read("target_attainment")
+
+    @property
+    def enrich_opportunities(self) -> DataFrame:
+        """The deal fact, which holds all columns of the enriched deals."""
+        return self.opportunity_facts

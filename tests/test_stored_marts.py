@@ -25,6 +25,18 @@ def test_marts_answer_sql_by_name(spark, tmp_path):
     assert count == jobs.stage_activities(spark, tables).count()
 
 
+def test_reports_from_stored_marts_equal_those_from_the_extracts(spark, tmp_path):
+    tables, root = data_dir("sf0.001"), str(tmp_path / "marts")
+    for name in ("salesperson_dimension", "opportunity_facts", "target_attainment"):
+        getattr(jobs, name)(spark, tables, mart_root=root)
+    for report in (
+        jobs.attainment_review, jobs.root_cause_drivers, jobs.office_revenue_mix_report, jobs.salesperson_attainment_report,
+        jobs.salesperson_drivers_report, jobs.rep_status_funnel_report, jobs.missed_target_diagnosis, jobs.pipeline_waterfall,
+    ):
+        stored = report(spark, "no/extracts", mart_root=root).collect()
+        assert stored and sorted(stored, key=repr) == sorted(report(spark, tables).collect(), key=repr), report.__name__
+
+
 def test_published_views_count_their_rows(spark):
     tables = data_dir("sf0.001")
     assert jobs.publish_views(spark, tables).count() == 7
