@@ -54,6 +54,16 @@ def target_attainment(targets: DataFrame, facts: DataFrame) -> DataFrame:
     return out.select(*TARGET_ATTAINMENT.fieldNames())
 
 
+def _deal_events(facts: DataFrame) -> DataFrame:
+    """A row for the quarter in which each valid deal was created and one for
+    that in which it closes, so both are counted in one pass over the deals.
+    Only the latter carries the deal's outcome."""
+    quarters = {"closed_quarter": True, "created_quarter": False}
+    events = F.array(*[F.struct(F.col(c).alias("quarter"), F.lit(closing).alias("closing")) for c, closing in quarters.items()])
+    rows = facts.filter("is_valid_account").select("*", F.inline(events)).filter("quarter is not null")
+    return rows.withColumns({c: F.when(F.col("closing"), F.col(c)) for c in ("is_won", "is_closed", "status")})
+
+
 def _office_rows(attainment: DataFrame, facts: DataFrame) -> DataFrame:
     """Office performance per (quarter, office) for every quarter present in
     ``attainment``; callers pre-filter inputs to restrict quarters."""
@@ -65,15 +75,13 @@ def _office_rows(attainment: DataFrame, facts: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("salespeople_with_target"),
         F.count_if(F.col("is_target_met")).alias("salespeople_on_target"),
     )
-    valid = facts.filter(F.col("is_valid_account"))
-    closed = valid.groupBy(F.col("closed_quarter").alias("quarter"), "account_office").agg(*closing_aggregates())
-    closed = closed.select("quarter", "account_office", "closed_deals", "won_deals", "lost_deals",
-                           *[c.alias(n) for n, c in closing_metrics().items()])
-    created = valid.groupBy(F.col("created_quarter").alias("quarter"), "account_office").agg(
-        F.count(F.lit(1)).alias("opportunities_created")
+    deals = _deal_events(facts).groupBy("quarter", "account_office").agg(
+        *closing_aggregates(), F.count_if("closing").alias("_closings"), F.count_if(~F.col("closing")).alias("_created")
     )
-    keys = ["quarter", "account_office"]
-    joined = att.join(closed, keys, "left").join(created, keys, "left")
+    counts = [F.when(F.col("_closings") > 0, F.col(c)).alias(c) for c in ("closed_deals", "won_deals", "lost_deals")]
+    created = F.nullif("_created", F.lit(0)).alias("opportunities_created")
+    deals = deals.select("quarter", "account_office", *counts, *[c.alias(n) for n, c in closing_metrics().items()], created)
+    joined = att.join(deals, ["quarter", "account_office"], "left")
     metrics = attainment_metrics("won_arr", "quarter_target")
     cols = [F.col("quarter")]
     for name in OFFICE_PERFORMANCE.fieldNames():
