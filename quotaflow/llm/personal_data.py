@@ -17,11 +17,39 @@ EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Z
 IP = r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
-#: Patterns of the kinds that need evidence: international account numbers,
-#: and phone numbers written without a country code.
-IBAN = r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])"
+#: Patterns of the kinds that need evidence: the country and check digits that
+#: begin an international account number, and phone numbers without a country code.
+IBAN = r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?=\x20?[A-Z0-9]{4})"
 LOCAL_PHONE = r"(?<![0-9+().-]|[0-9+().-]\x20)(?:\([0-9]{3}\)\x20?|[0-9]{3}[.\x20-])[0-9]{3}[.\x20-][0-9]{4}(?![0-9-])"
 
+#: Countries by the number of characters of their account numbers.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "AO CV GW LY MZ PT ST",
+    26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA",
+    30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+
+
+def _account_number() -> str:
+    """Pattern of a whole account number at the start of a text, in groups of
+    four or without spaces. A word after it is not taken for its next group;
+    only countries without a known length take all groups that follow."""
+    known = []
+    for length, countries in IBAN_LENGTHS.items():
+        groups, rest = divmod(length - 4, 4)
+        last = rf"\x20?[A-Z0-9]{{{rest}}}" if rest else ""
+        known.append(rf"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?:\x20?[A-Z0-9]{{4}}){{{groups}}}{last}")
+    other = rf"(?!{'|'.join(IBAN_LENGTHS.values()).replace(' ', '|')})[A-Z]{{2}}[0-9]{{2}}(?:\x20?[A-Z0-9]{{4}}){{2,7}}(?:\x20?[A-Z0-9]{{1,3}})?"
+    return rf"^(?:{'|'.join([*known, other])})(?![A-Za-z0-9])"
+
+
+WHOLE_IBAN = _account_number()
+#: Characters that decide about an account number: those of the longest with
+#: its spaces, and the one after it.
+IBAN_REACH = 44
+
 #: Words that make a kind likelier when they stand near a span.
 CONTEXT = {
     "email": "mail|contact|kontakt|correo|courriel",
@@ -117,9 +145,19 @@ KINDS = {
 ALWAYS = ("email", "ip", "card", "phone")
 
 
+def _whole_account_number(text: Column, m: Column) -> Column:
+    """The match of an account number's beginning, extended to all of it;
+    empty if none stands there."""
+    value = F.regexp_extract(F.substring(text, m["start"] + 1, F.lit(IBAN_REACH)), WHOLE_IBAN, 0)
+    return F.struct(m["start"].alias("start"), (m["start"] + F.length(value)).alias("end"), value.alias("value"))
+
+
 def _spans(kind: str, text: Column) -> Column:
     pattern, possible = KINDS[kind]
-    valid = F.filter(matches(text, pattern), lambda m: _valid(kind, m["value"]))
+    found = matches(text, pattern)
+    if kind == "iban":
+        found = F.transform(found, lambda m: _whole_account_number(text, m))
+    valid = F.filter(found, lambda m: _valid(kind, m["value"]))
 
     def scored(m: Column) -> Column:
         begin = F.greatest(m["start"] - NEARBY, F.lit(0))

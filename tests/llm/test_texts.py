@@ -50,6 +50,18 @@ def test_evidence_and_masking(spark):
     assert got == {1: ("IBAN <iban>, not GB83 WEST 1234 5698 7654 32; call <local_phone> or write <email>", 7), 2: (None, 8), 3: ("code 555-123-4567", 9)}
 
 
+def test_account_numbers_end_where_their_country_says(spark):
+    # Invented sentences around the sample numbers that countries publish.
+    numbers = ["BE71 0961 2345 6769", "ES91 2100 0418 4502 0005 1332", "AT611904300234573201", "SE45 5000 0000 0583 9825 7466", "DE89 3704 0044 0532 0130 00", "NO93 8601 1117 947", "MT84 MALT 0110 0001 2345 MTLC AST0 01S"]
+    after = ["", " BIC: X", " BIC X", " EUR 2024 PAID", ", 12", " BE71 0961 2345 6769"]
+    texts = [f"IBAN {before}{number}{rest}" for number in numbers for rest in after for before in ("", "AB12 3456 7890 ")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for row in find_personal_data(docs).collect():
+        want = [n for n in numbers if n in row.text]
+        got = [row.text[s.start : s.end] for s in row.spans if s.kind == "iban"]
+        assert sorted(set(got)) == sorted(want) and len(got) == sum(row.text.count(n) for n in want), row.text
+
+
 def test_benchmark_passages_equal_all_windows(spark):
     pick, words = random.Random(5), ["a", "b", "C", "d1", "é", "É", "the"]
     docs = [(i, " ".join(pick.choices(words, k=pick.randint(0, 40)))) for i in range(300)] + [(300, None), (None, "a b c d1 é the a b c d1 é the")]
