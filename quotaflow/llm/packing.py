@@ -15,7 +15,8 @@ PIECES = "start long, length long, doc_tokens long, sequence_id long, offset lon
 
 
 class OpenWindows:
-    """Sequences with room left, found by the room they have.
+    """Sequences with room left, found by the room they have; ``room`` is that
+    of all together.
 
     The leaves of the segment tree count the open windows of each remaining
     capacity; the tightest window for a piece is the first leaf with one at or
@@ -23,11 +24,12 @@ class OpenWindows:
     """
 
     def __init__(self, capacity: int) -> None:
-        self.capacity, self.leaves = capacity, 1 << capacity.bit_length()
+        self.capacity, self.leaves, self.room = capacity, 1 << capacity.bit_length(), 0
         self.tree = [0] * (2 * self.leaves)
         self.windows: list[list[int]] = [[] for _ in range(capacity + 1)]
 
     def _count(self, room: int, change: int) -> None:
+        self.room += room * change
         node = room + self.leaves
         while node:
             self.tree[node] += change
@@ -65,6 +67,9 @@ class OpenWindows:
         return self.windows[room].pop(), room
 
 
+Piece = tuple[int, int, int, int, int]
+
+
 class Packer:
     """Places pieces of documents, keeping windows open from batch to batch."""
 
@@ -75,35 +80,53 @@ class Packer:
         self.next += 1
         return self.next - 1
 
-    def place(self, counts: np.ndarray) -> list[tuple[int, int, int, int, int]]:
+    def place(self, counts: np.ndarray) -> list[Piece]:
         """(document, start, length, sequence, offset) of each piece of
         documents with these token counts.
 
         Overlong documents are first cut into full windows. Then the rest goes
-        by decreasing length, each piece to the tightest window that holds it.
-        A piece that no open window holds is cut over those with most room as
-        long as they are half empty, and only then opens a new one.
+        by decreasing length, each piece to the tightest window that holds it,
+        or else to a new one. While the open windows have room for the contents
+        of a whole one, the emptiest new window is given up and its pieces are
+        cut over the others. So all calls together leave less than one window
+        of padding.
         """
         size, placed = self.capacity, []
         for doc in np.flatnonzero(counts >= size).tolist():
             placed += [(doc, start, size, self._new(), 0) for start in range(0, int(counts[doc]) // size * size, size)]
-        rest = counts % size
+        rest, new = counts % size, {}
         for doc in np.argsort(-rest, kind="stable").tolist():
             length = int(rest[doc])
-            start = int(counts[doc]) - length
+            if length:
+                window, room = self.open.take(length) or (self._new(), size)
+                if room == size:
+                    new[window] = []
+                new.get(window, placed).append((doc, int(counts[doc]) - length, length, window, size - room))
+                self.open.put(window, room - length)
+        while self.open.room >= size:
+            self._spread(new.pop(self._emptiest(new)), new, placed)
+        return placed + [piece for pieces in new.values() for piece in pieces]
+
+    def _emptiest(self, new: dict[int, list[Piece]]) -> int:
+        """Takes the window with the most room among those in ``new``."""
+        older = []
+        window, room = self.open.largest()
+        while window not in new:
+            older.append((window, room))
+            window, room = self.open.largest()
+        for found in older:
+            self.open.put(*found)
+        return window
+
+    def _spread(self, pieces: list[Piece], new: dict[int, list[Piece]], placed: list[Piece]) -> None:
+        """Places pieces in open windows, cut where none holds them whole."""
+        for doc, start, length, _, _ in pieces:
             while length:
-                window, room = self.open.take(length) or (None, 0)
-                if window is None:
-                    window, room = self.open.largest() or (None, 0)
-                    if window is None or room < size // 2:
-                        if window is not None:
-                            self.open.put(window, room)
-                        window, room = self._new(), size
+                window, room = self.open.take(length) or self.open.largest()
                 part = min(length, room)
-                placed.append((doc, start, part, window, size - room))
+                new.get(window, placed).append((doc, start, part, window, self.capacity - room))
                 self.open.put(window, room - part)
                 start, length = start + part, length - part
-        return placed
 
 
 def pack(docs: DataFrame, model: str, end_id: int, length: int = 2048) -> DataFrame:

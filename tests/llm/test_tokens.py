@@ -75,6 +75,24 @@ def test_packing_takes_the_tightest_window():
     assert placed == {0: (0, 0), 1: (1, 0), 2: (1, 6), 3: (0, 7)}
 
 
+def test_packing_leaves_less_than_one_window_of_padding():
+    pick = np.random.default_rng(6)
+    batches = [np.full(300, 1100), np.full(7, 1100), pick.integers(1, 5000, 400), np.full(50, 1025), np.array([2047]), np.full(90, 1500)]
+    packer, ends, used = Packer(2048, 0), {}, 0
+    for counts in batches:
+        pieces: dict[int, list] = {}
+        for doc, start, length, window, offset in packer.place(counts):
+            pieces.setdefault(doc, []).append((start, length))
+            ends.setdefault(window, []).append((offset, offset + length))
+        for doc, count in enumerate(counts.tolist()):
+            at = np.cumsum([0, *(n for _, n in sorted(pieces[doc]))]).tolist()
+            assert [start for start, _ in sorted(pieces[doc])] == at[:-1] and at[-1] == count
+        used += int(counts.sum())
+        assert 0 <= 2048 * len(ends) - used < 2048
+    for spans in ends.values():
+        assert [a for a, _ in sorted(spans)] == [0, *(b for _, b in sorted(spans))][:-1] and max(spans)[1] <= 2048
+
+
 def test_empty_table(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     model = jobs.tokenizer_model("byte_bpe_50k.json")
