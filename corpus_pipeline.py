@@ -27,11 +27,18 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group that shares 80 % of its
-    five-word shingles. Rows without an id stay; rows that share one stay or
-    go together."""
-    copies = near_duplicates(docs, width=5, percent=80).filter("not kept").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """All documents but the copies: of each group that shares 80 % of its
+    five-word shingles, the one with the smallest id stays, or the first row
+    of that id. A document without an id stays only if all of its group lack one."""
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    found = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), width=5, percent=80)
+    members = found.select(F.col("doc_id").alias("_row"), F.col("component_id").alias("_group")).join(rows.select("_row", "doc_id"), "_row")
+    members = stored(members, "members")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    first = members.groupBy("_group").agg(F.min(order)["_row"].alias("_first"), F.count(F.lit(1)).alias("n")).filter("n > 1")
+    first = stored(first.select("_group", "_first"), "first-rows")
+    copies = members.join(first, "_group").filter("_row != _first").select("_row")
+    return rows.join(copies, "_row", "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -102,6 +102,15 @@ def test_quality_on_held_out_labels(spark):
     assert len(scores) > 50 and right >= 0.95 and all(0 <= r.score <= 1 for r in scores)
 
 
+def test_one_document_of_each_group_of_copies_stays(spark):
+    # Made-up texts; ids repeat and are missing.
+    a, b, c, d = (" ".join(f"{letter}{i}" for i in range(30)) for letter in "abcd")
+    rows = [(5, a), (5, a), (3, a), (5, b), (None, c), (None, c), (None, b), (7, d), (7, d), (8, None), (8, None), (None, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(3, a), (5, b), (None, c), (7, d), (8, None), (8, None), (None, "")], key=str)
+
+
 def test_pipeline_stages_keep_columns_and_pack_what_is_left(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     docs = jobs.table(spark, folder, "documents")
