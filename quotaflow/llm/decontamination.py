@@ -1,9 +1,10 @@
 """Benchmark passages in training documents, found by a positional index.
 
 The index holds the places of the terms that matter: for each run of words of a
-benchmark item, its two rarest terms. Their lists are shifted by the terms'
-places in the item and intersected. Where both fall on the same place, the full
-wording decides between an exact match and one that is only close.
+benchmark item, the two rarest terms that occur in documents. Their lists are
+shifted by the terms' places in the item and intersected. Where both fall on the
+same place, the full wording decides between an exact match and one that is only
+close.
 """
 
 from __future__ import annotations
@@ -59,7 +60,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, length: int =
     first, last = F.greatest(F.lit(0), F.col("shift") - length + 1), F.greatest(F.lit(0), F.least("shift", F.col("size") - length))
     runs = rated.select("item_key", "shift", "term", "count", "size", F.explode(F.sequence(first, last)).alias("run"))
     runs = runs.groupBy("item_key", "run", "size").agg(F.array_sort(F.collect_list(F.struct("count", "term", "shift"))).alias("found"))
-    runs = runs.filter(F.size("found") == F.least("size", F.lit(length)))  # else a term occurs in no document
+    runs = runs.filter(F.size("found") >= F.least("size", F.lit(RAREST)))  # terms that occur in no document aren't among them
     rarest = runs.select("item_key", "run", F.slice("found", 1, RAREST).alias("rarest"))
     rarest = stored(rarest, "rarest-terms")
 

@@ -82,6 +82,15 @@ def test_benchmark_passages_equal_all_windows(spark):
     assert sorted(got, key=str) == sorted(want, key=str)
 
 
+def test_close_copies_are_near_items_though_a_word_is_in_no_document(spark):
+    # Made-up texts: the copy has another name in every run of ten words.
+    item = "on a cold day Anna walked over the old bridge to see Anna at the mill near town"
+    docs = spark.createDataFrame([(1, item.replace("Anna", "Berta")), (2, "a cold mill on the old day")], "doc_id long, text string")
+    items = spark.createDataFrame([("x", item), ("y", "Anna town"), ("z", "Anna")], "item_id string, text string")
+    got = {r.doc_id: (r["items"], r.near_items) for r in find_benchmark_passages(docs, items).collect()}
+    assert got == {1: ([], ["x"]), 2: ([], [])}
+
+
 def test_archive_round_trip(spark):
     body = "é" * 60
     rows = [(1, "http://a.b/x?q=1", body), (2, "http://a.b/x?q=1#top", body), (3, None, "short"), (4, "https://www.B.c/\n", "short"), (5, "not a url", None), (6, "http://ü.de/ü", body)]
