@@ -175,11 +175,13 @@ def changed_deals(store: MartStore, changed: list[DataFrame], batch_id: str) ->
 
 
 def _refresh_facts(store: MartStore, ids: DataFrame, delivery_id: str) -> None:
-    """Compute both facts anew for the deals in ``ids``."""
+    """Compute both facts anew for the deals in ``ids``, and those of
+    activities without a deal, which no deal leads to."""
     accounts = store.read("account_dimension", ACCOUNT_DIMENSION)
     reps = store.read("salesperson_dimension", SALESPERSON_DIMENSION)
     refresh_deal_facts(store, accounts, reps, ids, delivery_id)
     deals = store.read("stage_opportunities", STAGED_OPPORTUNITIES).join(ids, "opportunity_id", "left_semi")
-    activities = store.read("stage_activities", STAGED_ACTIVITIES).join(ids, "opportunity_id", "left_semi")
+    marked = store.read("stage_activities", STAGED_ACTIVITIES).join(ids.withColumn("_changed", F.lit(True)), "opportunity_id", "left")
+    activities = marked.filter("_changed or opportunity_id is null").select(*STAGED_ACTIVITIES.fieldNames())
     fresh = core.activity_facts(activities, core.enrich_opportunities(deals, accounts, reps))
     store.upsert("activity_facts", ACTIVITY_FACTS, fresh, ["activity_id"], delivery_id)

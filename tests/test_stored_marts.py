@@ -52,6 +52,15 @@ def test_a_merge_that_is_run_again_still_names_the_deal_an_activity_left(spark,
         assert {r.opportunity_id for r in merge.deal_ids().collect()} == {"old", "new"}
 
 
+def test_deliveries_keep_facts_of_activities_without_a_deal(spark, tmp_path):
+    store = MartStore(spark, str(tmp_path))
+    batch = lambda deal, name, day: Delivery(activities=raw_table(spark, "activities", [{"activity_id": name, "opportunity_id": deal, "activity_date": day}]))
+    for i, delivery in enumerate([batch(None, "a", "2026-01-02"), batch("d", "b", "2026-01-03"), batch(None, "b", "2026-01-01")]):
+        apply_delivery(store, delivery, str(i), "2026Q1")
+    facts = store.read("activity_facts", MART_SCHEMAS["activity_facts"]).collect()
+    assert sorted((r.activity_id, r.opportunity_id) for r in facts) == [("a", None), ("b", None)]
+
+
 def test_deliveries_keep_every_mart_equal_to_a_full_build(spark, tmp_path):
     store = MartStore(spark, str(tmp_path))
     deal = {"opportunity_id": "d", "account_id": "a", "salesperson_id": "s", "created_date": "2026-01-05", "arr": "100", "type": "upsell"}
