@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,8 @@ from quotaflow.operators.components import connected_components
 BLOCK = 512
 #: Chance that a pair just at the threshold shares no table.
 MISSED = 0.001
+#: Numbers of dimensions whose hyperplanes a task keeps at a time.
+PLANES_KEPT = 16
 
 
 def table_sizes(vectors: int, threshold: float) -> tuple[int, int]:
@@ -60,12 +63,13 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93) -> DataF
     vectors = vectors.withColumn("usable", F.coalesce(F.expr(usable), F.lit(False)))
     nodes = vectors.filter("usable and vec_id is not null").groupBy("label", "embedding").agg(F.min("vec_id").alias("node"), F.count(F.lit(1)).alias("weight"))
     nodes = stored(nodes, "vectors")
-    dims = [r[0] for r in nodes.select(F.size("embedding")).distinct().limit(100).collect()]
     signs, tables = table_sizes(nodes.count(), threshold)
-    seeds = {d: np.random.default_rng(d).standard_normal((d, signs * tables)) for d in dims}
-    planes = spark.sparkContext.broadcast(seeds)
 
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        @lru_cache(PLANES_KEPT)
+        def planes(d: int) -> np.ndarray:
+            return np.random.default_rng(d).standard_normal((d, signs * tables))  # the same in every task
+
         for batch in batches:
             codes = np.zeros((batch.num_rows, tables), np.int32)
             values, sizes = batch["embedding"].flatten().to_numpy(), np.diff(batch["embedding"].offsets.to_numpy())
@@ -73,7 +77,7 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93) -> DataF
             for d in np.unique(sizes):
                 rows = np.flatnonzero(sizes == d)
                 x = values[(ends[rows] - d)[:, None] + np.arange(d)].astype(np.float64)
-                bits = (x @ planes.value[d] > 0).reshape(len(rows), tables, signs)
+                bits = (x @ planes(int(d)) > 0).reshape(len(rows), tables, signs)
                 codes[rows] = bits @ (1 << np.arange(signs))
             lists = pa.ListArray.from_arrays(pa.array(np.arange(batch.num_rows + 1) * tables, pa.int32()), pa.array(codes.ravel()))
             yield pa.record_batch([*batch.columns, lists], [*batch.schema.names, "codes"])

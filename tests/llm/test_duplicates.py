@@ -79,6 +79,12 @@ def test_vectors_equal_all_pairs(spark):
     assert got == [(i, counts[i], part[i], part[i] == i) for i in range(len(rows))]
 
 
+def test_vectors_of_many_lengths(spark):
+    rows = [(2 * d + i, [1.0] * d, 1) for d in range(1, 131) for i in (0, 1)]
+    got = near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert sorted(map(tuple, got)) == [(v, 1, v - v % 2, v % 2 == 0) for v, _, _ in rows]
+
+
 def test_components_of_a_long_path(spark, tmp_path):
     path = spark.range(500).selectExpr("id as a", "id + 1 as b").union(spark.createDataFrame([(900, 901), (7, 7), (None, 3)], "a long, b long"))
     got = dict(connected_components(path, str(tmp_path)).collect())
