@@ -10,7 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotaflow.llm import embeddings, minhash, packing, passages, quality, token_counts, token_files, warc
+from quotaflow.llm.collocations import collocations
 from quotaflow.llm.decontamination import find_benchmark_passages
+from quotaflow.llm.fill_in_middle import fill_in_middle, restored
 from quotaflow.llm.personal_data import ALWAYS, find_personal_data
 
 #: Tokens of a training sequence.
@@ -106,3 +108,15 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality scores of all documents."""
     scores = quality.quality_scores(table(spark, tables_dir, "documents"), quality_model(spark, tables_dir))
     return scores.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def fill_in_middle_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents rearranged for learning to fill in the middle, and what each is turned back into."""
+    changed = fill_in_middle(table(spark, tables_dir, "documents"))
+    digests = {"output_sha256": F.col("output"), "restored_sha256": restored(F.col("output"), F.col("form"))}
+    return changed.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *[F.sha2(text.cast("binary"), 256).alias(name) for name, text in digests.items()])
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Phrases of each language whose words belong together."""
+    return collocations(table(spark, tables_dir, "documents"))

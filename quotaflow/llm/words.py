@@ -37,7 +37,7 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _spans(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Polynomial hash of each span of ``values``, wherever it stands."""
     up, down = _grown(len(values) + 1)
     total = np.zeros(len(values) + 1, np.uint64)
@@ -68,7 +68,7 @@ def word_hashes(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.nd
     table, hashes, i = _BYTES[_LOWER] if lower else _BYTES, [np.zeros(0, np.uint64)], 0
     while i < len(starts):
         j = max(i + 1, int(np.searchsorted(ends, starts[i] + CHUNK)))
-        hashes.append(_spans(table[data[starts[i] : ends[j - 1]]], starts[i:j] - starts[i], ends[i:j] - starts[i]))
+        hashes.append(span_hashes(table[data[starts[i] : ends[j - 1]]], starts[i:j] - starts[i], ends[i:j] - starts[i]))
         i = j
     return np.concatenate(hashes), np.searchsorted(starts, offsets)
 
@@ -78,4 +78,4 @@ def run_hashes(words: np.ndarray, length: int) -> np.ndarray:
     if len(words) < length:
         return np.zeros(0, np.uint64)
     starts = np.arange(len(words) - length + 1)
-    return _spans(words, starts, starts + length)
+    return span_hashes(words, starts, starts + length)
