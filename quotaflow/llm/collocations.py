@@ -4,8 +4,8 @@ Only the longest window of words that starts at each place is counted, with
 nulls after the end of its piece of text. The count of a shorter phrase is the
 sum over all windows it begins, which ROLLUP gives for all lengths at once.
 
-A first pass counts hashes of words and pairs. A window is cut before a pair
-that is too rare, since no phrase to be found goes on there. That leaves far
+A first pass counts hashes of two and of three words. A window is cut where
+these are too rare, since no phrase to be found goes on there. That leaves far
 fewer different windows and loses no phrase, as counts of hashes are never too low.
 """
 
@@ -28,7 +28,7 @@ from quotaflow.llm.workspace import file_system, shared_folder
 #: Words of the longest phrase.
 LONGEST = 5
 #: Size of the table of frequent hashes that each worker reads: 2 to this power, in bits.
-TABLE_BITS = 27
+TABLE_BITS = 28
 WORDS = [f"w{i}" for i in range(1, LONGEST + 1)]
 
 #: Lower case for A to Z, a line break for whatever ends a piece of text.
@@ -62,23 +62,32 @@ class Pieces:
         seeds = np.array([zlib.crc32(x.encode()) for x in self.langs.to_pylist()], np.uint64)
         self.hashes = mixed(word_hashes(self.words)[0][self.codes] + mixed(seeds)[self.lang])
 
-    def slots(self) -> tuple[np.ndarray, np.ndarray]:
-        """Where the table has each word, and each word with its next one."""
-        following = np.append(self.hashes[1:], self.hashes[:1])
-        pairs = mixed(self.hashes * np.uint64(3) + following)
-        return tuple((x >> np.uint64(64 - TABLE_BITS)).astype(np.int64) for x in (self.hashes, pairs))
+    def slots(self) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Where the table has the two, and the three, words that start at each
+        place; and whether they stand in one piece."""
+        hashes, whole, found = self.hashes, np.ones(len(self.hashes), bool), []
+        for size in (2, 3):
+            whole = whole & _shifted(self.goes_on, size - 2)
+            hashes = mixed(hashes * np.uint64(3) + _shifted(self.hashes, size - 1))
+            found.append(((hashes >> np.uint64(64 - TABLE_BITS)).astype(np.int64), whole))
+        return found
+
+
+def _shifted(values: np.ndarray, places: int) -> np.ndarray:
+    """What stands so many places further on; zero at the end."""
+    moved = np.zeros_like(values)
+    moved[: max(0, len(values) - places)] = values[places:]
+    return moved
 
 
 def _frequent_hashes(docs: DataFrame, least: int) -> str:
-    """A folder with the table of words and pairs that may occur ``least``
-    times: its 64-bit parts that aren't zero."""
+    """A folder with the table of pairs and triples of words that may occur
+    ``least`` times: its 64-bit parts that aren't zero."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in balanced_slices(batch):
-                pieces = Pieces(rows)
-                words, pairs = pieces.slots()
-                slots, times = np.unique(np.concatenate([words, pairs[pieces.goes_on]]), return_counts=True)
+                slots, times = np.unique(np.concatenate([slots[whole] for slots, whole in Pieces(rows).slots()]), return_counts=True)
                 yield pa.record_batch([pa.array(slots, pa.int32()), pa.array(times, pa.int32())], ["slot", "times"])
 
     found = docs.mapInArrow(count, "slot int, times int").groupBy("slot").agg(F.sum("times").alias("times")).filter(F.col("times") >= least)
@@ -97,13 +106,8 @@ def _table(folder: str) -> np.ndarray:
     return table
 
 
-def _is_set(table: np.ndarray, slots: np.ndarray) -> np.ndarray:
-    return (table[slots >> 6] >> (slots & 63) & 1).astype(bool)
-
-
 def count_windows(docs: DataFrame, least: int) -> DataFrame:
-    """How often each longest window of words occurs in each language. A rare
-    word starts a window without words."""
+    """How often each longest window of words occurs in each language."""
     folder = _frequent_hashes(docs, least)
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,14 +115,11 @@ def count_windows(docs: DataFrame, least: int) -> DataFrame:
         for batch in batches:
             for rows in balanced_slices(batch):
                 pieces = Pieces(rows)
-                words, pairs = pieces.slots()
-                reached, goes_on = _is_set(table, words), pieces.goes_on & _is_set(table, pairs)
-                columns = []
+                pairs, triples = ((table[slots >> 6] >> (slots & 63) & 1).astype(bool) & whole for slots, whole in pieces.slots())
+                reached, columns = np.ones(len(pairs), bool), []
                 for i in range(LONGEST):
-                    codes = np.full(len(reached), -1, np.int32)
-                    codes[: len(codes) - i] = pieces.codes[i:]
-                    columns.append(np.where(reached, codes, -1))
-                    reached = reached & np.append(goes_on[i:], np.zeros(min(i, len(reached)), bool))
+                    columns.append(np.where(reached, _shifted(pieces.codes, i), -1))
+                    reached = reached & (_shifted(triples, i - 1) if i else pairs)
                 found = pa.table([pieces.lang, *columns], ["lang", *WORDS]).group_by(["lang", *WORDS], use_threads=False).aggregate([([], "count_all")])
                 texts = [pieces.words.take(pa.array(c := found[w].to_numpy(), mask=c < 0)).cast(pa.string()) for w in WORDS]
                 yield pa.record_batch([pieces.langs.take(found["lang"].combine_chunks()), *texts, found["count_all"].combine_chunks()], ["lang", *WORDS, "times"])
