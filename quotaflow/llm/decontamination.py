@@ -77,7 +77,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, length: int =
     key = F.shiftrightunsigned("row_key", 64 - KEY_BITS)
     likely = docs.withColumn("key", key).join(F.broadcast(met.select(key.alias("key")).distinct()), "key", "left_semi")
     met = met.join(items, "item_key").groupBy("row_key").agg(F.collect_list(F.struct("starts", "item", "item_ids")).alias("met"))
-    texts = likely.select("row_key", "text").join(met, "row_key").dropDuplicates(["row_key"]).select("row_key", words(F.col("text")).alias("words"), "met")
+    texts = likely.select("row_key", words(F.col("text")).alias("words")).join(met, "row_key").dropDuplicates(["row_key"])  # which keeps words() from being done anew for each use
 
     def hits(m: Column) -> Column:
         """Places of the document's words at which runs of the item stand in full."""
