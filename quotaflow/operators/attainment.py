@@ -128,7 +128,8 @@ def root_cause_drivers(facts: DataFrame, quarter: str) -> DataFrame:
     """Per rep and office with a valid deal closed in ``quarter``: closing
     metrics beside the count and ARR of valid pipeline created in the quarter.
     Pairs that only created deals are absent; pairs that created none have
-    NULL pipeline columns."""
+    NULL pipeline columns, and so have deals without an office, since a missing
+    office matches no other."""
     q = F.lit(quarter)
     valid = facts.filter(F.col("is_valid_account"))
     keys = ["salesperson_id", "account_office"]
@@ -139,7 +140,7 @@ def root_cause_drivers(facts: DataFrame, quarter: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("opportunities_created"), F.sum("arr").alias("pipeline_arr_created"))
     )
     c, cr = closed.alias("c"), created.alias("cr")
-    joined = c.join(cr, [F.col(f"c.{k}").eqNullSafe(F.col(f"cr.{k}")) for k in keys], "left")
+    joined = c.join(cr, [F.col(f"c.{k}") == F.col(f"cr.{k}") for k in keys], "left")
     m = closing_metrics()
     return joined.select(
         F.col("c.salesperson_id").alias("salesperson_id"),

@@ -63,8 +63,10 @@ def upsert_deal_extract(store: MartStore, raw_extract: DataFrame, extract_id: st
                         name: str = "stage_opportunities") -> DataFrame:
     """Type a deal extract and upsert it by opportunity id: new ids are
     inserted, existing ones replaced, absent ones kept. Within one extract
-    the last row of an id in delivered order wins. Returns the upserted rows."""
-    ordered = raw_extract.withColumn("_row", F.monotonically_increasing_id())
+    the last row of an id in delivered order wins: by file name, then by place
+    in the file. Returns the upserted rows."""
+    place = F.struct(F.input_file_name(), F.input_file_block_start(), F.monotonically_increasing_id())
+    ordered = raw_extract.withColumn("_row", place)
     last = ordered.withColumn(
         "_last", F.row_number().over(Window.partitionBy("opportunity_id").orderBy(F.desc("_row")))
     ).filter(F.col("_last") == 1).drop("_last", "_row")

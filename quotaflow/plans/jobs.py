@@ -305,12 +305,16 @@ def query_stored_marts(
     return spark.sql(sql)
 
 
-def build_from_csv(spark: SparkSession, csv_dir: str, quarter: str = DEFAULT_QUARTER, mart_root: str | None = None) -> DataFrame:
+def build_from_csv(
+    spark: SparkSession, csv_dir: str, quarter: str = DEFAULT_QUARTER, mart_root: str | None = None, multiline: bool = True
+) -> DataFrame:
     """Build all marts from comma-separated extracts, a file or folder
-    ``<table>`` for each table, and return the deal fact of this build, also
-    where failed checks withhold the stored one."""
-    raw = load_csv_tables(spark, csv_dir)
-    run_refresh(raw, mart_store(spark, csv_dir, mart_root), quarter)
+    ``<table>`` for each table, and return the deal fact of this build: the
+    stored one, or where failed checks withhold it, one composed anew. Turn
+    ``multiline`` off for large files without line breaks inside values."""
+    raw, store = load_csv_tables(spark, csv_dir, multiline), mart_store(spark, csv_dir, mart_root)
+    if "opportunity_facts" in run_refresh(raw, store, quarter).written:
+        return store.read("opportunity_facts", OPPORTUNITY_FACTS)
     return SalesModel(raw).opportunity_facts.select(*OPPORTUNITY_FACTS.fieldNames())
 
 

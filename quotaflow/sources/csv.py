@@ -7,8 +7,11 @@ exactly, spaces included.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,13 +23,32 @@ from quotaflow.sources.raw import RawTables, select_declared
 _QUOTED_EMPTY = "\u0000"
 
 
+def _headers(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """Files below ``path`` by their first line, found in one job that reads
+    no further than a first batch of each file."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.openCostInBytes", session.conf.get("spark.sql.files.maxPartitionBytes"))  # one file a task
+
+    def first_line(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                yield batch.slice(0, 1)
+                return
+
+    lines = session.read.text(path).select("value", "_metadata.file_path", F.col("_metadata.file_block_start").alias("start"))
+    found: dict[str, list[str]] = {}
+    for row in lines.mapInArrow(first_line, lines.schema).filter("start = 0").orderBy("file_path").collect():
+        whole = row.value.count('"') % 2 == 0  # else the header goes on in the next line, and the file is read alone
+        found.setdefault(row.value if whole else row.file_path, []).append(unquote(row.file_path))
+    return found
+
+
 def read_extract_csv(spark: SparkSession, path: str, table: str, multiline: bool = True) -> DataFrame:
     """Read one raw extract as text, bound by header name.
 
     Files of a delivery may order their columns differently: those with the
     same header are read together. ``multiline`` allows quoted values that span
-    lines, but makes each file a single task; turn it off for large files
-    without such values.
+    lines, but makes each file a single task; without it, large files are split.
     """
     reader = (
         spark.read.option("header", True)
@@ -38,21 +60,17 @@ def read_extract_csv(spark: SparkSession, path: str, table: str, multiline: bool
         .option("multiLine", multiline)
         .option("mode", "FAILFAST")
     )
-    by_header: dict[tuple[str, ...], list[str]] = {}
-    for file in sorted(spark.read.text(path).inputFiles()):
-        by_header.setdefault(tuple(reader.csv(file).columns), []).append(file)
-    parts = [select_declared(reader.csv(files), table) for header, files in by_header.items() if header]
-    if not parts:
-        return select_declared(reader.csv(path), table)
-    typed = reduce(DataFrame.unionByName, parts)
+    parts = [select_declared(reader.csv(files), table) for files in _headers(spark, path).values()]
+    typed = reduce(DataFrame.unionByName, parts or [select_declared(reader.csv(path), table)])
     return typed.select(
         *[F.when(F.col(c) == _QUOTED_EMPTY, F.lit("")).otherwise(F.col(c)).alias(c) for c in typed.columns]
     )
 
 
-def load_csv_tables(spark: SparkSession, folder: str) -> RawTables:
-    """All extracts from ``<folder>/<table>``, each a file or a folder of files."""
-    return RawTables(**{name: read_extract_csv(spark, f"{folder.rstrip('/')}/{name}", name) for name in RAW_COLUMNS})
+def load_csv_tables(spark: SparkSession, folder: str, multiline: bool = True) -> RawTables:
+    """All extracts from ``<folder>/<table>``, each a file or a folder of files;
+    see ``read_extract_csv`` for ``multiline``."""
+    return RawTables(**{name: read_extract_csv(spark, f"{folder.rstrip('/')}/{name}", name, multiline) for name in RAW_COLUMNS})
 
 
 def write_extract_csv(df: DataFrame, path: str) -> None:

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Callable
 from functools import reduce
 from operator import and_
 
@@ -90,14 +91,19 @@ class MartStore:
         ``tag`` names the change this version applies (such as a micro-batch
         id), so that a replayed change can be recognised and skipped.
         """
-        return self._write_version(name, [df], partition_by, tag)
+        return self._write_version(name, df, partition_by, tag)
 
-    def _write_version(self, name: str, parts: list[DataFrame], partition_by: tuple[str, ...], tag: str | None) -> str:
-        """Write ``parts`` one after another as one version. Readers see it
-        only once all are complete."""
+    def _write_version(
+        self, name: str, df: DataFrame, partition_by: tuple[str, ...], tag: str | None, others: Callable[[DataFrame], DataFrame] | None = None
+    ) -> str:
+        """Write ``df`` as one version, and after it what ``others`` makes of
+        the written rows. Readers see it only once all is complete."""
         version = f"v{time.time_ns():020d}-{tag or uuid.uuid4().hex[:8]}"
         path = f"{self.root}/{name}/{version}"
-        for i, df in enumerate(parts):
+        schema = df.schema
+        for i in range(2 if others else 1):
+            if i:
+                df = others(self.spark.read.schema(schema).parquet(path))
             if partition_by:
                 # Rows of a folder come together, small folders share a task, and a
                 # large one (the open deals' NULL close quarter) is split by size.
@@ -126,17 +132,17 @@ class MartStore:
         replaying it changes nothing. Returns whether a version was written."""
         if tag is not None and self.has_tag(name, tag):
             return False
-        updates = updates.select(*schema.fieldNames())
-        if self.exists(name):
-            kept = self.read(name, schema)
-            for gone in [updates] if remove is None else [updates, remove]:
+        before = self.read(name, schema) if self.exists(name) else None
+
+        def kept(written: DataFrame) -> DataFrame:
+            rows = before
+            for gone in [written] if remove is None else [written, remove]:
                 gone = gone.select(*[F.col(k).alias(f"_gone_{k}") for k in keys]).distinct()
-                same = [kept[k].eqNullSafe(gone[f"_gone_{k}"]) for k in keys]
-                kept = kept.join(gone, reduce(and_, same), "left_anti")
-            parts = [kept, updates]
-        else:
-            parts = [updates]
-        self._write_version(name, parts, partition_by, tag)
+                same = [rows[k].eqNullSafe(gone[f"_gone_{k}"]) for k in keys]
+                rows = rows.join(gone, reduce(and_, same), "left_anti")
+            return rows
+
+        self._write_version(name, updates.select(*schema.fieldNames()), partition_by, tag, kept if before is not None else None)
         return True
 
     def parts(self, name: str, without: str | None = None) -> dict[str, str]:

@@ -95,7 +95,7 @@ def test_office_performance_and_its_reports(company):
     assert _by(history, "account_office", "target_quarter", "won_arr") == {"Oslo": (Q, 500), "Turin": (Q, 0)}
 
 
-def test_root_causes_match_deals_without_an_office(company):
+def test_root_causes_leave_out_pipeline_without_an_office(company):
     rows = attainment.root_cause_drivers(company.opportunity_facts, Q).collect()
     got = {(r.salesperson_id, r.account_office): (r.opportunities_created, r.pipeline_arr_created, r.closed_deals, r.win_rate_pct) for r in rows}
-    assert got == {("wren", "Turin"): (1, 77, 1, 0.0), ("wren", "Oslo"): (1, 410, 2, 100.0), ("lark", None): (1, 12, 1, 100.0)}
+    assert got == {("wren", "Turin"): (1, 77, 1, 0.0), ("wren", "Oslo"): (1, 410, 2, 100.0), ("lark", None): (None, None, 1, 100.0)}
