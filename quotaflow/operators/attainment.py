@@ -54,6 +54,18 @@ def target_attainment(targets: DataFrame, facts: DataFrame) -> DataFrame:
     return out.select(*TARGET_ATTAINMENT.fieldNames())
 
 
+def attainment_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Targets credited with more wins in ``new`` than in ``old``, with the
+    number of wins gained and the result before and after."""
+    results = ["won_arr", "attainment_pct", "is_target_met"]
+    named = [t.select(*TARGET_KEYS, "quarter_target", F.col("won_deals").alias(f"{side}_won_deals"), *[F.col(c).alias(f"{side}_{c}") for c in results])
+             for side, t in (("old", old), ("new", new))]
+    gained = F.col("new_won_deals") - F.col("old_won_deals")
+    return named[0].drop("quarter_target").join(named[1], TARGET_KEYS).filter(gained > 0).select(
+        *TARGET_KEYS, "quarter_target", gained.alias("recovered_deals"), *[f"{side}_{c}" for c in results for side in ("old", "new")]
+    )
+
+
 def _deal_events(facts: DataFrame) -> DataFrame:
     """A row for the quarter in which each valid deal was created and one for
     that in which it closes, so both are counted in one pass over the deals.

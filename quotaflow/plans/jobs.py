@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from quotaflow import DEFAULT_FUNNEL_REP, DEFAULT_QUARTER
 from quotaflow.operators import (
-    analytics, attainment, changes, checks, cleaning, customers, modeling, pipeline, profiling, reports, staging, territories,
+    analytics, attainment, changes, checks, cleaning, customers, modeling, ownership, pipeline, profiling, reports,
+    sequences, staging, territories, trends,
 )
 from quotaflow.plans.dashboards import SOURCE_MARTS, build_dashboard_datasets as dashboard_datasets, stack_datasets
 from quotaflow.plans.build import MART_PARTITIONING, refresh_marts as run_refresh
@@ -318,6 +319,56 @@ def build_from_csv(
     return SalesModel(raw).opportunity_facts.select(*OPPORTUNITY_FACTS.fieldNames())
 
 
+def won_arr_cube(spark: SparkSession, tables_dir: str, mart_root: str | None = None) -> DataFrame:
+    return trends.won_arr_cube(_marts(spark, tables_dir, mart_root).enrich_opportunities)
+
+
+def account_expansion_cohorts(spark: SparkSession, tables_dir: str, mart_root: str | None = None) -> DataFrame:
+    return trends.account_expansion_cohorts(_marts(spark, tables_dir, mart_root).enrich_opportunities)
+
+
+def sales_cycle_survival(spark: SparkSession, tables_dir: str, mart_root: str | None = None) -> DataFrame:
+    return trends.sales_cycle_survival(_marts(spark, tables_dir, mart_root).enrich_opportunities)
+
+
+def activity_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.activity_anomalies(_model(spark, tables_dir).activity_facts)
+
+
+def winning_activity_sequences(spark: SparkSession, tables_dir: str, share: float = 0.05) -> DataFrame:
+    m = _model(spark, tables_dir)
+    return sequences.winning_activity_sequences(
+        m.enrich_opportunities, m.stage_activities, f"{default_work_root(spark)}/activity-days-{uuid.uuid4().hex}", share)
+
+
+def similar_account_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customers.similar_account_names(_model(spark, tables_dir).stage_accounts)
+
+
+def repair_orphan_deals(spark: SparkSession, tables_dir: str, mart_root: str | None = None) -> DataFrame:
+    """Give deals with misspelt account ids their accounts, store which ones
+    and the attainment that follows, and return the targets that gain by it."""
+    m, store = _model(spark, tables_dir), mart_store(spark, tables_dir, mart_root)
+    found = customers.repaired_account_ids(m.stage_opportunities, m.stage_accounts)
+    store.write("repaired_deals", found)
+    repaired = store.read("repaired_deals", found.schema).select("opportunity_id", "new_account_id")
+    before = store.read("target_attainment", MART_SCHEMAS["target_attainment"], store.write("target_attainment", m.target_attainment).rsplit("/", 1)[1])
+    fixed = SalesModel(m.raw)
+    deals = m.stage_opportunities.join(repaired, "opportunity_id", "left").withColumn("account_id", F.coalesce("new_account_id", "account_id"))
+    fixed.stage_opportunities = deals.select(*m.stage_opportunities.columns)
+    store.write("target_attainment", fixed.target_attainment)
+    return attainment.attainment_changes(before, store.read("target_attainment", MART_SCHEMAS["target_attainment"]))
+
+
+def won_arr_at_close_owner(spark: SparkSession, tables_dir: str, deliveries: DataFrame, mart_root: str | None = None) -> DataFrame:
+    """Store the offices of accounts with the days they held, from accounts as
+    delivered on given days, and credit wins by them."""
+    store = mart_store(spark, tables_dir, mart_root)
+    history = ownership.ownership_history(deliveries)
+    store.write("account_ownership", history)
+    return ownership.won_arr_at_close_owner(_model(spark, tables_dir).enrich_opportunities, store.read("account_ownership", history.schema))
+
+
 def publish_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Expose the staged and intermediate relations as SQL views; returns the
     row count of each view, computed through SQL."""
