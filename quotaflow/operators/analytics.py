@@ -20,6 +20,9 @@ from quotaflow.operators.sql_text import quarter_index_sql, quarter_label_sql, r
 
 OPEN_STATUSES = ["created", "qualified"]
 
+# Days without activity after which an open deal is stale enough for an alert.
+SILENT_DAYS = 30
+
 # Bands of lifetime activity count: (label, lowest count, highest count or None).
 ACTIVITY_BANDS = [("0", 0, 0), ("1-2", 1, 2), ("3-5", 3, 5), ("6-10", 6, 10), ("11-25", 11, 25), ("26+", 26, None)]
 
@@ -200,6 +203,23 @@ def stale_open_deals(facts: DataFrame, activities: DataFrame, as_of: dt.date = D
     )
 
 
+def silent_spells(activities: DataFrame) -> DataFrame:
+    """Times of more than 30 days without activity on a deal: the day before
+    them, ``last_touch``, and the day that ended them, NULL if none has yet."""
+    days = activities.filter("opportunity_id is not null and activity_date is not null").select("opportunity_id", F.col("activity_date").alias("last_touch")).distinct()
+    following = F.lead("last_touch").over(Window.partitionBy("opportunity_id").orderBy("last_touch"))
+    return days.withColumn("resumed_on", following).filter(F.col("resumed_on").isNull() | (F.datediff("resumed_on", "last_touch") > SILENT_DAYS))
+
+
+def stale_deal_alerts(spells: DataFrame, deals: DataFrame) -> DataFrame:
+    """The spells whose deal was still open on their 30th day, ``alert_date``.
+    A deal without a status, or ended without a close date, gives no alert."""
+    alert = F.date_add("last_touch", SILENT_DAYS)
+    still_open = F.col("status").isin(*OPEN_STATUSES) | (F.col("status").isin("won", "lost") & (F.col("closed_date") > alert))
+    known = spells.join(deals.select("opportunity_id", "salesperson_id", "status", "closed_date"), "opportunity_id")
+    return known.filter(still_open).select("opportunity_id", "last_touch", alert.alias("alert_date"), "resumed_on", "salesperson_id")
+
+
 def time_to_first_activity(facts: DataFrame) -> DataFrame:
     """Per office and creation quarter: deals, untouched deals, mean days to
     the first activity and how many were touched within a week."""
@@ -646,3 +666,16 @@ SELECT salesperson_id, quarter, CAST(activities AS BIGINT) AS activities, deals_
        {rounded_ratio_sql("activities", "deals_touched", 1)} AS activities_per_deal,
        {rounded_ratio_sql("spans", "gaps", 1)} AS avg_days_between_touches
 FROM r""")
+
+
+STALE_DEAL_ALERTS_SQL = with_ctes(STAGED_CTES_SQL + """,
+touches AS (
+    SELECT DISTINCT opportunity_id, activity_date AS day FROM stage_activities
+    WHERE activity_date IS NOT NULL AND opportunity_id IN (SELECT opportunity_id FROM stage_opportunities)
+)""", """
+SELECT t.opportunity_id, t.day AS last_touch, t.day + 30 AS alert_date,
+       (SELECT min(day) FROM touches n WHERE n.opportunity_id = t.opportunity_id AND n.day > t.day) AS resumed_on, d.salesperson_id
+FROM touches t JOIN stage_opportunities d USING (opportunity_id)
+WHERE NOT EXISTS (SELECT 1 FROM touches n WHERE n.opportunity_id = t.opportunity_id AND n.day > t.day AND n.day <= t.day + 30)
+  AND t.day + 30 <= (SELECT max(activity_date) FROM stage_activities)
+  AND (d.status IN ('created', 'qualified') OR (d.status IN ('won', 'lost') AND d.closed_date > t.day + 30))""")

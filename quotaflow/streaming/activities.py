@@ -19,7 +19,10 @@ update tagged with the batch id so a replayed batch changes nothing:
   touched (including deals that lost an activity to a superseding copy);
 * ``daily_activity_counts``: recomputed for the (day, type) keys touched;
 * ``activity_facts``: the surviving rows joined to deal attributes, appended
-  to a second log and read the same way (read_activity_facts).
+  to a second log and read the same way (read_activity_facts);
+* ``silent_spells``: the times without activity of the deals the batch touched,
+  appended to a third log, in which a deal's newest rows replace its older ones
+  (read_stale_deal_alerts).
 
 Recomputing touched keys reads only the log rows of candidate ids: the ids
 with a log row carrying a touched key, since a survivor's values are those of
@@ -28,9 +31,10 @@ one of its id's rows.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotaflow.operators import analytics, core
@@ -41,11 +45,13 @@ from quotaflow.sources.marts import MartStore
 
 DAILY_COUNTS = struct(("activity_date", D), ("activity_type", S), ("activities", L), ("deals", L))
 
-STREAM_OUTPUTS = ("stage_activities", "activity_rollup", "daily_activity_counts", "activity_facts")
+STREAM_OUTPUTS = ("stage_activities", "activity_rollup", "daily_activity_counts", "activity_facts", "silent_spells")
 # Append-only logs of surviving activity rows and of their facts, one part
 # per micro-batch.
 ACTIVITY_LOG = "stage_activities_log"
 FACTS_LOG = "activity_facts_log"
+SPELLS_LOG = "silent_spells_log"
+SPELLS = struct(("opportunity_id", S), ("last_touch", D), ("resumed_on", D), ("written_at", L))
 FACT_ATTRIBUTES = [c for c in ACTIVITY_FACTS.fieldNames() if c not in STAGED_ACTIVITIES.fieldNames()]
 
 
@@ -89,6 +95,17 @@ def read_activity_facts(store: MartStore) -> DataFrame:
     return survivor_rows(facts, FACT_ATTRIBUTES).select(*ACTIVITY_FACTS.fieldNames())
 
 
+def read_stale_deal_alerts(store: MartStore, deals: DataFrame) -> DataFrame:
+    """Alerts that hold after the activities read so far: deals on which nothing
+    happened for 30 days and that were still open then. An alert is due once
+    any activity is as late as its day, and gone once a late one fills the time."""
+    spells = store.read_parts(SPELLS_LOG, SPELLS)
+    newest = F.max("written_at").over(Window.partitionBy("opportunity_id"))
+    spells = spells.withColumn("newest", newest).filter("written_at = newest and last_touch is not null")
+    latest = read_staged_activities(store).agg(F.max("activity_date")).scalar()
+    return analytics.stale_deal_alerts(spells, deals).filter(F.col("alert_date") <= latest)
+
+
 def _survivors_matching(log: DataFrame, keys_df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Survivor rows whose ``keys`` appear in ``keys_df``, aggregating only
     the log rows of ids that have some row with such keys."""
@@ -137,6 +154,11 @@ class ActivityStreamSink:
             store.upsert("daily_activity_counts", DAILY_COUNTS, fresh, keys, tag, remove=days)
         if "activity_facts" in self.outputs:
             store.append(FACTS_LOG, core.activity_facts(batch, self.deals).select(*ACTIVITY_FACTS.fieldNames()), tag)
+        if "silent_spells" in self.outputs:
+            deals = batch.select("opportunity_id").unionByName(replaced.select("opportunity_id")).filter("opportunity_id is not null").distinct()
+            spells = analytics.silent_spells(_survivors_matching(log, deals, ["opportunity_id"]))
+            rows = deals.join(spells, "opportunity_id", "left").withColumn("written_at", F.lit(time.time_ns()))  # a deal left without activity too
+            store.append(SPELLS_LOG, rows.select(*SPELLS.fieldNames()), tag)
 
 
 def run_activity_stream(
