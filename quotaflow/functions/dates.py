@@ -43,18 +43,23 @@ def parse_mixed_date(c: str | Column) -> Column:
 _ISO_DATE_SHAPE = r"^\s*\d{4}-\d{1,2}-\d{1,2}\s*$"
 
 
+def iso_date_or_null(c: str | Column) -> Column:
+    """Year-month-day text (dashes or slashes) to a date; NULL for any other
+    text and for impossible dates."""
+    dashed = F.translate(_col(c), "/", "-")
+    return F.when(dashed.rlike(_ISO_DATE_SHAPE), dashed.try_cast("date"))
+
+
 def strict_iso_date(c: str | Column, what: str = "date") -> Column:
     """Cast year-month-day text (dashes or slashes) to a date.
 
     NULL stays NULL. Any other text, or an impossible calendar date, raises an
     error instead of silently becoming NULL, so bad input stops the job.
     """
-    raw = _col(c)
-    dashed = F.translate(raw, "/", "-")
-    parsed = dashed.try_cast("date")
+    raw, parsed = _col(c), iso_date_or_null(c)
     return (
         F.when(raw.isNull(), F.lit(None).cast("date"))
-        .when(parsed.isNotNull() & dashed.rlike(_ISO_DATE_SHAPE), parsed)
+        .when(parsed.isNotNull(), parsed)
         .otherwise(F.raise_error(F.concat(F.lit(f"invalid {what}: "), raw)).cast("date"))
     )
 

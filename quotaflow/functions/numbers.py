@@ -11,16 +11,21 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def number_or_null(c: str | Column) -> Column:
+    """Numeric text to an integer, rounding half away from zero; NULL for any
+    other text and for values outside the integer range."""
+    dec = F.round(_col(c).try_cast("decimal(38,18)"), 0)
+    return F.when(dec.between(-2147483648, 2147483647), dec.cast("int"))
+
+
 def whole_number(c: str | Column, what: str = "number") -> Column:
     """Numeric text to an integer, rounding half away from zero (``12.5`` ->
     13, ``-12.5`` -> -13). NULL stays NULL; text that is not a number, or a
     value outside the integer range, raises an error."""
-    raw = _col(c)
-    dec = F.round(raw.try_cast("decimal(38,18)"), 0)
-    in_range = dec.between(-2147483648, 2147483647)
+    raw, number = _col(c), number_or_null(c)
     return (
         F.when(raw.isNull(), F.lit(None).cast("int"))
-        .when(dec.isNotNull() & in_range, dec.cast("int"))
+        .when(number.isNotNull(), number)
         .otherwise(F.raise_error(F.concat(F.lit(f"invalid {what}: "), raw)).cast("int"))
     )
 
