@@ -19,6 +19,8 @@ BLOCK_BYTES = 4 << 20
 BLOCK_PIECES = 1 << 20
 #: Distinct pieces remembered by a worker before it starts afresh.
 KNOWN_PIECES = 600_000
+#: Characters of all remembered pieces, which are long in texts without spaces.
+KNOWN_CHARACTERS = 16 << 20
 #: Pieces joined for one call of the encoder.
 JOINED = 256
 
@@ -96,6 +98,7 @@ class TextEncoder:
 
     def _forget(self) -> None:
         self.known: dict[str, int] = {}
+        self.characters = 0
         self.ids, self.starts, self.lengths = np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64)
 
     def _joined(self, pieces: list[str]) -> tuple[list[np.ndarray], np.ndarray] | None:
@@ -123,6 +126,7 @@ class TextEncoder:
         rest = [p for p in pieces if p not in done]
         single = [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)]
         lengths = np.concatenate([joined[1], np.array([len(x) for x in single], np.int64)])
+        self.characters += sum(map(len, pieces))
         self.known.update(zip(plain + rest, range(len(self.known), len(self.known) + len(pieces))))
         self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
         self.lengths = np.concatenate([self.lengths, lengths])
@@ -134,7 +138,7 @@ class TextEncoder:
         texts = pa.Array.from_buffers(pa.large_string(), len(starts), [None, pa.py_buffer(bounds), pa.py_buffer(data[starts[0] : end])])
         coded = texts.dictionary_encode()
         distinct = coded.dictionary.to_pylist()
-        if len(self.known) + len(distinct) > KNOWN_PIECES:
+        if len(self.known) + len(distinct) > KNOWN_PIECES or self.characters + int(end - starts[0]) > KNOWN_CHARACTERS:
             self._forget()
         if new := [p for p in distinct if p not in self.known]:
             self._learn(new)

@@ -70,17 +70,24 @@ class SequenceFile:
         system, path = file_system(path)
         self.reader = pa.ipc.open_file(system.open_input_file(path))
         self.length = self.reader.schema.field("ids").type.list_size
+        self.last: tuple[int, pa.RecordBatch] | None = None
+
+    def batch(self, number: int) -> pa.RecordBatch:
+        """One record batch; the last one is kept, as neighbours are often read in turn."""
+        if self.last is None or self.last[0] != number:
+            self.last = number, self.reader.get_batch(number)
+        return self.last[1]
 
     def sequence(self, number: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids and mask of one sequence; the ids are a view of the file."""
-        batch, row = self.reader.get_batch(number // BATCH_SEQUENCES), number % BATCH_SEQUENCES
+        batch, row = self.batch(number // BATCH_SEQUENCES), number % BATCH_SEQUENCES
         return batch["ids"][row].values.to_numpy(), batch["mask"][row].values.to_numpy(zero_copy_only=False)
 
     def tokens(self, start: int, size: int) -> np.ndarray:
         """Ids from position ``start`` on, across sequences."""
         span, parts = BATCH_SEQUENCES * self.length, []
         while size > 0:
-            flat = self.reader.get_batch(start // span)["ids"].flatten().to_numpy()
+            flat = self.batch(start // span)["ids"].flatten().to_numpy()
             parts.append(flat[start % span : start % span + size])
             start, size = start + len(parts[-1]), size - len(parts[-1])
         return parts[0] if len(parts) == 1 else np.concatenate([np.zeros(0, np.uint32), *parts])

@@ -6,10 +6,11 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from quotaflow.llm import jobs
+from quotaflow.llm import encoding, jobs
 from quotaflow.llm.packing import Packer, pack
 from quotaflow.llm.token_counts import token_counts
 from quotaflow.llm.token_files import SequenceFile, read_token_files, write_token_files
@@ -49,6 +50,34 @@ def test_token_files_round_trip_in_order(docs):
         start += len(ids) + 1
 
 
+def test_documents_of_a_batch_read_it_once(docs):
+    file = write_token_files(docs.coalesce(1), jobs.tokenizer_model("byte_bpe_50k.json"), end_id=0, length=64).orderBy("part").first()
+    data, read = SequenceFile(file.path), []
+
+    class Counted:
+        """The file's reader, with a list of the batches it was asked for."""
+
+        def get_batch(self, number, reader=data.reader):
+            read.append(number)
+            return reader.get_batch(number)
+
+    data.reader = Counted()
+    for start in range(0, file.n_tokens - 20, 20):
+        assert len(data.tokens(start, 20)) == 20
+    assert read == sorted(set(read))
+
+
+def test_long_pieces_do_not_fill_the_memory(monkeypatch):
+    monkeypatch.setattr(encoding, "KNOWN_CHARACTERS", 50_000)
+    model = jobs.tokenizer_model("byte_bpe_50k.json")
+    tokens, pick = encoding.TextEncoder(model), random.Random(6)
+    for _ in range(20):
+        texts = ["".join(pick.choices("日本語文章漢字", k=1000)) for _ in range(10)]
+        ids, counts = tokens.encode(pa.array(texts))
+        assert ids.tolist() == [i for e in tokens.tokenizer.encode_batch(texts, add_special_tokens=False) for i in e.ids]
+        assert sum(map(len, tokens.known)) == tokens.characters <= 50_000 and len(counts) == 10
+
+
 def test_sequences_have_equal_length_and_masked_padding(docs):
     file = write_token_files(docs.coalesce(1), jobs.tokenizer_model("byte_bpe_50k.json"), end_id=0, length=64).orderBy("part").first()
     data = SequenceFile(file.path)
