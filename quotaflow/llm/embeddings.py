@@ -55,7 +55,8 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93) -> DataF
     Cosines are computed in double precision. A vector that is null, zero, or
     holds a null or non-finite number is linked with nothing, nor is one
     without a label or with another number of dimensions. Equal vectors are
-    compared once and counted each.
+    compared once and counted each. Rows with equal ids and vectors count as
+    several vectors. Other columns are ignored.
     """
     spark = vectors.sparkSession
     vectors = vectors.select("vec_id", "embedding", "label")
@@ -77,6 +78,7 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93) -> DataF
             for d in np.unique(sizes):
                 rows = np.flatnonzero(sizes == d)
                 x = values[(ends[rows] - d)[:, None] + np.arange(d)].astype(np.float64)
+                x = np.ldexp(x, -np.frexp(np.abs(x).max(1, keepdims=True))[1])
                 bits = (x @ planes(int(d)) > 0).reshape(len(rows), tables, signs)
                 codes[rows] = bits @ (1 << np.arange(signs))
             lists = pa.ListArray.from_arrays(pa.array(np.arange(batch.num_rows + 1) * tables, pa.int32()), pa.array(codes.ravel()))
@@ -101,6 +103,7 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93) -> DataF
                 continue
             n, tab = rows.num_rows, rows["tab"][0].as_py()
             x = rows["embedding"].flatten().to_numpy().astype(np.float64).reshape(n, -1)
+            x = np.ldexp(x, -np.frexp(np.abs(x).max(1, keepdims=True))[1])  # squares of very large or small numbers would leave the range
             x /= np.sqrt((x * x).sum(1, keepdims=True))
             linked = x @ x.T >= threshold
             np.fill_diagonal(linked, False)

@@ -139,7 +139,7 @@ def _links_between_parts(members: DataFrame, parts: DataFrame, sets: DataFrame,
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in row_groups(batches):
             found = [np.frombuffer(v.as_buffer(), np.uint64) for v in rows["shingles"]]
-            part, asks = rows["part"].to_numpy(), rows["asks"].to_numpy(zero_copy_only=False)
+            part, asks = rows["part"].to_numpy(zero_copy_only=False), rows["asks"].to_numpy(zero_copy_only=False)
             others = np.flatnonzero(~asks)
             if not len(others):
                 continue
@@ -153,10 +153,11 @@ def _links_between_parts(members: DataFrame, parts: DataFrame, sets: DataFrame,
                 b.append(np.unique(part[others[linked]]))
                 a.append(np.full(len(b[-1]), part[x]))
             if a:
-                yield pa.record_batch([pa.array(np.concatenate(a)), pa.array(np.concatenate(b))], ["a", "b"])
+                yield pa.record_batch([pa.array(np.concatenate(x), rows["part"].type) for x in (a, b)], ["a", "b"])
 
     dealt = rows.join(sets.hint("merge"), "node").drop("node").repartition("grp").sortWithinPartitions("grp")
-    return dealt.mapInArrow(compare, "a long, b long").distinct()
+    id_type = sets.schema["node"].dataType.simpleString()
+    return dealt.mapInArrow(compare, f"a {id_type}, b {id_type}").distinct()
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -167,6 +168,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     Words are split at spaces, tabs and line breaks, with A to Z in lower
     case. A text without words, or null, is linked with nothing. Rows that
     share an id count as one document; a null id is kept and has no component.
+    Ids are numbers or strings. Other columns are ignored.
 
     Documents with equal sets are one node. In each band's groups, all nodes
     are first compared with the smallest one. Only nodes that this leaves in

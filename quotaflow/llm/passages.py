@@ -9,19 +9,21 @@ as a whole where they agree, and window by window where they don't.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.dataset as ds
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotaflow.llm.encoding import balanced_slices, text_buffers
 from quotaflow.llm.words import run_hashes, word_hashes, word_places
-from quotaflow.llm.workspace import row_key, stored
+from quotaflow.llm.workspace import file_system, row_key, shared_folder, stored
 
 #: Words of a marked phrase.
 PHRASE = 8
-#: Size of the filter of repeated phrases that every task gets: 2 to this
+#: Size of the filter of repeated phrases that every worker reads: 2 to this
 #: power, in bits. A fuller filter lets more phrases through to the exact
 #: comparison; it never drops one.
 FILTER_BITS = 27
@@ -49,8 +51,9 @@ def marked_runs(texts: pa.Array, length: int) -> tuple[np.ndarray, ...]:
     return row[first], place[first], np.diff(np.append(first, len(at))), phrases[mark[first]], at[first], words
 
 
-def _repeated_phrases(docs: DataFrame, length: int) -> np.ndarray:
-    """A bit for each hash of a marked phrase that occurs twice or more."""
+def _write_repeated_phrases(docs: DataFrame, length: int) -> str:
+    """Write a bit for each hash of a marked phrase that occurs twice or more
+    to the shared folder, and return the folder's name."""
 
     def marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -59,7 +62,18 @@ def _repeated_phrases(docs: DataFrame, length: int) -> np.ndarray:
 
     counted = docs.select("text").mapInArrow(marks, "phrase long").groupBy("phrase").count().filter("count > 1")
     slot = F.expr(f"(phrase >> 6) & {(1 << FILTER_BITS - 6) - 1}")
-    filled = counted.groupBy(slot.alias("slot")).agg(F.bit_or(F.expr("1L << cast(phrase & 63 as int)")).alias("bits")).toArrow()
+    filled = counted.groupBy(slot.alias("slot")).agg(F.bit_or(F.expr("1L << cast(phrase & 63 as int)")).alias("bits"))
+    folder = shared_folder(docs.sparkSession, "repeated-phrases")
+    filled.write.parquet(folder)
+    return folder
+
+
+@lru_cache(maxsize=1)
+def _read_repeated_phrases(folder: str) -> np.ndarray:
+    """The bits, which a worker reads once."""
+    system, path = file_system(folder)
+    kinds = pa.schema({"slot": pa.int64(), "bits": pa.int64()})
+    filled = ds.dataset(path, kinds, "parquet", system).to_table()
     table = np.zeros(1 << FILTER_BITS - 6, np.int64)
     table[filled["slot"].to_numpy()] = filled["bits"].to_numpy()
     return table.view(np.uint64)
@@ -68,14 +82,15 @@ def _repeated_phrases(docs: DataFrame, length: int) -> np.ndarray:
 def _candidates(docs: DataFrame, length: int) -> DataFrame:
     """Stretches whose phrase may be repeated, with a hash of the stretch as a
     whole and one of each window."""
-    known = docs.sparkSession.sparkContext.broadcast(_repeated_phrases(docs, length))
+    folder = _write_repeated_phrases(docs, length)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = _read_repeated_phrases(folder)
         for batch in batches:
             for rows in balanced_slices(batch):
                 row, place, size, phrase, at, words = marked_runs(rows["text"], length)
-                slot = (phrase >> np.uint64(6)) & np.uint64(len(known.value) - 1)
-                likely = np.flatnonzero(known.value[slot.astype(np.int64)] >> (phrase & np.uint64(63)) & np.uint64(1))
+                slot = (phrase >> np.uint64(6)) & np.uint64(len(known) - 1)
+                likely = np.flatnonzero(known[slot.astype(np.int64)] >> (phrase & np.uint64(63)) & np.uint64(1))
                 row, place, size, phrase, at = (x[likely] for x in (row, place, size, phrase, at))
                 windows = run_hashes(words, length)
                 flat = windows[np.repeat(at - (np.cumsum(size) - size), size) + np.arange(size.sum())]
@@ -85,12 +100,13 @@ def _candidates(docs: DataFrame, length: int) -> DataFrame:
                 ).view(np.int64)
                 lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat.view(np.int64)))
                 yield pa.record_batch(
-                    [rows["row_key"].take(pa.array(row)), pa.array(phrase.view(np.int64)), pa.array(both), pa.array(place, pa.int32()), lists],
-                    ["row_key", "phrase", "stretch", "place", "windows"],
+                    [rows["doc_id"].take(pa.array(row)), rows["row_key"].take(pa.array(row)), pa.array(phrase.view(np.int64)), pa.array(both), pa.array(place, pa.int32()), lists],
+                    ["doc_id", "row_key", "phrase", "stretch", "place", "windows"],
                 )
 
-    kinds = "row_key long, phrase long, stretch long, place int, windows array<long>"
-    return docs.select(row_key(), "text").mapInArrow(find, kinds)
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    kinds = f"doc_id {id_type}, row_key long, phrase long, stretch long, place int, windows array<long>"
+    return docs.select("doc_id", row_key(), "text").mapInArrow(find, kinds)
 
 
 def without_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
@@ -111,11 +127,11 @@ def without_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
 
     shared = stretches.groupBy("phrase").agg(F.count(F.lit(1)).alias("kinds")).filter("kinds > 1").select("phrase")
     windows = stretches.join(shared, "phrase").select("phrase", "stretch", "n", F.posexplode("windows").alias("shift", "window"))
-    again = windows.groupBy("window").agg(F.count(F.lit(1)).alias("times")).filter("times > 1").select("window")
-    partly = windows.filter("n = 1").join(again, "window").groupBy("phrase", "stretch").agg(F.collect_list("shift").alias("repeated"))
+    again = windows.groupBy("phrase", "window").agg(F.count(F.lit(1)).alias("times")).filter("times > 1").drop("times")
+    partly = windows.filter("n = 1").join(again, ["phrase", "window"]).groupBy("phrase", "stretch").agg(F.collect_list("shift").alias("repeated"))
 
-    hits = found.select("row_key", "phrase", "stretch", "place", F.size("windows").alias("size")).join(whole.union(partly), ["phrase", "stretch"])
-    hits = hits.groupBy("row_key").agg(F.collect_list(F.struct("place", "size", "repeated")).alias("hits"))
+    hits = found.select("doc_id", "row_key", "phrase", "stretch", "place", F.size("windows").alias("size")).join(whole.union(partly), ["phrase", "stretch"])
+    hits = hits.groupBy("doc_id", "row_key").agg(F.collect_list(F.struct("place", "size", "repeated")).alias("hits"))
     shifts = lambda h: F.coalesce(h["repeated"], F.sequence(F.lit(0), h["size"] - 1))
     starts = F.flatten(F.transform("hits", lambda h: F.transform(shifts(h), lambda shift: h["place"] + shift)))
 
@@ -143,6 +159,7 @@ def without_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
                     ["doc_id", "n_words", "n_removed", "text"],
                 )
 
-    keyed = docs.withColumn("row_key", row_key()).join(hits.select("row_key", starts.alias("starts")), "row_key", "left")
+    keyed, hits = docs.withColumn("row_key", row_key()), hits.select(F.col("doc_id").alias("id"), F.col("row_key").alias("key"), starts.alias("starts"))
+    keyed = keyed.join(hits, (F.col("row_key") == F.col("key")) & F.col("doc_id").eqNullSafe(F.col("id")), "left")
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return keyed.select("doc_id", "text", "starts").mapInArrow(remove, f"doc_id {id_type}, n_words long, n_removed long, text string")

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotaflow.llm.workspace import own_name
+
 #: Patterns of the kinds that always count. Possessive quantifiers and the
 #: checks of the preceding character only spare retries in long runs.
 EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
@@ -179,18 +181,21 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     replaced; all other columns and rows stay as they are.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    found = docs.withColumns({f"_{kind}": _spans(kind, text) for kind in KINDS})
-    base = F.concat(*[F.col(f"_{kind}") for kind in ALWAYS])
-    rest = F.concat(*[F.col(f"_{kind}") for kind in KINDS if kind not in ALWAYS])
-    apart = F.filter(rest, lambda x: (x["score"] >= THRESHOLD) & ~F.exists(F.col("_base"), lambda b: (b["start"] < x["end"]) & (x["start"] < b["end"])))
-    return found.withColumn("_base", base).withColumn("spans", F.concat("_base", apart)).drop("_base", *[f"_{kind}" for kind in KINDS])
+    own = {kind: own_name(docs, f"_{kind}") for kind in KINDS}
+    every = own_name(docs, "_base")
+    found = docs.withColumns({own[kind]: _spans(kind, text) for kind in KINDS})
+    base = F.concat(*[F.col(own[kind]) for kind in ALWAYS])
+    rest = F.concat(*[F.col(own[kind]) for kind in KINDS if kind not in ALWAYS])
+    apart = F.filter(rest, lambda x: (x["score"] >= THRESHOLD) & ~F.exists(F.col(every), lambda b: (b["start"] < x["end"]) & (x["start"] < b["end"])))
+    return found.withColumn(every, base).withColumn("spans", F.concat(every, apart)).drop(every, *own.values())
 
 
 def mask_personal_data(docs: DataFrame) -> DataFrame:
     """``docs`` with every span in ``text`` replaced by its kind in angle
     brackets. Overlapping spans give one replacement, named for the first.
     Texts without spans, and null, stay as they are."""
-    found = find_personal_data(docs.withColumn("_spans_before", F.col("spans")) if "spans" in docs.columns else docs)
+    before = own_name(docs, "_spans_before")
+    found = find_personal_data(docs.withColumn(before, F.col("spans")) if "spans" in docs.columns else docs)
     text = F.col("text")
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("done"))
 
@@ -202,4 +207,4 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
     ordered = F.array_sort(F.transform("spans", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
     masked = F.aggregate(ordered, start, replace, lambda state: F.concat(state["done"], F.substring(text, state["at"] + 1, F.length(text))))
     masked = found.withColumn("text", F.when(F.size("spans") > 0, masked).otherwise(text))
-    return masked.withColumn("spans", F.col("_spans_before")).drop("_spans_before") if "spans" in docs.columns else masked.drop("spans")
+    return masked.withColumn("spans", F.col(before)).drop(before) if "spans" in docs.columns else masked.drop("spans")

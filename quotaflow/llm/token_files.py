@@ -22,7 +22,7 @@ from quotaflow.llm.workspace import file_system, shared_folder, stored
 
 #: Sequences in one record batch.
 BATCH_SEQUENCES = 512
-FILES = "part int, path string, n_docs long, n_tokens long"
+FILES = "part int, path string, n_docs long, n_tokens long, id_type string"
 
 
 def sequence_batch(ids: np.ndarray, used: int, length: int) -> pa.RecordBatch:
@@ -98,14 +98,16 @@ def write_token_files(docs: DataFrame, model: str, end_id: int, length: int = 20
     index file per range of ids, and return the list of data files.
 
     Each document is followed by ``end_id``. A null text is empty, null ids
-    come first, and rows with equal ids are ordered by their text's hash.
+    come first, and rows with equal ids are ordered by their text's hash. Ids
+    are whole numbers or strings; other columns are ignored.
     Files have names of their own, so a repeated task leaves the listed ones
     whole. Only the list of files is kept in one place.
     """
     spark = docs.sparkSession
     folder = folder or shared_folder(spark, "tokens")
     model = spark.sparkContext.broadcast(model)
-    id_type = pa.string() if docs.schema["doc_id"].dataType.simpleString() == "string" else pa.int64()
+    spark_type = "string" if docs.schema["doc_id"].dataType.simpleString() == "string" else "long"
+    id_type = {"string": pa.string(), "long": pa.int64()}[spark_type]
     index_schema = pa.schema({"doc_id": id_type, "start": pa.int64(), "n_tokens": pa.int64()})
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,14 +131,14 @@ def write_token_files(docs: DataFrame, model: str, end_id: int, length: int = 20
             writer.close()
             index.close()
             index_out.close()
-            yield pa.record_batch([pa.array([part], pa.int32()), [path], [n_docs], [writer.total]], ["part", "path", "n_docs", "n_tokens"])
+            yield pa.record_batch([pa.array([part], pa.int32()), [path], [n_docs], [writer.total], [spark_type]], ["part", "path", "n_docs", "n_tokens", "id_type"])
 
     order = ["doc_id", F.xxhash64("text")]
     ordered = docs.select("doc_id", "text").repartitionByRange(*order).sortWithinPartitions(*order)
     return stored(ordered.mapInArrow(write, FILES), "token-files")
 
 
-def read_token_files(files: DataFrame, id_type: str = "long") -> DataFrame:
+def read_token_files(files: DataFrame) -> DataFrame:
     """Per document its id, the number of tokens before it in all files, its
     own number of tokens, and its ids as little-endian unsigned 32-bit integers."""
 
@@ -155,4 +157,5 @@ def read_token_files(files: DataFrame, id_type: str = "long") -> DataFrame:
 
     before = F.coalesce(F.sum("n_tokens").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     placed = files.select("path", before.alias("before"))
-    return placed.repartition(max(1, files.count())).mapInArrow(read, f"doc_id {id_type}, start long, n_tokens long, ids binary")
+    n_files, id_type = files.agg(F.count(F.lit(1)), F.coalesce(F.max("id_type"), F.lit("long"))).first()
+    return placed.repartition(max(1, n_files)).mapInArrow(read, f"doc_id {id_type}, start long, n_tokens long, ids binary")

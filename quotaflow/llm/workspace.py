@@ -34,6 +34,14 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def own_name(df: DataFrame, name: str) -> str:
+    """``name``, with more underscores in front if ``df`` has such a column."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def row_key() -> Column:
     """A number for a document's id and text; unlike the id it is never null,
     and it spreads the copies of a text."""

@@ -9,6 +9,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from quotaflow.llm.embeddings import near_duplicate_vectors
 from quotaflow.llm.minhash import near_duplicates
@@ -85,6 +86,19 @@ def test_vectors_of_many_lengths(spark):
     assert sorted(map(tuple, got)) == [(v, 1, v - v % 2, v % 2 == 0) for v, _, _ in rows]
 
 
+def test_vectors_of_very_large_and_small_numbers(spark):
+    rows = [(i, [size, size * 2, 0.0], 1) for i, size in enumerate([1e200, 1e-200, 1.0, 1e307])] + [(4, [-1.0, 1.0, 1.0], 1)]
+    got = near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert sorted(map(tuple, got)) == [(i, 3, 0, i == 0) for i in range(4)] + [(4, 0, 4, True)]
+
+
+def test_ids_may_be_strings(docs):
+    named = docs.withColumn("doc_id", F.format_string("d%03d", "doc_id"))
+    for find in (lambda d: near_duplicates(d, width=4), lambda d: without_repeated_passages(d, length=10)):
+        want = [tuple(f"d{x:03d}" if name in ("doc_id", "component_id") else x for name, x in r.asDict().items()) for r in find(docs).collect()]
+        assert sorted(map(tuple, find(named).collect())) == sorted(want)
+
+
 def test_components_of_a_long_path(spark, tmp_path):
     path = spark.range(500).selectExpr("id as a", "id + 1 as b").union(spark.createDataFrame([(900, 901), (7, 7), (None, 3)], "a long, b long"))
     got = dict(connected_components(path, str(tmp_path)).collect())

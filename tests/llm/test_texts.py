@@ -8,13 +8,14 @@ import random
 import re
 
 import numpy as np
-import pytest
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from quotaflow.llm import jobs
 from quotaflow.llm.decontamination import WORD, find_benchmark_passages
 from quotaflow.llm.personal_data import ALWAYS, find_personal_data, mask_personal_data
+from quotaflow.llm.quality import NEIGHBOURS, fit_quality_model, profiles, quality_scores
 from quotaflow.llm.warc import look_up, write_archive
 
 BASE = {
@@ -111,6 +112,35 @@ def test_quality_on_held_out_labels(spark):
     assert len(scores) > 50 and right >= 0.95 and all(0 <= r.score <= 1 for r in scores)
 
 
+def test_quality_equals_plain_neighbours(spark):
+    pick = random.Random(4)
+    texts = [" ".join(pick.choices(["good", "plain", "words"] if i % 2 else ["#1", "WIN", "$$$", "plain"], k=30)) for i in range(80)]
+    texts += [texts[0]] * 30 + ["", None]  # more equal texts than neighbours vote
+    labels = [(i, i % 2) for i in range(60)] + [(i, 1) for i in range(80, 110)] + [(None, 1), (3, None)]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, quality string")
+    model = fit_quality_model(docs.drop("quality"), spark.createDataFrame(labels, "doc_id long, quality int"))
+    assert len(model.labels) == 90
+    places = model.place(profiles(pa.array(texts)))
+    for row in quality_scores(docs, model).collect():
+        near = model.vectors @ places[row.doc_id]
+        votes = [(max(c, 1e-6) ** 4, label) for c, label in zip(near.tolist(), model.labels) if c >= sorted(near)[-NEIGHBOURS] - 1e-6]
+        assert abs(row.score - sum(w * label for w, label in votes) / sum(w for w, _ in votes)) < 0.02
+    blank = fit_quality_model(docs.drop("quality"), spark.createDataFrame([], "doc_id long, quality int"))
+    assert {r.score for r in quality_scores(docs, blank).collect()} == {0.5}
+
+
+def test_stages_keep_columns_with_names_of_their_own(spark):
+    # Made-up texts; the columns are called like those that the stages add.
+    item = "one two three four five six seven eight nine ten eleven"
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    leaked = jobs.table(spark, folder, "benchmark").filter("text is not null").first().text
+    rows = [(1, item, 1, 2, 3, 4), (2, item, 5, 6, 7, 8), (3, leaked, 1, 1, 1, 1), (4, "write to a@b.cc", 9, 9, 9, 9)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _row int, _leaked int, _email int, _base int")
+    for _, stage in corpus_pipeline.STAGES[1:-1]:
+        docs = stage(spark, docs, folder)
+    assert sorted(map(tuple, docs.collect())) == [rows[0], (4, "write to <email>", 9, 9, 9, 9)]
+
+
 def test_one_document_of_each_group_of_copies_stays(spark):
     # Made-up texts; ids repeat and are missing.
     a, b, c, d = (" ".join(f"{letter}{i}" for i in range(30)) for letter in "abcd")

@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from pyspark.sql import functions as F
 from quotaflow.llm import encoding, jobs
 from quotaflow.llm.packing import Packer, pack
 from quotaflow.llm.token_counts import token_counts
@@ -50,6 +51,13 @@ def test_token_files_round_trip_in_order(docs):
         start += len(ids) + 1
 
 
+def test_token_files_keep_string_ids(docs):
+    model = jobs.tokenizer_model("byte_bpe_50k.json")
+    named = docs.withColumn("doc_id", F.format_string("d%03d", "doc_id"))
+    found = [{r.doc_id: (r.start, r.ids) for r in read_token_files(write_token_files(d, model, end_id=0, length=64)).collect()} for d in (docs, named)]
+    assert found[1] == {f"d{i:03d}": place for i, place in found[0].items()}
+
+
 def test_documents_of_a_batch_read_it_once(docs):
     file = write_token_files(docs.coalesce(1), jobs.tokenizer_model("byte_bpe_50k.json"), end_id=0, length=64).orderBy("part").first()
     data, read = SequenceFile(file.path), []
