@@ -15,38 +15,43 @@ from quotaflow.llm.minhash import near_duplicates
 from quotaflow.llm.packing import pack
 from quotaflow.llm.personal_data import mask_personal_data
 from quotaflow.llm.quality import good_documents
-from quotaflow.llm.workspace import row_key, stored
+from quotaflow.llm.workspace import own_name, row_key, stored
 
 #: Id of <|endoftext|>, which ends each document.
 END_OF_TEXT = 50256
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality model scores 0.5 or more."""
+    """Documents that the quality model scores 0.5 or more. A null text is
+    judged like an empty one."""
     return good_documents(docs, jobs.quality_model(spark, sf_dir))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents but the copies: of each group that shares 80 % of its
     five-word shingles, the one with the smallest id stays, or the first row
-    of that id. A document without an id stays only if all of its group lack one."""
-    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
-    found = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), width=5, percent=80)
-    members = found.select(F.col("doc_id").alias("_row"), F.col("component_id").alias("_group")).join(rows.select("_row", "doc_id"), "_row")
+    of that id. A document without an id stays only if all of its group lack one.
+    Texts without words, or null, all stay."""
+    row = own_name(docs, "_row")
+    rows = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered")
+    ids = rows.select(F.col(row).alias("_row"), "doc_id")
+    found = near_duplicates(rows.select(F.col(row).alias("doc_id"), "text"), width=5, percent=80)
+    members = found.select(F.col("doc_id").alias("_row"), F.col("component_id").alias("_group")).join(ids, "_row")
     members = stored(members, "members")
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
     first = members.groupBy("_group").agg(F.min(order)["_row"].alias("_first"), F.count(F.lit(1)).alias("n")).filter("n > 1")
     first = stored(first.select("_group", "_first"), "first-rows")
-    copies = members.join(first, "_group").filter("_row != _first").select("_row")
-    return rows.join(copies, "_row", "left_anti").select(*docs.columns)
+    copies = members.join(first, "_group").filter("_row != _first").select(F.col("_row").alias(row))
+    return rows.join(copies, row, "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without a passage of ten words from a benchmark item, or a
-    whole shorter item."""
+    whole shorter item. Texts without words, or null, stay."""
+    key = own_name(docs, "_leaked")
     found = find_benchmark_passages(docs, jobs.table(spark, sf_dir, "benchmark"))
-    leaked = found.filter(F.size("hit_words") > 0).select(F.col("row_key").alias("_leaked")).distinct()
-    return docs.join(leaked, row_key() == F.col("_leaked"), "left_anti")
+    leaked = found.filter(F.size("hit_words") > 0).select(F.col("row_key").alias(key)).distinct()
+    return docs.join(leaked, row_key() == F.col(key), "left_anti")
 
 
 def mask_people(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
