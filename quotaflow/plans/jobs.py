@@ -151,22 +151,22 @@ def rep_status_funnel_report(
     return reports.rep_status_funnel_report(_marts(spark, tables_dir, mart_root).enrich_opportunities, salesperson_id, quarter)
 
 
-def pipeline_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    m = _model(spark, tables_dir)
+def pipeline_coverage(spark: SparkSession, tables_dir: str, mart_root: str | None = None) -> DataFrame:
+    m = _marts(spark, tables_dir, mart_root)
     return analytics.pipeline_coverage(m.target_attainment, m.enrich_opportunities)
 
 
-def target_pacing(spark: SparkSession, tables_dir: str) -> DataFrame:
-    m = _model(spark, tables_dir)
+def target_pacing(spark: SparkSession, tables_dir: str, mart_root: str | None = None) -> DataFrame:
+    m = _marts(spark, tables_dir, mart_root)
     return analytics.target_pacing(m.stage_targets, m.enrich_opportunities)
 
 
-def won_arr_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.won_arr_concentration(_model(spark, tables_dir).enrich_opportunities)
+def won_arr_concentration(spark: SparkSession, tables_dir: str, mart_root: str | None = None) -> DataFrame:
+    return analytics.won_arr_concentration(_marts(spark, tables_dir, mart_root).enrich_opportunities)
 
 
-def rep_activity_cadence(spark: SparkSession, tables_dir: str) -> DataFrame:
-    m = _model(spark, tables_dir)
+def rep_activity_cadence(spark: SparkSession, tables_dir: str, mart_root: str | None = None) -> DataFrame:
+    m = _marts(spark, tables_dir, mart_root)
     return analytics.rep_activity_cadence(m.stage_activities, m.enrich_opportunities)
 
 
@@ -174,13 +174,13 @@ def rep_target_streaks(spark: SparkSession, tables_dir: str, mart_root: str | No
     return attainment.rep_target_streaks(_marts(spark, tables_dir, mart_root).target_attainment)
 
 
-def uncredited_wins(spark: SparkSession, tables_dir: str) -> DataFrame:
-    m = _model(spark, tables_dir)
+def uncredited_wins(spark: SparkSession, tables_dir: str, mart_root: str | None = None) -> DataFrame:
+    m = _marts(spark, tables_dir, mart_root)
     return attainment.uncredited_wins(m.opportunity_facts, m.stage_targets)
 
 
-def office_credit_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    m = _model(spark, tables_dir)
+def office_credit_reconciliation(spark: SparkSession, tables_dir: str, mart_root: str | None = None) -> DataFrame:
+    m = _marts(spark, tables_dir, mart_root)
     return attainment.office_credit_reconciliation(m.opportunity_facts, m.target_attainment)
 
 
@@ -197,8 +197,8 @@ def pipeline_waterfall(spark: SparkSession, tables_dir: str, mart_root: str | No
     return pipeline.pipeline_waterfall(_marts(spark, tables_dir, mart_root).enrich_opportunities)
 
 
-def won_arr_by_activity_type(spark: SparkSession, tables_dir: str) -> DataFrame:
-    m = _model(spark, tables_dir)
+def won_arr_by_activity_type(spark: SparkSession, tables_dir: str, mart_root: str | None = None) -> DataFrame:
+    m = _marts(spark, tables_dir, mart_root)
     return pipeline.won_arr_by_activity_type(m.enrich_opportunities, m.stage_activities)
 
 
@@ -331,8 +331,8 @@ def sales_cycle_survival(spark: SparkSession, tables_dir: str, mart_root: str |
     return trends.sales_cycle_survival(_marts(spark, tables_dir, mart_root).enrich_opportunities)
 
 
-def activity_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return trends.activity_anomalies(_model(spark, tables_dir).activity_facts)
+def activity_anomalies(spark: SparkSession, tables_dir: str, mart_root: str | None = None) -> DataFrame:
+    return trends.activity_anomalies(_marts(spark, tables_dir, mart_root).activity_facts)
 
 
 def winning_activity_sequences(spark: SparkSession, tables_dir: str, share: float = 0.05) -> DataFrame:
@@ -435,68 +435,68 @@ def activities_outside_deal_window(spark: SparkSession, tables_dir: str) -> Data
     return checks.activities_outside_deal_window(m.stage_activities, m.stage_opportunities)
 
 
-def win_rate_by_lead_source(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.win_rate_by_lead_source(_model(spark, tables_dir).opportunity_facts)
+def win_rate_by_lead_source(spark: SparkSession, tables_dir: str, mart_root: str | None = None) -> DataFrame:
+    return analytics.win_rate_by_lead_source(_marts(spark, tables_dir, mart_root).opportunity_facts)
 
 
-def win_rate_by_activity_band(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.win_rate_by_activity_band(_model(spark, tables_dir).opportunity_facts)
+def win_rate_by_activity_band(spark: SparkSession, tables_dir: str, mart_root: str | None = None) -> DataFrame:
+    return analytics.win_rate_by_activity_band(_marts(spark, tables_dir, mart_root).opportunity_facts)
 
 
-def open_deals_by_close_quarter(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.open_deals_by_close_quarter(_model(spark, tables_dir).enrich_opportunities)
+def open_deals_by_close_quarter(spark: SparkSession, tables_dir: str, mart_root: str | None = None) -> DataFrame:
+    return analytics.open_deals_by_close_quarter(_marts(spark, tables_dir, mart_root).enrich_opportunities)
 
 
-def created_cohort_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.created_cohort_conversion(_model(spark, tables_dir).enrich_opportunities)
+def created_cohort_conversion(spark: SparkSession, tables_dir: str, mart_root: str | None = None) -> DataFrame:
+    return analytics.created_cohort_conversion(_marts(spark, tables_dir, mart_root).enrich_opportunities)
 
 
-def activity_mix_by_office(spark: SparkSession, tables_dir: str) -> DataFrame:
-    m = _model(spark, tables_dir)
+def activity_mix_by_office(spark: SparkSession, tables_dir: str, mart_root: str | None = None) -> DataFrame:
+    m = _marts(spark, tables_dir, mart_root)
     return analytics.activity_mix_by_office(m.stage_activities, m.enrich_opportunities)
 
 
-def quarterly_won_arr_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.quarterly_won_arr_growth(_model(spark, tables_dir).enrich_opportunities)
+def quarterly_won_arr_growth(spark: SparkSession, tables_dir: str, mart_root: str | None = None) -> DataFrame:
+    return analytics.quarterly_won_arr_growth(_marts(spark, tables_dir, mart_root).enrich_opportunities)
 
 
-def top_accounts_by_won_arr(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.top_accounts_by_won_arr(_model(spark, tables_dir).enrich_opportunities)
+def top_accounts_by_won_arr(spark: SparkSession, tables_dir: str, mart_root: str | None = None) -> DataFrame:
+    return analytics.top_accounts_by_won_arr(_marts(spark, tables_dir, mart_root).enrich_opportunities)
 
 
-def top_reps_by_won_arr(spark: SparkSession, tables_dir: str) -> DataFrame:
-    m = _model(spark, tables_dir)
+def top_reps_by_won_arr(spark: SparkSession, tables_dir: str, mart_root: str | None = None) -> DataFrame:
+    m = _marts(spark, tables_dir, mart_root)
     return analytics.top_reps_by_won_arr(m.enrich_opportunities, m.salesperson_dimension)
 
 
-def stale_open_deals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    m = _model(spark, tables_dir)
+def stale_open_deals(spark: SparkSession, tables_dir: str, mart_root: str | None = None) -> DataFrame:
+    m = _marts(spark, tables_dir, mart_root)
     return analytics.stale_open_deals(m.enrich_opportunities, m.stage_activities)
 
 
-def time_to_first_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.time_to_first_activity(_model(spark, tables_dir).opportunity_facts)
+def time_to_first_activity(spark: SparkSession, tables_dir: str, mart_root: str | None = None) -> DataFrame:
+    return analytics.time_to_first_activity(_marts(spark, tables_dir, mart_root).opportunity_facts)
 
 
-def daily_activity_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.daily_activity_counts(_model(spark, tables_dir).stage_activities)
+def daily_activity_counts(spark: SparkSession, tables_dir: str, mart_root: str | None = None) -> DataFrame:
+    return analytics.daily_activity_counts(_marts(spark, tables_dir, mart_root).stage_activities)
 
 
-def deal_activity_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.deal_activity_concentration(_model(spark, tables_dir).stage_activities)
+def deal_activity_concentration(spark: SparkSession, tables_dir: str, mart_root: str | None = None) -> DataFrame:
+    return analytics.deal_activity_concentration(_marts(spark, tables_dir, mart_root).stage_activities)
 
 
-def rep_cross_office_deals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    m = _model(spark, tables_dir)
+def rep_cross_office_deals(spark: SparkSession, tables_dir: str, mart_root: str | None = None) -> DataFrame:
+    m = _marts(spark, tables_dir, mart_root)
     return analytics.rep_cross_office_deals(m.enrich_opportunities, m.stage_targets)
 
 
-def approx_distinct_accounts_by_office(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.approx_distinct_accounts_by_office(_model(spark, tables_dir).enrich_opportunities)
+def approx_distinct_accounts_by_office(spark: SparkSession, tables_dir: str, mart_root: str | None = None) -> DataFrame:
+    return analytics.approx_distinct_accounts_by_office(_marts(spark, tables_dir, mart_root).enrich_opportunities)
 
 
-def approx_sales_cycle_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.approx_sales_cycle_quantiles(_model(spark, tables_dir).enrich_opportunities)
+def approx_sales_cycle_quantiles(spark: SparkSession, tables_dir: str, mart_root: str | None = None) -> DataFrame:
+    return analytics.approx_sales_cycle_quantiles(_marts(spark, tables_dir, mart_root).enrich_opportunities)
 
 
 def rep_territory_components(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -513,22 +513,25 @@ def deal_outcome_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return modeling.deal_outcome_drivers(_model(spark, tables_dir).opportunity_facts)
 
 
-def won_arr_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
-    m = _model(spark, tables_dir)
+def won_arr_forecast(spark: SparkSession, tables_dir: str, mart_root: str | None = None) -> DataFrame:
+    m = _marts(spark, tables_dir, mart_root)
     return modeling.won_arr_forecast(m.enrich_opportunities, m.stage_targets)
 
 
-def forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return modeling.forecast_backtest(_model(spark, tables_dir).enrich_opportunities)
+def forecast_backtest(spark: SparkSession, tables_dir: str, mart_root: str | None = None) -> DataFrame:
+    return modeling.forecast_backtest(_marts(spark, tables_dir, mart_root).enrich_opportunities)
 
 
 def build_dashboard_datasets(
     spark: SparkSession, tables_dir: str, quarter: str = DEFAULT_QUARTER,
-    salesperson_id: str = DEFAULT_FUNNEL_REP, mart_root: str | None = None,
+    salesperson_id: str = DEFAULT_FUNNEL_REP, mart_root: str | None = None, refresh: bool = True,
 ) -> DataFrame:
     """Refresh the marts, then derive the five chart datasets from the stored
-    marts, stacked into one long table."""
+    marts, stacked into one long table. Without ``refresh`` the stored marts
+    are used as they are, and the extracts aren't read."""
     store = mart_store(spark, tables_dir, mart_root)
+    if not refresh:
+        return stack_datasets(dashboard_datasets(store, quarter, salesperson_id))
     result = run_refresh(_model(spark, tables_dir).raw, store, quarter)
     missing = [name for name in SOURCE_MARTS if name in result.withheld]
     if missing:

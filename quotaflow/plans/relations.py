@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from quotaflow.operators import attainment, core, staging
-from quotaflow.schemas import MART_SCHEMAS
+from quotaflow.schemas import MART_SCHEMAS, STAGED_ACTIVITIES, STAGED_TARGETS
 from quotaflow.sources.marts import MartStore
 from quotaflow.sources.raw import RawTables, load_raw_tables
 
@@ -117,6 +117,16 @@ class StoredMarts(SalesModel):
     def target_attainment(self) -> DataFrame:
         return self._read("target_attainment")
 
+    @property
+    def stage_targets(self) -> DataFrame:
+        """The targets that attainment was computed for."""
+        return self.target_attainment.select(*STAGED_TARGETS.fieldNames())
+
+    @property
+    def stage_activities(self) -> DataFrame:
+        """The activities that the activity fact was made from."""
+        return self._read("activity_facts").select(*STAGED_ACTIVITIES.fieldNames())
+
     @property
     def enrich_opportunities(self) -> DataFrame:
         """The deal fact, which holds all columns of the enriched deals."""

@@ -16,8 +16,9 @@ update tagged with the batch id so a replayed batch changes nothing:
   is the survivor per id over the log (read_staged_activities); the rule is a
   minimum, so a part that repeats or arrives out of order changes nothing;
 * ``activity_rollup``: per-deal counts recomputed for the deals the batch
-  touched (including deals that lost an activity to a superseding copy);
-* ``daily_activity_counts``: recomputed for the (day, type) keys touched;
+  touched (including deals that lost an activity to a superseding copy) and
+  appended to a log, in which a deal's newest row counts (read_summary);
+* ``daily_activity_counts``: the same for the (day, type) keys touched;
 * ``activity_facts``: the surviving rows joined to deal attributes, appended
   to a second log and read the same way (read_activity_facts);
 * ``silent_spells``: the times without activity of the deals the batch touched,
@@ -51,6 +52,11 @@ STREAM_OUTPUTS = ("stage_activities", "activity_rollup", "daily_activity_counts"
 ACTIVITY_LOG = "stage_activities_log"
 FACTS_LOG = "activity_facts_log"
 SPELLS_LOG = "silent_spells_log"
+# Summaries kept as logs of changed rows: schema, keys, and how to compute them.
+SUMMARIES = {
+    "activity_rollup": (ACTIVITY_ROLLUP, ["opportunity_id"], core.activity_rollup),
+    "daily_activity_counts": (DAILY_COUNTS, ["activity_date", "activity_type"], analytics.daily_activity_counts),
+}
 SPELLS = struct(("opportunity_id", S), ("last_touch", D), ("resumed_on", D), ("written_at", L))
 FACT_ATTRIBUTES = [c for c in ACTIVITY_FACTS.fieldNames() if c not in STAGED_ACTIVITIES.fieldNames()]
 
@@ -95,6 +101,18 @@ def read_activity_facts(store: MartStore) -> DataFrame:
     return survivor_rows(facts, FACT_ATTRIBUTES).select(*ACTIVITY_FACTS.fieldNames())
 
 
+def read_summary(store: MartStore, name: str) -> DataFrame:
+    """``activity_rollup`` or ``daily_activity_counts`` as kept by the stream:
+    the newest row of each key. A key whose newest batch left it without
+    activities has no row."""
+    schema, keys, _ = SUMMARIES[name]
+    values = [c for c in schema.fieldNames() if c not in keys]
+    filled = F.col(values[0]).isNotNull()
+    rows = store.read_parts(f"{name}_log", struct(*[(f.name, f.dataType) for f in schema], ("written_at", L)))
+    newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.struct("written_at", filled)).alias("_newest"))
+    return newest.select(*keys, "_newest.*").filter(filled).select(*schema.fieldNames())
+
+
 def read_stale_deal_alerts(store: MartStore, deals: DataFrame) -> DataFrame:
     """Alerts that hold after the activities read so far: deals on which nothing
     happened for 30 days and that were still open then. An alert is due once
@@ -143,15 +161,12 @@ class ActivityStreamSink:
             batch.select("activity_id"), "activity_id", "left_semi"
         )
         log = store.read_parts(ACTIVITY_LOG, STAGED_ACTIVITIES)
-        if "activity_rollup" in self.outputs and not store.has_tag("activity_rollup", tag):
-            deals = batch.select("opportunity_id").unionByName(replaced.select("opportunity_id")).distinct()
-            fresh = core.activity_rollup(_survivors_matching(log, deals, ["opportunity_id"]))
-            store.upsert("activity_rollup", ACTIVITY_ROLLUP, fresh, ["opportunity_id"], tag, remove=deals)
-        if "daily_activity_counts" in self.outputs and not store.has_tag("daily_activity_counts", tag):
-            keys = ["activity_date", "activity_type"]
-            days = batch.select(*keys).unionByName(replaced.select(*keys)).distinct()
-            fresh = analytics.daily_activity_counts(_survivors_matching(log, days, keys))
-            store.upsert("daily_activity_counts", DAILY_COUNTS, fresh, keys, tag, remove=days)
+        for name, (schema, keys, summary) in SUMMARIES.items():
+            if name in self.outputs:
+                touched = batch.select(*keys).unionByName(replaced.select(*keys)).distinct()
+                fresh = summary(_survivors_matching(log, touched, keys)).select(*schema.fieldNames())
+                rows = fresh.unionByName(touched, allowMissingColumns=True)  # a key left without activities has only the empty row
+                store.append(f"{name}_log", rows.withColumn("written_at", F.lit(time.time_ns())), tag)
         if "activity_facts" in self.outputs:
             store.append(FACTS_LOG, core.activity_facts(batch, self.deals).select(*ACTIVITY_FACTS.fieldNames()), tag)
         if "silent_spells" in self.outputs:

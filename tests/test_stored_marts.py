@@ -27,14 +27,19 @@ def test_marts_answer_sql_by_name(spark, tmp_path):
 
 def test_reports_from_stored_marts_equal_those_from_the_extracts(spark, tmp_path):
     tables, root = data_dir("sf0.001"), str(tmp_path / "marts")
-    for name in ("salesperson_dimension", "opportunity_facts", "target_attainment"):
+    for name in ("salesperson_dimension", "opportunity_facts", "target_attainment", "activity_facts"):
         getattr(jobs, name)(spark, tables, mart_root=root)
     for report in (
         jobs.attainment_review, jobs.root_cause_drivers, jobs.office_revenue_mix_report, jobs.salesperson_attainment_report,
         jobs.salesperson_drivers_report, jobs.rep_status_funnel_report, jobs.missed_target_diagnosis, jobs.pipeline_waterfall,
+        jobs.uncredited_wins, jobs.win_rate_by_lead_source, jobs.won_arr_by_activity_type, jobs.activity_mix_by_office, jobs.top_reps_by_won_arr,
     ):
         stored = report(spark, "no/extracts", mart_root=root).collect()
         assert stored and sorted(stored, key=repr) == sorted(report(spark, tables).collect(), key=repr), report.__name__
+    versions = MartStore(spark, root).versions("opportunity_facts")
+    charts = jobs.build_dashboard_datasets(spark, "no/extracts", mart_root=root, refresh=False)
+    assert charts.select("dataset").distinct().count() == 5
+    assert MartStore(spark, root).versions("opportunity_facts") == versions
 
 
 def test_published_views_count_their_rows(spark):
