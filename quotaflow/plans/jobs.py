@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from quotaflow import DEFAULT_FUNNEL_REP, DEFAULT_QUARTER
 from quotaflow.operators import (
-    analytics, attainment, changes, checks, cleaning, customers, modeling, ownership, pipeline, profiling, reports,
+    analytics, attainment, changes, checks, cleaning, customers, engagement, modeling, ownership, pipeline, profiling, reports,
     sequences, staging, territories, trends,
 )
 from quotaflow.plans.dashboards import SOURCE_MARTS, build_dashboard_datasets as dashboard_datasets, stack_datasets
@@ -335,6 +335,20 @@ def activity_anomalies(spark: SparkSession, tables_dir: str, mart_root: str | No
     return trends.activity_anomalies(_marts(spark, tables_dir, mart_root).activity_facts)
 
 
+def deal_touch_campaigns(spark: SparkSession, tables_dir: str, mart_root: str | None = None) -> DataFrame:
+    m = _marts(spark, tables_dir, mart_root)
+    return engagement.deal_touch_campaigns(m.enrich_opportunities, m.stage_activities)
+
+
+def distinct_accounts_any_period(spark: SparkSession, tables_dir: str, mart_root: str | None = None) -> DataFrame:
+    """Store the sketches of accounts sold to, then answer every range of
+    quarters from what is stored."""
+    sketches = engagement.account_sketches(_marts(spark, tables_dir, mart_root).enrich_opportunities)
+    store = mart_store(spark, tables_dir, mart_root)
+    store.write("account_sketches", sketches)
+    return engagement.accounts_by_period(store.read("account_sketches", sketches.schema))
+
+
 def winning_activity_sequences(spark: SparkSession, tables_dir: str, share: float = 0.05) -> DataFrame:
     m = _model(spark, tables_dir)
     return sequences.winning_activity_sequences(
