@@ -46,6 +46,16 @@ from quotaflow.sources.marts import MartStore
 
 DAILY_COUNTS = struct(("activity_date", D), ("activity_type", S), ("activities", L), ("deals", L))
 
+# The state holds a row per activity id and grows with the log: RocksDB keeps it
+# on disk, within a fixed share of memory, and saves only what a batch changes.
+_ROCKSDB = "spark.sql.streaming.stateStore.rocksdb"
+STATE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_ROCKSDB}.changelogCheckpointing.enabled": "true",
+    f"{_ROCKSDB}.trackTotalNumberOfRows": "false",
+    f"{_ROCKSDB}.boundedMemoryUsage": "true",
+}
+
 STREAM_OUTPUTS = ("stage_activities", "activity_rollup", "daily_activity_counts", "activity_facts", "silent_spells")
 # Append-only logs of surviving activity rows and of their facts, one part
 # per micro-batch.
@@ -183,22 +193,32 @@ def run_activity_stream(
     checkpoint_dir: str,
     outputs: Sequence[str] = STREAM_OUTPUTS,
     deals: DataFrame | None = None,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
 ) -> None:
     """Process every raw activity file now present under ``source_dir`` and
     stop; rerunning later resumes from ``checkpoint_dir`` and picks up only
-    new files."""
-    raw = (
-        spark.readStream.schema(RAW_SCHEMAS["activities"])
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(source_dir)
-    )
-    best = survivor_rows(type_activities(raw))
-    query = (
+    new files.
+
+    All new files make one micro-batch, which Spark spreads over its tasks.
+    ``max_files_per_trigger`` makes smaller ones: each of them looks up the
+    stored log again, so many small ones over a long backlog take longer."""
+    reader = spark.readStream.schema(RAW_SCHEMAS["activities"])
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    best = survivor_rows(type_activities(reader.parquet(source_dir)))
+    writer = (
         best.writeStream.outputMode("update")
         .foreachBatch(ActivityStreamSink(store, outputs, deals))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
-        .start()
     )
+    # A query keeps the settings it starts with, so the session gets its own back at once.
+    before = {name: spark.conf.get(name, None) for name in STATE_CONF}
+    try:
+        for name, value in STATE_CONF.items():
+            spark.conf.set(name, value)
+        query = writer.start()
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
     query.awaitTermination()

@@ -7,7 +7,7 @@ from pathlib import Path
 
 from quotaflow.operators.staging import type_activities
 from quotaflow.sources.marts import MartStore
-from quotaflow.streaming.activities import ActivityStreamSink, read_summary, survivor_rows
+from quotaflow.streaming.activities import ActivityStreamSink, read_summary, run_activity_stream, survivor_rows
 from tests.rows import raw_table
 
 OUTPUTS = ["activity_rollup", "daily_activity_counts"]
@@ -40,3 +40,15 @@ def test_a_batch_writes_only_what_it_touches(spark, tmp_path):
     rows = [spark.read.parquet(path).count() for path in store.parts("activity_rollup_log").values()]
     assert rows == [4000, 2] and read_summary(store, "activity_rollup").count() == 2000
     assert all(Path(path).exists() for path in store.parts("daily_activity_counts_log").values())
+
+
+def test_a_backlog_of_files_is_one_batch(spark, tmp_path):
+    acts = [{"activity_id": str(i % 40), "opportunity_id": f"deal {i % 7}", "activity_date": "2026-01-01"} for i in range(60)]
+    raw_table(spark, "activities", acts).repartition(6).write.parquet(str(tmp_path / "landing"))
+    provider = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    for limit, batches in ((None, 1), (2, 3)):
+        store = MartStore(spark, str(tmp_path / f"store {limit}"))
+        run_activity_stream(spark, str(tmp_path / "landing"), store, str(tmp_path / f"progress {limit}"), OUTPUTS, max_files_per_trigger=limit)
+        assert len(store.parts("activity_rollup_log")) == batches
+        assert sum(r.total_activities for r in read_summary(store, "activity_rollup").collect()) == 40
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") == provider
