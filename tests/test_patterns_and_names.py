@@ -91,6 +91,12 @@ def test_similar_names_equal_all_pairs(spark):
     assert sorted(map(tuple, got.collect())) == sorted(want) and len(want) > 50
 
 
+def test_keys_of_names_are_not_broadcast(spark):
+    rows = [{"account_id": str(i), "account_name": f"{'long name ' * 30}{i}"} for i in range(5)]
+    got = similar_account_names(raw_table(spark, "accounts", rows))
+    assert got.count() == 10 and "Broadcast" not in got._jdf.queryExecution().executedPlan().toString()
+
+
 def test_misspelt_accounts_are_repaired(spark, tmp_path):
     tables = {
         "accounts": [{"account_id": a, "account_office": "Oslo"} for a in ("Acc1", "ACC1", "ACC2")],
