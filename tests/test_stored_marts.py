@@ -57,6 +57,13 @@ def test_a_merge_that_is_run_again_still_names_the_deal_an_activity_left(spark,
         assert {r.opportunity_id for r in merge.deal_ids().collect()} == {"old", "new"}
 
 
+def test_deals_that_a_merge_touched_are_found_without_merging_again(spark, tmp_path):
+    store = MartStore(spark, str(tmp_path))
+    for number, deal in enumerate("AB"):
+        merge = merge_activity_batch(store, raw_table(spark, "activities", [{"activity_id": "a", "opportunity_id": deal}]), str(number))
+    assert "min(" not in merge.deal_ids()._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_deliveries_keep_facts_of_activities_without_a_deal(spark, tmp_path):
     store = MartStore(spark, str(tmp_path))
     batch = lambda deal, name, day: Delivery(activities=raw_table(spark, "activities", [{"activity_id": name, "opportunity_id": deal, "activity_date": day}]))
