@@ -15,6 +15,9 @@ update tagged with the batch id so a replayed batch changes nothing:
   one committed part, so a batch writes only its own rows. The staged table
   is the survivor per id over the log (read_staged_activities); the rule is a
   minimum, so a part that repeats or arrives out of order changes nothing;
+* ``superseded_activities``: of each id that the log held before the batch, the
+  copy that no longer counts since, so that the log less these rows is the
+  staged table without comparing all copies again;
 * ``activity_rollup``: per-deal counts recomputed for the deals the batch
   touched (including deals that lost an activity to a superseding copy) and
   appended to a log, in which a deal's newest row counts (read_summary);
@@ -25,9 +28,8 @@ update tagged with the batch id so a replayed batch changes nothing:
   appended to a third log, in which a deal's newest rows replace its older ones
   (read_stale_deal_alerts).
 
-Recomputing touched keys reads only the log rows of candidate ids: the ids
-with a log row carrying a touched key, since a survivor's values are those of
-one of its id's rows.
+Touched keys are stored first. Spark then knows their number, and sends few of
+them to the log instead of dealing the whole log out by key.
 """
 
 from __future__ import annotations
@@ -35,7 +37,7 @@ from __future__ import annotations
 import time
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotaflow.operators import analytics, core
@@ -62,6 +64,8 @@ STREAM_OUTPUTS = ("stage_activities", "activity_rollup", "daily_activity_counts"
 ACTIVITY_LOG = "stage_activities_log"
 FACTS_LOG = "activity_facts_log"
 SPELLS_LOG = "silent_spells_log"
+# Log rows that lost to another copy of their id, one part per part of the log.
+SUPERSEDED_LOG = "superseded_activities_log"
 # Summaries kept as logs of changed rows: schema, keys, and how to compute them.
 SUMMARIES = {
     "activity_rollup": (ACTIVITY_ROLLUP, ["opportunity_id"], core.activity_rollup),
@@ -71,44 +75,44 @@ SPELLS = struct(("opportunity_id", S), ("last_touch", D), ("resumed_on", D), ("w
 FACT_ATTRIBUTES = [c for c in ACTIVITY_FACTS.fieldNames() if c not in STAGED_ACTIVITIES.fieldNames()]
 
 
-def survivor_rows(typed: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
-    """Best row per activity id as one aggregation: the minimum of a struct
-    whose field order encodes the survivor rule (NULLs last). ``carried``
-    columns come along from the winning row; they must be functions of the
-    deal (such as its attributes), so rows that tie under the rule agree on
-    them. Works on batch and streaming DataFrames alike."""
-    key = F.struct(
+def _survivor_key(carried: Sequence[str] = ()) -> Column:
+    """A struct whose field order encodes the survivor rule (NULLs last)."""
+    return F.struct(
         F.col("activity_date").isNull().alias("a"), F.col("activity_date").alias("activity_date"),
         F.col("opportunity_id").isNull().alias("b"), F.col("opportunity_id").alias("opportunity_id"),
         F.col("activity_type").isNull().alias("c"), F.col("activity_type").alias("activity_type"),
         *[F.col(c).alias(c) for c in carried],
     )
-    return typed.groupBy("activity_id").agg(F.min(key).alias("_best")).select(
+
+
+def survivor_rows(typed: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """Best row per activity id as one aggregation: the minimum of the survivor
+    key. ``carried`` columns come along from the winning row; they must be
+    functions of the deal (such as its attributes), so rows that tie under the
+    rule agree on them. Works on batch and streaming DataFrames alike."""
+    return typed.groupBy("activity_id").agg(F.min(_survivor_key(carried)).alias("_best")).select(
         "activity_id", "_best.opportunity_id", "_best.activity_type", "_best.activity_date",
         *[f"_best.{c}" for c in carried],
     )
 
 
-def _semi_null_safe(df: DataFrame, keys_df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    k = keys_df.select(*[F.col(c).alias(f"_k_{c}") for c in keys]).distinct()
-    cond = None
-    for c in keys:
-        e = df[c].eqNullSafe(k[f"_k_{c}"])
-        cond = e if cond is None else cond & e
-    return df.join(k, cond, "left_semi")
+def _by_id(log: DataFrame) -> DataFrame:
+    """Log rows dealt out by id. A part holds an id once, so comparing copies
+    before that would only sort all rows one more time."""
+    return log.repartition("activity_id")
 
 
 def read_staged_activities(store: MartStore) -> DataFrame:
     """The staged activities kept by the stream: the survivor per id over
     every committed part of the log."""
-    return survivor_rows(store.read_parts(ACTIVITY_LOG, STAGED_ACTIVITIES))
+    return survivor_rows(_by_id(store.read_parts(ACTIVITY_LOG, STAGED_ACTIVITIES)))
 
 
 def read_activity_facts(store: MartStore) -> DataFrame:
     """The activity fact kept by the stream: per id, the fact of its survivor
     over every committed part of the fact log."""
     facts = store.read_parts(FACTS_LOG, ACTIVITY_FACTS)
-    return survivor_rows(facts, FACT_ATTRIBUTES).select(*ACTIVITY_FACTS.fieldNames())
+    return survivor_rows(_by_id(facts), FACT_ATTRIBUTES).select(*ACTIVITY_FACTS.fieldNames())
 
 
 def read_summary(store: MartStore, name: str) -> DataFrame:
@@ -134,12 +138,34 @@ def read_stale_deal_alerts(store: MartStore, deals: DataFrame) -> DataFrame:
     return analytics.stale_deal_alerts(spells, deals).filter(F.col("alert_date") <= latest)
 
 
-def _survivors_matching(log: DataFrame, keys_df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Survivor rows whose ``keys`` appear in ``keys_df``, aggregating only
-    the log rows of ids that have some row with such keys."""
-    ids = _semi_null_safe(log, keys_df, keys).select("activity_id").distinct()
-    candidates = survivor_rows(log.join(ids, "activity_id", "left_semi"))
-    return _semi_null_safe(candidates, keys_df, keys)
+def _supersede(store: MartStore) -> None:
+    """Compare each part of the log that wasn't yet with those that were, and
+    store the row of each common id that loses to the other."""
+    parts = store.parts(ACTIVITY_LOG)
+    compared = [tag for tag in parts if tag in store.parts(SUPERSEDED_LOG)]
+    read = store.spark.read.schema(STAGED_ACTIVITIES).parquet
+    for tag in [tag for tag in parts if tag not in compared]:
+        lost = read(parts[tag]).filter(F.lit(False))
+        if compared:
+            known = read(*[parts[t] for t in compared]).select("activity_id", _survivor_key().alias("_known"))
+            new = read(parts[tag]).select(F.col("activity_id").alias("_id"), _survivor_key().alias("_new"))
+            pairs = known.join(new, known.activity_id.eqNullSafe(new._id)).groupBy("activity_id")
+            lost = pairs.agg(F.greatest(F.min("_known"), F.min("_new")).alias("_lost")).select("activity_id", "_lost.*")
+        store.append(SUPERSEDED_LOG, lost.select(*STAGED_ACTIVITIES.fieldNames()), tag)
+        compared.append(tag)
+
+
+def _activities_of(store: MartStore, touched: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Deal, type and date of each staged activity whose ``keys`` are in
+    ``touched``, or partly NULL: log rows less those that were superseded."""
+    values = ["opportunity_id", "activity_type", "activity_date"]
+    log, lost = (store.read_parts(name, STAGED_ACTIVITIES).select(*values, F.lit(n).alias("_n")) for name, n in ((ACTIVITY_LOG, 1), (SUPERSEDED_LOG, -1)))
+    marked = log.unionByName(lost).join(touched.withColumn("_touched", F.lit(True)), list(keys), "left")
+    wanted = F.col("_touched").isNotNull()
+    for key in keys:
+        wanted = wanted | F.col(key).isNull()
+    counted = marked.filter(wanted).groupBy(*values).agg(F.sum("_n").cast("int").alias("_n")).filter("_n > 0")
+    return counted.select(*values, F.explode(F.array_repeat(F.lit(1), F.col("_n")))).select(*values)
 
 
 class ActivityStreamSink:
@@ -165,26 +191,28 @@ class ActivityStreamSink:
             batch.write.format("noop").mode("overwrite").save()
         path = store.append(ACTIVITY_LOG, batch.select(*STAGED_ACTIVITIES.fieldNames()), tag)
         batch = store.spark.read.schema(STAGED_ACTIVITIES).parquet(path)
-        # Survivors before this batch of the ids it carries; the semi-join on
-        # the grouping key is applied before the aggregation.
-        replaced = survivor_rows(store.read_parts(ACTIVITY_LOG, STAGED_ACTIVITIES, without=tag)).join(
-            batch.select("activity_id"), "activity_id", "left_semi"
-        )
-        log = store.read_parts(ACTIVITY_LOG, STAGED_ACTIVITIES)
+        if set(self.outputs) & {*SUMMARIES, "silent_spells"}:
+            _supersede(store)
         for name, (schema, keys, summary) in SUMMARIES.items():
             if name in self.outputs:
-                touched = batch.select(*keys).unionByName(replaced.select(*keys)).distinct()
-                fresh = summary(_survivors_matching(log, touched, keys)).select(*schema.fieldNames())
+                touched = self._touched(batch, name, keys, tag)
+                fresh = summary(_activities_of(store, touched, keys)).select(*schema.fieldNames())
                 rows = fresh.unionByName(touched, allowMissingColumns=True)  # a key left without activities has only the empty row
                 store.append(f"{name}_log", rows.withColumn("written_at", F.lit(time.time_ns())), tag)
         if "activity_facts" in self.outputs:
             store.append(FACTS_LOG, core.activity_facts(batch, self.deals).select(*ACTIVITY_FACTS.fieldNames()), tag)
         if "silent_spells" in self.outputs:
-            deals = batch.select("opportunity_id").unionByName(replaced.select("opportunity_id")).filter("opportunity_id is not null").distinct()
-            spells = analytics.silent_spells(_survivors_matching(log, deals, ["opportunity_id"]))
+            deals = self._touched(batch.filter("opportunity_id is not null"), "silent_spells", ["opportunity_id"], tag)
+            spells = analytics.silent_spells(_activities_of(store, deals, ["opportunity_id"]))
             rows = deals.join(spells, "opportunity_id", "left").withColumn("written_at", F.lit(time.time_ns()))  # a deal left without activity too
             store.append(SPELLS_LOG, rows.select(*SPELLS.fieldNames()), tag)
 
+    def _touched(self, batch: DataFrame, name: str, keys: Sequence[str], tag: str) -> DataFrame:
+        """Keys of the batch's rows and of those they superseded, as stored."""
+        lost = self.store.spark.read.schema(STAGED_ACTIVITIES).parquet(self.store.parts(SUPERSEDED_LOG)[tag])
+        touched = batch.select(*keys).unionByName(lost.select(*keys)).distinct()
+        return self.store.spark.read.schema(touched.schema).parquet(self.store.append(f"{name}_touched", touched, tag))
+
 
 def run_activity_stream(
     spark: SparkSession,

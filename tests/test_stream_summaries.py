@@ -52,3 +52,25 @@ def test_a_backlog_of_files_is_one_batch(spark, tmp_path):
         assert len(store.parts("activity_rollup_log")) == batches
         assert sum(r.total_activities for r in read_summary(store, "activity_rollup").collect()) == 40
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") == provider
+
+
+def test_counts_follow_copies_over_many_batches(spark, tmp_path):
+    """Only the copy that loses is stored as superseded, whichever batch brought it."""
+    store = MartStore(spark, str(tmp_path))
+    batches = [
+        [("1", "A", "2026-01-05"), ("2", "A", "2026-01-05"), ("3", None, None)],
+        [("1", "B", "2026-01-03"), ("2", "B", "2026-01-09")],
+        [("1", "A", "2026-01-04"), ("3", "A", "2026-01-05")],
+    ]
+    lost = [set(), {("1", "A", 5), ("2", "B", 9)}, {("1", "A", 4), ("3", None, None)}]
+    deals = [{"A": 2, None: 1}, {"A": 1, "B": 1, None: 1}, {"A": 2, "B": 1}]
+    days = [{5: (2, 1)}, {3: (1, 1), 5: (1, 1)}, {3: (1, 1), 5: (2, 1)}]
+    for number, rows in enumerate(batches):
+        acts = [dict(zip(("activity_id", "opportunity_id", "activity_date"), r)) for r in rows]
+        # The second batch is logged before its counts are asked for.
+        for outputs in (["stage_activities"], OUTPUTS) if number == 1 else (OUTPUTS,):
+            ActivityStreamSink(store, outputs)(survivor_rows(type_activities(raw_table(spark, "activities", acts))), number)
+        part = list(store.parts("superseded_activities_log").values())[number]
+        assert {(r.activity_id, r.opportunity_id, r.activity_date and r.activity_date.day) for r in spark.read.parquet(part).collect()} == lost[number]
+        assert {r.opportunity_id: r.total_activities for r in read_summary(store, "activity_rollup").collect()} == deals[number]
+        assert {r.activity_date.day: (r.activities, r.deals) for r in read_summary(store, "daily_activity_counts").collect()} == days[number]
