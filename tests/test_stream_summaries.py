@@ -40,6 +40,8 @@ def test_a_batch_writes_only_what_it_touches(spark, tmp_path):
     rows = [spark.read.parquet(path).count() for path in store.parts("activity_rollup_log").values()]
     assert rows == [4000, 2] and read_summary(store, "activity_rollup").count() == 2000
     assert all(Path(path).exists() for path in store.parts("daily_activity_counts_log").values())
+    days = [spark.read.parquet(path).count() for path in store.parts("daily_activity_counts_touched").values()]
+    assert days == [1, 1]  # so few that Spark needn't deal out the log by day
 
 
 def test_a_backlog_of_files_is_one_batch(spark, tmp_path):
