@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
+from quotaflow.schemas import STAGED_ACTIVITIES
 from quotaflow.sources.marts import MartStore
 from quotaflow.streaming.activities import read_stale_deal_alerts, run_activity_stream
 from tests.rows import model, raw_table
@@ -24,3 +25,5 @@ def test_a_late_activity_withdraws_an_alert(spark, tmp_path):
     assert arrive(2, ("4", "A", "2026-01-15"), ("5", "A", "2026-03-01")) == [("A", date(2026, 1, 15), date(2026, 3, 1))]
     # The id comes again with an earlier date and another deal: A is quiet from the 1st again.
     assert arrive(3, ("4", "B", "2026-01-02")) == [("A", date(2026, 1, 1), date(2026, 3, 1))]
+    superseded = store.read_parts("superseded_activities_log", STAGED_ACTIVITIES).collect()
+    assert [(r.activity_id, r.opportunity_id, r.activity_date) for r in superseded] == [("4", "A", date(2026, 1, 15))]
