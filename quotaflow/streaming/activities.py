@@ -1,12 +1,14 @@
 """Streaming staging of the activity log.
 
-Raw activity rows are read as a stream of Parquet files. A stateful streaming
-aggregation keeps, per activity id, the best row seen so far under the
-staging survivor rule (earliest date, undated last, then smallest deal id,
-then smallest type). Nothing is dropped for lateness: the rule needs no
-watermark, and an earlier-dated copy arriving late simply wins. The state
-lives in the query's checkpoint, so a stopped query resumes where it left
-off.
+Raw activity rows are read as a stream of Parquet files. Of each activity id
+the best row counts under the staging survivor rule (earliest date, undated
+last, then smallest deal id, then smallest type). Nothing is dropped for
+lateness: the rule needs no watermark, and an earlier-dated copy arriving late
+simply wins. A stream that keeps ``stage_activities`` holds the best row per id
+as the state of a streaming aggregation. The other outputs find earlier copies
+in the stored log, so a stream with these alone keeps no second copy of it as
+state. Progress lives in the query's checkpoint, so a stopped query resumes
+where it left off.
 
 Each micro-batch is applied with ``foreachBatch`` to stored tables, each
 update tagged with the batch id so a replayed batch changes nothing:
@@ -97,8 +99,8 @@ def survivor_rows(typed: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
 
 
 def _by_id(log: DataFrame) -> DataFrame:
-    """Log rows dealt out by id. A part holds an id once, so comparing copies
-    before that would only sort all rows one more time."""
+    """Rows dealt out by id. Few ids come again, so comparing copies before
+    that would only sort all rows one more time."""
     return log.repartition("activity_id")
 
 
@@ -214,6 +216,16 @@ class ActivityStreamSink:
         return self.store.spark.read.schema(touched.schema).parquet(self.store.append(f"{name}_touched", touched, tag))
 
 
+def _keeps_state(spark: SparkSession, checkpoint_dir: str, outputs: Sequence[str]) -> bool:
+    """Whether the stream holds the best row per id as state. A stream that has
+    begun goes on as it is, since Spark can't add or drop its state later."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(checkpoint_dir)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.exists(folder.suffix("/offsets")):
+        return files.exists(folder.suffix("/state"))
+    return "stage_activities" in outputs
+
+
 def run_activity_stream(
     spark: SparkSession,
     source_dir: str,
@@ -233,10 +245,11 @@ def run_activity_stream(
     reader = spark.readStream.schema(RAW_SCHEMAS["activities"])
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    best = survivor_rows(type_activities(reader.parquet(source_dir)))
+    rows, sink = type_activities(reader.parquet(source_dir)), ActivityStreamSink(store, outputs, deals)
+    stateful = _keeps_state(spark, checkpoint_dir, outputs)
     writer = (
-        best.writeStream.outputMode("update")
-        .foreachBatch(ActivityStreamSink(store, outputs, deals))
+        (survivor_rows(rows) if stateful else rows).writeStream.outputMode("update")
+        .foreachBatch(sink if stateful else lambda batch, batch_id: sink(survivor_rows(_by_id(batch)), batch_id))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
     )

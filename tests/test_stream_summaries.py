@@ -7,8 +7,8 @@ from pathlib import Path
 
 from quotaflow.operators.staging import type_activities
 from quotaflow.sources.marts import MartStore
-from quotaflow.streaming.activities import ActivityStreamSink, read_summary, run_activity_stream, survivor_rows
-from tests.rows import raw_table
+from quotaflow.streaming.activities import ActivityStreamSink, read_activity_facts, read_staged_activities, read_summary, run_activity_stream, survivor_rows
+from tests.rows import model, raw_table
 
 OUTPUTS = ["activity_rollup", "daily_activity_counts"]
 
@@ -76,3 +76,30 @@ def test_counts_follow_copies_over_many_batches(spark, tmp_path):
         assert {(r.activity_id, r.opportunity_id, r.activity_date and r.activity_date.day) for r in spark.read.parquet(part).collect()} == lost[number]
         assert {r.opportunity_id: r.total_activities for r in read_summary(store, "activity_rollup").collect()} == deals[number]
         assert {r.activity_date.day: (r.activities, r.deals) for r in read_summary(store, "daily_activity_counts").collect()} == days[number]
+
+
+def _arrive(spark, landing: Path, *rows: tuple) -> None:
+    acts = [dict(zip(("activity_id", "opportunity_id", "activity_date"), r)) for r in rows]
+    raw_table(spark, "activities", acts).coalesce(1).write.mode("append").parquet(str(landing))
+
+
+def test_facts_keep_no_second_copy_of_the_log_as_state(spark, tmp_path):
+    deals = model(spark, opportunities=[{"opportunity_id": "A", "status": "won"}]).enrich_opportunities
+    store, facts = MartStore(spark, str(tmp_path / "tables")), []
+    for rows in ([("1", "B", "2026-01-05"), ("1", "B", "2026-01-04"), ("2", "A", "2026-01-01")], [("1", "A", "2026-01-03"), ("2", "B", "2026-01-02")]):
+        _arrive(spark, tmp_path / "landing", *rows)
+        run_activity_stream(spark, str(tmp_path / "landing"), store, str(tmp_path / "progress"), ["activity_facts"], deals)
+        facts.append({r.activity_id: (r.activity_date.day, r.opportunity_status) for r in read_activity_facts(store).collect()})
+    assert facts == [{"1": (4, None), "2": (1, "won")}, {"1": (3, "won"), "2": (1, "won")}]
+    assert not (tmp_path / "progress/state").exists()
+
+
+def test_a_begun_stream_can_change_its_outputs(spark, tmp_path):
+    for first, then in (["stage_activities"], ["activity_rollup"]), (["activity_rollup"], ["stage_activities"]):
+        root = tmp_path / first[0]
+        store = MartStore(spark, str(root / "tables"))
+        for outputs, rows in (first, [("1", "A", "2026-01-05"), ("2", "A", "2026-01-05")]), (then, [("1", "A", "2026-01-03")]):
+            _arrive(spark, root / "landing", *rows)
+            run_activity_stream(spark, str(root / "landing"), store, str(root / "progress"), outputs)
+        assert {r.activity_id: r.activity_date.day for r in read_staged_activities(store).collect()} == {"1": 3, "2": 5}
+        assert (root / "progress/state").exists() == (first == ["stage_activities"])
