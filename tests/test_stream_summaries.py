@@ -103,3 +103,13 @@ def test_a_begun_stream_can_change_its_outputs(spark, tmp_path):
             run_activity_stream(spark, str(root / "landing"), store, str(root / "progress"), outputs)
         assert {r.activity_id: r.activity_date.day for r in read_staged_activities(store).collect()} == {"1": 3, "2": 5}
         assert (root / "progress/state").exists() == (first == ["stage_activities"])
+
+
+def test_daily_counts_correct_earlier_days_without_state(spark, tmp_path):
+    store, days = MartStore(spark, str(tmp_path / "tables")), []
+    for rows in ([("1", "A", "2026-01-05"), ("1", "A", "2026-01-04")], [("1", "A", "2026-01-03"), ("2", "A", "2026-01-04")]):
+        _arrive(spark, tmp_path / "landing", *rows)
+        run_activity_stream(spark, str(tmp_path / "landing"), store, str(tmp_path / "progress"), ["daily_activity_counts"])
+        days.append({r.activity_date.day: r.activities for r in read_summary(store, "daily_activity_counts").collect()})
+    assert days == [{4: 1}, {3: 1, 4: 1}]
+    assert not (tmp_path / "progress/state").exists()
