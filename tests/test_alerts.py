@@ -27,3 +27,4 @@ def test_a_late_activity_withdraws_an_alert(spark, tmp_path):
     assert arrive(3, ("4", "B", "2026-01-02")) == [("A", date(2026, 1, 1), date(2026, 3, 1))]
     superseded = store.read_parts("superseded_activities_log", STAGED_ACTIVITIES).collect()
     assert [(r.activity_id, r.opportunity_id, r.activity_date) for r in superseded] == [("4", "A", date(2026, 1, 15))]
+    assert not (tmp_path / "checkpoint/state").exists()  # the log holds each activity already
