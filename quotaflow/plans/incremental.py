@@ -47,15 +47,15 @@ def merge_activity_batch(store: MartStore, raw_batch: DataFrame, batch_id: str,
     """Merge raw activity rows into the stored staged activities, keeping the
     earliest row per id. The survivor rule is a minimum, so the result does
     not depend on the order in which batches arrive."""
-    incoming = survivor_rows(type_activities(raw_batch))
+    rows = type_activities(raw_batch)
     current = store.read_before(name, STAGED_ACTIVITIES, batch_id)  # also when a stopped merge is run again
     if current is not None:
         replaced = current.join(raw_batch.select("activity_id"), "activity_id", "left_semi")
-        merged = survivor_rows(replaced.unionByName(incoming))
+        rows = rows.unionByName(replaced)
     else:
         replaced = store.spark.createDataFrame([], STAGED_ACTIVITIES)
-        merged = incoming
-    store.upsert(name, STAGED_ACTIVITIES, merged, ["activity_id"], tag=batch_id)
+    # Dealt out by id first, all copies are compared in one pass.
+    store.upsert(name, STAGED_ACTIVITIES, survivor_rows(rows.repartition("activity_id")), ["activity_id"], tag=batch_id)
     return ActivityMerge(delivered=raw_batch, replaced=replaced)
 
 
