@@ -17,6 +17,8 @@ MIXED_DATE_FORMATS: list[tuple[str, str]] = [
     (r"^\d{1,2}/\d{1,2}/\d{4}$", "d/M/yyyy"),
     (r"^\d{1,2}-\d{1,2}-\d{4}$", "d-M-yyyy"),
 ]
+# No other format takes this text; year 0 is left to the formats above.
+_PLAIN_DATE_SHAPE = r"^[1-9]\d{3}-\d{1,2}-\d{1,2}$"
 
 
 def _col(c: str | Column) -> Column:
@@ -30,10 +32,12 @@ def parse_mixed_date(c: str | Column) -> Column:
     tried in order and the first giving a valid calendar date wins; the time of
     day is dropped. Anything else (``n/a``, empty text, ``31/02/2024``,
     month-first ``03/25/2024``) gives NULL. Each parse is guarded by a cheap
-    shape test so failed parses are not attempted on every row.
+    shape test so failed parses are not attempted on every row. Plain
+    year-month-day text, by far the commonest, is cast before anything else.
     """
     text = trim_space(c)
-    attempts = [
+    attempts = [F.when(text.rlike(_PLAIN_DATE_SHAPE), text.try_cast("date"))]
+    attempts += [
         F.when(text.rlike(shape), F.try_to_date(text, pattern))
         for shape, pattern in MIXED_DATE_FORMATS
     ]
@@ -56,12 +60,9 @@ def strict_iso_date(c: str | Column, what: str = "date") -> Column:
     NULL stays NULL. Any other text, or an impossible calendar date, raises an
     error instead of silently becoming NULL, so bad input stops the job.
     """
-    raw, parsed = _col(c), iso_date_or_null(c)
-    return (
-        F.when(raw.isNull(), F.lit(None).cast("date"))
-        .when(parsed.isNotNull(), parsed)
-        .otherwise(F.raise_error(F.concat(F.lit(f"invalid {what}: "), raw)).cast("date"))
-    )
+    raw = _col(c)
+    invalid = F.raise_error(F.concat(F.lit(f"invalid {what}: "), raw)).cast("date")
+    return F.coalesce(iso_date_or_null(c), F.when(raw.isNotNull(), invalid))
 
 
 def quarter_label(d: str | Column) -> Column:

@@ -22,12 +22,9 @@ def whole_number(c: str | Column, what: str = "number") -> Column:
     """Numeric text to an integer, rounding half away from zero (``12.5`` ->
     13, ``-12.5`` -> -13). NULL stays NULL; text that is not a number, or a
     value outside the integer range, raises an error."""
-    raw, number = _col(c), number_or_null(c)
-    return (
-        F.when(raw.isNull(), F.lit(None).cast("int"))
-        .when(number.isNotNull(), number)
-        .otherwise(F.raise_error(F.concat(F.lit(f"invalid {what}: "), raw)).cast("int"))
-    )
+    raw = _col(c)
+    invalid = F.raise_error(F.concat(F.lit(f"invalid {what}: "), raw)).cast("int")
+    return F.coalesce(number_or_null(c), F.when(raw.isNotNull(), invalid))
 
 
 def _div(a: Column, b: Column) -> Column:

@@ -249,6 +249,15 @@ def daily_activity_counts(activities: DataFrame) -> DataFrame:
     )
 
 
+def daily_counts_of_deals(counted: DataFrame) -> DataFrame:
+    """``daily_activity_counts`` from activities already counted per deal, day and type."""
+    return (
+        counted.filter(F.col("activity_date").isNotNull())
+        .groupBy("activity_date", "activity_type")
+        .agg(F.sum("activities").alias("activities"), F.count("opportunity_id").alias("deals"))
+    )
+
+
 def deal_activity_concentration(activities: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` deals with the most staged activities and their share of all."""
     per_deal = activities.groupBy("opportunity_id").agg(F.count(F.lit(1)).alias("activities"))

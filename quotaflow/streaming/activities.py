@@ -68,10 +68,18 @@ FACTS_LOG = "activity_facts_log"
 SPELLS_LOG = "silent_spells_log"
 # Log rows that lost to another copy of their id, one part per part of the log.
 SUPERSEDED_LOG = "superseded_activities_log"
-# Summaries kept as logs of changed rows: schema, keys, and how to compute them.
+ACTIVITY_VALUES = ["opportunity_id", "activity_type", "activity_date"]
+
+
+def _rollup_of_counted(counted: DataFrame) -> DataFrame:
+    return core.activity_rollup(counted.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("activities").cast("int")))))
+
+
+# Summaries kept as logs of changed rows: schema, keys, and how to compute them
+# from activities counted by ACTIVITY_VALUES.
 SUMMARIES = {
-    "activity_rollup": (ACTIVITY_ROLLUP, ["opportunity_id"], core.activity_rollup),
-    "daily_activity_counts": (DAILY_COUNTS, ["activity_date", "activity_type"], analytics.daily_activity_counts),
+    "activity_rollup": (ACTIVITY_ROLLUP, ["opportunity_id"], _rollup_of_counted),
+    "daily_activity_counts": (DAILY_COUNTS, ["activity_date", "activity_type"], analytics.daily_counts_of_deals),
 }
 SPELLS = struct(("opportunity_id", S), ("last_touch", D), ("resumed_on", D), ("written_at", L))
 FACT_ATTRIBUTES = [c for c in ACTIVITY_FACTS.fieldNames() if c not in STAGED_ACTIVITIES.fieldNames()]
@@ -157,17 +165,24 @@ def _supersede(store: MartStore) -> None:
         compared.append(tag)
 
 
-def _activities_of(store: MartStore, touched: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Deal, type and date of each staged activity whose ``keys`` are in
-    ``touched``, or partly NULL: log rows less those that were superseded."""
-    values = ["opportunity_id", "activity_type", "activity_date"]
-    log, lost = (store.read_parts(name, STAGED_ACTIVITIES).select(*values, F.lit(n).alias("_n")) for name, n in ((ACTIVITY_LOG, 1), (SUPERSEDED_LOG, -1)))
-    marked = log.unionByName(lost).join(touched.withColumn("_touched", F.lit(True)), list(keys), "left")
+def _signed_log(store: MartStore) -> DataFrame:
+    """Rows of the log with ``_n`` 1, and those that were superseded with -1."""
+    log, lost = (store.read_parts(name, STAGED_ACTIVITIES).select(*ACTIVITY_VALUES, F.lit(n).alias("_n")) for name, n in ((ACTIVITY_LOG, 1), (SUPERSEDED_LOG, -1)))
+    return log.unionByName(lost)
+
+
+def _count_staged(signed: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Staged ``activities`` per ``by``, where there are any."""
+    return signed.groupBy(*by).agg(F.sum("_n").alias("activities")).filter("activities > 0")
+
+
+def _activities_of(store: MartStore, touched: DataFrame, keys: Sequence[str], by: Sequence[str] = ACTIVITY_VALUES) -> DataFrame:
+    """Staged activities whose ``keys`` are in ``touched``, or partly NULL, counted per ``by``."""
+    marked = _signed_log(store).join(touched.withColumn("_touched", F.lit(True)), list(keys), "left")
     wanted = F.col("_touched").isNotNull()
     for key in keys:
         wanted = wanted | F.col(key).isNull()
-    counted = marked.filter(wanted).groupBy(*values).agg(F.sum("_n").cast("int").alias("_n")).filter("_n > 0")
-    return counted.select(*values, F.explode(F.array_repeat(F.lit(1), F.col("_n")))).select(*values)
+    return _count_staged(marked.filter(wanted), by)
 
 
 class ActivityStreamSink:

@@ -7,7 +7,9 @@ from pathlib import Path
 
 from quotaflow.operators.staging import type_activities
 from quotaflow.sources.marts import MartStore
-from quotaflow.streaming.activities import ActivityStreamSink, read_activity_facts, read_staged_activities, read_summary, run_activity_stream, survivor_rows
+from quotaflow.streaming.activities import (
+    SUMMARIES, ActivityStreamSink, read_activity_facts, read_staged_activities, read_summary, run_activity_stream, survivor_rows,
+)
 from tests.rows import model, raw_table
 
 OUTPUTS = ["activity_rollup", "daily_activity_counts"]
@@ -113,3 +115,12 @@ def test_daily_counts_correct_earlier_days_without_state(spark, tmp_path):
         days.append({r.activity_date.day: r.activities for r in read_summary(store, "daily_activity_counts").collect()})
     assert days == [{4: 1}, {3: 1, 4: 1}]
     assert not (tmp_path / "progress/state").exists()
+
+
+def test_daily_counts_add_up_counted_activities(spark):
+    """Activities counted per deal aren't turned back into single rows."""
+    day = date(2026, 1, 1)
+    rows = [("A", "call", day, 3_000_000_000), ("B", "call", day, 2), (None, "call", day, 1), ("A", None, day, 1), ("A", "call", None, 5)]
+    counted = spark.createDataFrame(rows, "opportunity_id string, activity_type string, activity_date date, activities long")
+    days = SUMMARIES["daily_activity_counts"][2](counted).collect()
+    assert {(r.activity_type, r.activities, r.deals) for r in days} == {("call", 3_000_000_003, 2), (None, 1, 1)}
