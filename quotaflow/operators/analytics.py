@@ -203,10 +203,11 @@ def stale_open_deals(facts: DataFrame, activities: DataFrame, as_of: dt.date = D
     )
 
 
-def silent_spells(activities: DataFrame) -> DataFrame:
+def silent_spells(days: DataFrame) -> DataFrame:
     """Times of more than 30 days without activity on a deal: the day before
-    them, ``last_touch``, and the day that ended them, NULL if none has yet."""
-    days = activities.filter("opportunity_id is not null and activity_date is not null").select("opportunity_id", F.col("activity_date").alias("last_touch")).distinct()
+    them, ``last_touch``, and the day that ended them, NULL if none has yet.
+    ``days`` has a row for each deal and day with activity."""
+    days = days.filter("opportunity_id is not null and activity_date is not null").select("opportunity_id", F.col("activity_date").alias("last_touch"))
     following = F.lead("last_touch").over(Window.partitionBy("opportunity_id").orderBy("last_touch"))
     return days.withColumn("resumed_on", following).filter(F.col("resumed_on").isNull() | (F.datediff("resumed_on", "last_touch") > SILENT_DAYS))
 

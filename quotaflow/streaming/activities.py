@@ -144,7 +144,8 @@ def read_stale_deal_alerts(store: MartStore, deals: DataFrame) -> DataFrame:
     spells = store.read_parts(SPELLS_LOG, SPELLS)
     newest = F.max("written_at").over(Window.partitionBy("opportunity_id"))
     spells = spells.withColumn("newest", newest).filter("written_at = newest and last_touch is not null")
-    latest = read_staged_activities(store).agg(F.max("activity_date")).scalar()
+    _supersede(store)  # parts that came in without alerts
+    latest = _count_staged(_signed_log(store), ["activity_date"]).agg(F.max("activity_date")).scalar()
     return analytics.stale_deal_alerts(spells, deals).filter(F.col("alert_date") <= latest)
 
 
@@ -220,7 +221,7 @@ class ActivityStreamSink:
             store.append(FACTS_LOG, core.activity_facts(batch, self.deals).select(*ACTIVITY_FACTS.fieldNames()), tag)
         if "silent_spells" in self.outputs:
             deals = self._touched(batch.filter("opportunity_id is not null"), "silent_spells", ["opportunity_id"], tag)
-            spells = analytics.silent_spells(_activities_of(store, deals, ["opportunity_id"]))
+            spells = analytics.silent_spells(_activities_of(store, deals, ["opportunity_id"], ["opportunity_id", "activity_date"]))
             rows = deals.join(spells, "opportunity_id", "left").withColumn("written_at", F.lit(time.time_ns()))  # a deal left without activity too
             store.append(SPELLS_LOG, rows.select(*SPELLS.fieldNames()), tag)
 

@@ -6,7 +6,7 @@ from datetime import date
 
 from quotaflow.schemas import STAGED_ACTIVITIES
 from quotaflow.sources.marts import MartStore
-from quotaflow.streaming.activities import read_stale_deal_alerts, run_activity_stream
+from quotaflow.streaming.activities import ActivityStreamSink, read_stale_deal_alerts, run_activity_stream
 from tests.rows import model, raw_table
 
 
@@ -28,3 +28,15 @@ def test_a_late_activity_withdraws_an_alert(spark, tmp_path):
     superseded = store.read_parts("superseded_activities_log", STAGED_ACTIVITIES).collect()
     assert [(r.activity_id, r.opportunity_id, r.activity_date) for r in superseded] == [("4", "A", date(2026, 1, 15))]
     assert not (tmp_path / "checkpoint/state").exists()  # the log holds each activity already
+
+
+def test_the_latest_day_is_found_without_comparing_ids(spark, tmp_path):
+    deals = model(spark, opportunities=[{"opportunity_id": "A", "salesperson_id": "wren", "status": "created"}]).stage_opportunities
+    store = MartStore(spark, str(tmp_path))
+    # The second part comes in without alerts: its earlier copy moves the latest day from March to February.
+    for number, (outputs, rows) in enumerate([(["silent_spells"], [("1", "A", "2026-01-01"), ("2", "B", "2026-03-01")]), (["stage_activities"], [("2", "B", "2026-02-01")])]):
+        acts = [(i, d, None, date.fromisoformat(day)) for i, d, day in rows]
+        ActivityStreamSink(store, outputs)(spark.createDataFrame(acts, STAGED_ACTIVITIES), number)
+    alerts = read_stale_deal_alerts(store, deals)
+    assert [r.alert_date for r in alerts.collect()] == [date(2026, 1, 31)]
+    assert "activity_id" not in alerts._jdf.queryExecution().executedPlan().toString()
