@@ -130,11 +130,11 @@ def refresh_marts(
 
 
 def _refresh(spark, raw, store, quarter, checks, on_mart_written, run_id) -> BuildResult:
-    # The staged deals and log, the enriched deals and the rollup feed several
-    # marts and checks: compute each once per run.
+    # The staged deals and log, the rollup and the deal fact, which holds the
+    # enriched deals, feed several marts and checks: compute each once per run.
     model = SalesModel(raw).materialize(
         store.scratch_path(run_id),
-        "stage_opportunities", "stage_activities", "enrich_opportunities", "activity_rollup",
+        "stage_opportunities", "stage_activities", "activity_rollup", "opportunity_facts",
     )
     by_relation: dict[str, list[Check]] = {}
     for c in checks:

@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from quotaflow.operators import attainment, core, staging
-from quotaflow.schemas import MART_SCHEMAS, STAGED_ACTIVITIES, STAGED_TARGETS
+from quotaflow.schemas import ENRICHED_OPPORTUNITIES, MART_SCHEMAS, STAGED_ACTIVITIES, STAGED_TARGETS
 from quotaflow.sources.marts import MartStore
 from quotaflow.sources.raw import RawTables, load_raw_tables
 
@@ -36,8 +36,10 @@ class SalesModel:
         for name in names:
             df = getattr(self, name)
             path = f"{folder.rstrip('/')}/{name}"
-            df.write.mode("errorifexists").parquet(path)
+            df.write.mode("errorifexists").option("compression", "zstd").parquet(path)
             setattr(self, name, df.sparkSession.read.schema(df.schema).parquet(path))
+            if name == "opportunity_facts":  # the deal fact holds all columns of the enriched deals
+                self.enrich_opportunities = self.opportunity_facts.select(*ENRICHED_OPPORTUNITIES.fieldNames())
         return self
 
     # staging
@@ -81,7 +83,7 @@ class SalesModel:
 
     @cached_property
     def opportunity_facts(self) -> DataFrame:
-        return core.opportunity_facts(self.enrich_opportunities, self.activity_rollup)
+        return core.facts_of_deals(self.stage_opportunities, self.stage_accounts, self.stage_salespeople, self.activity_rollup)
 
     @cached_property
     def activity_facts(self) -> DataFrame:

@@ -108,7 +108,7 @@ class MartStore:
                 # Rows of a folder come together, small folders share a task, and a
                 # large one (the open deals' NULL close quarter) is split by size.
                 df = df.hint("rebalance", *partition_by)
-            writer = df.write.mode("append" if i else "errorifexists")
+            writer = df.write.mode("append" if i else "errorifexists").option("compression", "zstd")
             if partition_by:
                 writer = writer.partitionBy(*partition_by)
             writer.parquet(path)
@@ -165,7 +165,7 @@ class MartStore:
             return done
         part = f"{tag}~{uuid.uuid4().hex[:8]}"
         path = f"{self.root}/{name}/{part}"
-        df.write.mode("errorifexists").parquet(path)
+        df.write.mode("errorifexists").option("compression", "zstd").parquet(path)
         marker, fs = self._fs(f"{self._marker_dir(name)}/{part}")
         fs.create(marker, False).close()
         return path

@@ -9,7 +9,7 @@ from quotaflow.plans.incremental import merge_activity_batch
 from quotaflow.schemas import STAGED_ACTIVITIES
 from quotaflow.sources.marts import MartStore
 from tests.helpers import data_dir
-from tests.rows import raw_table
+from tests.rows import model, raw_table
 
 
 def _plan(df) -> str:
@@ -40,3 +40,10 @@ def test_a_merge_compares_all_copies_in_one_pass(spark, tmp_path, monkeypatch):
         merge_activity_batch(store, raw_table(spark, "activities", acts), f"batch{i}")
     assert [r.activity_date.day for r in store.read("stage_activities", STAGED_ACTIVITIES).collect()] == [3]
     assert len(plans) == 2 and all(0 < plan.count("SortAggregate(") <= 2 for plan in plans)
+
+def test_deals_meet_their_activity_before_names_are_attached(spark):
+    """So that names and labels aren't shuffled by deal."""
+    facts = model(spark, opportunities=[{"opportunity_id": "A"}], activities=[{"activity_id": "1", "opportunity_id": "A"}]).opportunity_facts
+    joins = [line for line in facts._jdf.queryExecution().optimizedPlan().toString().splitlines() if " Join " in f" {line}"]
+    assert "_acc_id" in joins[-2] and "_roll_id" in joins[-1]
+    assert [(r.opportunity_id, r.total_activities) for r in facts.collect()] == [("A", 1)]
